@@ -104,7 +104,11 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Sca
     wl = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     upto = wl.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = wl.rowsBetween(Window.unboundedPreceding, -1)
-    after = wl.rowsBetween(1, Window.unboundedFollowing)
+    # "next" looks at later rows. A frame ending at unbounded following is
+    # re-aggregated for every row (quadratic), so scan in descending order
+    # instead, where the nearest later row is the last of the earlier ones.
+    wl_desc = Window.partitionBy(*keys, CHUNK).orderBy(*[F.col(o).desc() for o in order])
+    after = wl_desc.rowsBetween(Window.unboundedPreceding, -1)
 
     local = {}
     for s in scans:
@@ -123,7 +127,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Sca
         elif s.fn == "last":
             local[s.name] = c if s.inclusive else F.lag(c).over(wl)
         elif s.fn == "next":
-            local[s.name] = F.first(c, ignorenulls=True).over(after)
+            local[s.name] = F.last(c, ignorenulls=True).over(after)
 
     if split is None:
         out = d.withColumns(local)
@@ -161,7 +165,8 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Sca
 
     wk = Window.partitionBy(*keys).orderBy(CHUNK)
     kb = wk.rowsBetween(Window.unboundedPreceding, -1)
-    ka = wk.rowsBetween(1, Window.unboundedFollowing)
+    ka = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
     carry = {"_k_rows": F.sum("_c_rows").over(kb)}
     for s in scans:
         n = f"_c_{s.name}"
@@ -178,7 +183,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Sca
         elif s.fn == "last":
             carry[f"_k_{s.name}"] = F.lag(n).over(wk)
         elif s.fn == "next":
-            carry[f"_k_{s.name}"] = F.first(n, ignorenulls=True).over(ka)
+            carry[f"_k_{s.name}"] = F.last(n, ignorenulls=True).over(ka)
     carry_df = chunks.select(*keys, CHUNK, *[e.alias(k) for k, e in carry.items()])
 
     j = d.join(carry_df, on=keys + [CHUNK], how="left")

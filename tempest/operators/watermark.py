@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempest.functions.time import utc_day, window_start
-from tempest.operators.keyed import Scan, keyed_scan
+from tempest.operators.keyed import DEFAULT_ROWS_PER_CHUNK, Scan, keyed_scan
 
 ON_TIME, UPDATE, LATE = "on_time", "update", "late"
 
@@ -61,8 +61,31 @@ def lateness_report(classified: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("class") == LATE, 1)).alias("late")))
 
 
+def plan_splits(valid: DataFrame, size_s: int, order: str = "seq", ts: str = "ts",
+                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> dict:
+    """Chunk splits for every scan of the lateness jobs, from one summary pass.
+
+    ``order`` splits the arrival-order scans. ``slots`` splits the scan over
+    window-sized slots of event time, whose count is bounded by the event-time
+    span rather than the row count.
+    """
+    s = valid.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n"),
+                  F.min(ts).alias("tlo"), F.max(ts).alias("thi")).first()
+    out = {"order": None, "slots": None}
+    if s["n"] and s["n"] > rows_per_chunk:
+        chunks = -(-s["n"] // rows_per_chunk)
+        out["order"] = (int(s["lo"]), max(1, -(-(int(s["hi"]) - int(s["lo"]) + 1) // chunks)))
+    if s["n"]:
+        slots = (int(s["thi"]) - int(s["tlo"])) // size_s + 2
+        if 2 * slots > rows_per_chunk:
+            chunks = -(-2 * slots // rows_per_chunk)
+            lo = -(int(s["thi"]) // size_s + 1)
+            out["slots"] = (lo, max(1, -(-slots // chunks)))
+    return out
+
+
 def first_reaching(valid: DataFrame, ends: DataFrame, delay_s: int, size_s: int,
-                   order: str = "seq", ts: str = "ts", **kw) -> DataFrame:
+                   order: str = "seq", ts: str = "ts", split="auto", **kw) -> DataFrame:
     """For each window end E in ``ends`` (column ``window_end``), the first row
     (lowest ``order``) after which the watermark is at least E, or null.
 
@@ -79,7 +102,7 @@ def first_reaching(valid: DataFrame, ends: DataFrame, delay_s: int, size_s: int,
     wanted = (ends.select((F.col("window_end") / size_s).cast("long").alias("_slot")).distinct()
               .withColumn("_first", F.lit(None).cast("long")).withColumn("_is_end", F.lit(1)))
     u = slots.unionByName(wanted).withColumn("_neg", -F.col("_slot"))
-    s = keyed_scan(u, [], ["_neg", "_is_end"], [Scan("_reach", "min", "_first")], **kw)
+    s = keyed_scan(u, [], ["_neg", "_is_end"], [Scan("_reach", "min", "_first")], split=split, **kw)
     return (s.filter(F.col("_is_end") == 1)
              .select((F.col("_slot") * size_s).alias("window_end"),
                      F.col("_reach").alias(f"trigger_{order}")))
@@ -100,17 +123,19 @@ def window_emissions(valid: DataFrame, size_s: int = 15, delay_s: int = 3,
 
     ``ts`` of an emission is the ts of the latest-arrived counted row so far.
     """
+    splits = plan_splits(valid, size_s, order, ts, **kw)
     c = classified if classified is not None else classify_lateness(
-        valid, size_s, delay_s, lateness_s, order, ts, **kw)
+        valid, size_s, delay_s, lateness_s, order, ts, split=splits["order"])
     on = c.filter(F.col("class") == ON_TIME)
     fired = (on.groupBy(key, "window_start", "window_end")
                .agg(F.min(temp).alias(temp), F.max_by(ts, order).alias(ts)))
-    trig = first_reaching(valid, fired.select("window_end"), delay_s, size_s, order, ts, **kw)
+    trig = first_reaching(valid, fired.select("window_end"), delay_s, size_s, order, ts,
+                          split=splits["slots"])
     first = fired.join(trig, "window_end", "left")
     counted = c.filter(F.col("class") != LATE).select(key, "window_start", "window_end",
                                                       order, ts, temp, "class")
     upd = keyed_scan(counted, [key, "window_start"], [order],
-                     [Scan("_min", "min", temp)], **kw)
+                     [Scan("_min", "min", temp)], split=splits["order"])
     upd = (upd.filter(F.col("class") == UPDATE)
               .select(key, "window_start", "window_end", F.col(order).alias(f"trigger_{order}"),
                       F.col("_min").alias(temp), ts))
