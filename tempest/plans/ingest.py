@@ -11,7 +11,7 @@ from tempest.operators.dedupe import dedupe_messages
 from tempest.operators.routing import union_all
 from tempest.plans.common import PARSED_LINES_SQL, PARSED_MESSAGES_SQL, java_double_text_sql, load
 from tempest.session import new_work_dir
-from tempest.sinks.files import CSV_WRITE_OPTIONS, hour_bucket, write_bucketed_text
+from tempest.sinks.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, hour_bucket, write_bucketed_text
 from tempest.sinks.topic import encode_messages
 from tempest.sources.lines import accepted, parse_lines, parse_topic, rejected, topic_values
 
@@ -143,7 +143,7 @@ def export_readings_files(spark: SparkSession, folder: str, out: str | None = No
                         f"{out}/text")
     rejected(p).select("line_id", "file_name", "line", "reason") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.schema(CSV_READING).option("header", "false").csv(f"{out}/csv")
+    return spark.read.schema(CSV_READING).options(**CSV_READ_OPTIONS).csv(f"{out}/csv")
 
 
 ROLLING_TEXT_EXPORT_SQL = f"""

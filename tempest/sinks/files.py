@@ -10,9 +10,13 @@ from tempest.operators.changelog import require_append_only
 
 
 #: Headerless CSV that reads back unchanged: no trimming of spaces around
-#: values (Spark trims by default when writing), quoting where needed.
+#: values (Spark trims by default when writing), quoting where needed, and
+#: nulls written as ``\N`` so that an empty string (written ``""``) stays an
+#: empty string instead of reading back as null.
 CSV_WRITE_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false",
-                     "ignoreTrailingWhiteSpace": "false"}
+                     "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
+#: Matching read options.
+CSV_READ_OPTIONS = {"header": "false", "nullValue": "\\N", "mode": "FAILFAST"}
 
 
 class CsvTable:
@@ -34,8 +38,7 @@ class CsvTable:
         out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(self.path)
 
     def read(self) -> DataFrame:
-        return (self.spark.read.schema(self.schema).option("header", "false")
-                .option("mode", "FAILFAST").csv(self.path))
+        return self.spark.read.schema(self.schema).options(**CSV_READ_OPTIONS).csv(self.path)
 
 
 def write_bucketed_text(df: DataFrame, path: str, bucket: str = "bucket",
