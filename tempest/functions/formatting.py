@@ -33,3 +33,8 @@ def reading_text(sensor_id: Column, ts: Column, temp: Column) -> Column:
 def json_string_document(**fields: Column) -> Column:
     """A JSON object whose values are all strings."""
     return F.to_json(F.struct(*[v.cast("string").alias(k) for k, v in fields.items()]))
+
+
+def csv_payload(*fields: Column) -> Column:
+    """Typed columns back to one CSV message (``to_csv``)."""
+    return F.to_csv(F.struct(*fields))

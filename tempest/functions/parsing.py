@@ -75,3 +75,12 @@ def utf8_text(value: Column) -> Column:
 def is_utf8(value: Column) -> Column:
     """True when the bytes are valid UTF-8."""
     return F.is_valid_utf8(value.cast("string"))
+
+
+def csv_payload_columns(text: Column, schema_ddl: str = "id STRING, timestamp BIGINT, temp DOUBLE") -> Column:
+    """A CSV message parsed into a struct with a fixed schema (``from_csv``).
+
+    Fields that do not parse become null; use :func:`parse_reading` where bad
+    messages must be set aside with a reason.
+    """
+    return F.from_csv(text, schema_ddl, {"mode": "PERMISSIVE"})

@@ -28,18 +28,6 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull())
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files with their file and position, in file order.
-
-    ``order`` follows file name, block start and position in the block, so it
-    is stable across splits, unlike ``monotonically_increasing_id`` alone.
-    """
-    df = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"))
-    return df.withColumnRenamed("value", "line")
-
-
 def topic_values(messages: DataFrame) -> DataFrame:
     """Message values as text, with their position; bad UTF-8 is replaced, not dropped."""
     return messages.select("kafka_partition", "offset", utf8_text(F.col("value")).alias("value"))
@@ -55,3 +43,48 @@ def parse_topic(messages: DataFrame) -> DataFrame:
     p = p.withColumn("reason", F.when(~F.col("_utf8"), F.lit("encoding"))
                      .otherwise(F.col("reason")))
     return p.drop("_utf8", "_text")
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as a bounded table with a stable arrival order.
+
+    ``(file_name, block_start, pos_in_block)`` orders the lines as they appear
+    in the files: the split's byte offset, then the position within the split.
+    ``monotonically_increasing_id`` alone would not follow file order across
+    splits.
+    """
+    return spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("pos_in_block"))
+
+
+def stream_text_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of text files landing in ``folder``, as a stream; bounded input
+    is read to its end with the ``availableNow`` trigger."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select(F.col("value").alias("line"),
+                                      F.col("_metadata.file_path").alias("file_name"))
+
+
+def register_csv_table(spark: SparkSession, name: str, path: str, schema,
+                       streaming: bool = False) -> DataFrame:
+    """Name a headerless CSV file or folder as a typed table (temporary view).
+
+    The schema is fixed, never inferred. Returns the table's DataFrame.
+    """
+    reader = spark.readStream if streaming else spark.read
+    df = reader.schema(schema).option("header", "false").csv(path)
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def from_records(spark: SparkSession, records: list, schema, order: str = "seq") -> DataFrame:
+    """A table from literal records; the list position becomes ``order``."""
+    fields = [f.name for f in schema.fields]
+    rows = [(i + 1, *r) for i, r in enumerate(records)]
+    from pyspark.sql import types as T
+    full = T.StructType([T.StructField(order, T.LongType(), False), *schema.fields])
+    return spark.createDataFrame(rows, full).select(order, *fields)
