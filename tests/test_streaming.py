@@ -84,3 +84,42 @@ def test_drop_late_windows_never_exceed_all_rows(spark, small):
     res = jobs.window_min_drop_late(spark, small)
     assert res.count() > 0
     assert res.filter(F.col("window_end") - F.col("window_start") != 15).count() == 0
+
+
+from tempest.operators.alerts import jump_alerts, rising_alerts
+from tempest.streaming.alerts import (JUMP_SCHEMA, RISING_SCHEMA, jump_alert_stream,
+                                      rising_alert_stream)
+
+
+def run_in_steps(spark, small, scratch, name, build, schema, steps=3):
+    parts = split_table(spark, small, name, os.path.join(scratch, "parts"), steps, "seq")
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    for i, p in enumerate(parts):
+        land(p, inbox, name, i)
+        stream = build(stream_table(spark, inbox, name, 1))
+        run_available(stream.writeStream.outputMode("append")
+                      .option("checkpointLocation", os.path.join(out, "_checkpoint"))
+                      .format("parquet").option("path", os.path.join(out, "table")))
+    return spark.read.schema(schema).parquet(os.path.join(out, "table"))
+
+
+def test_jump_alert_stream_equals_replay_across_restarts(spark, small, scratch):
+    got = run_in_steps(spark, small, scratch, "readings", jump_alert_stream, JUMP_SCHEMA)
+    r = read_table(spark, small, "readings").filter("temp IS NOT NULL AND NOT isnan(temp)")
+    want = jump_alerts(r.select("seq", "sensor_id", "temp"), 10.0).select(
+        "seq", "sensor_id", "temp", "prev_temp")
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_rising_alert_stream_equals_replay_except_pending(spark, small, scratch):
+    got = run_in_steps(spark, small, scratch, "readings", rising_alert_stream, RISING_SCHEMA)
+    r = read_table(spark, small, "readings")
+    want = rising_alerts(r.filter("temp IS NOT NULL AND NOT isnan(temp)"), 10.0)
+    last_clock = r.agg(F.max("arrived_at")).first()[0]
+    g = {(x.set_seq, x.sensor_id, x.alert_time) for x in got.collect()}
+    w = {(x.set_seq, x.sensor_id, x.alert_time) for x in want.collect()}
+    assert g <= w
+    # alerts the stream has not raised yet are exactly the timers still pending
+    # at the end of input, which the table replay flushes
+    assert all(t > last_clock for _, _, t in w - g)
+    assert len(g) > 0.9 * len(w)
