@@ -123,3 +123,24 @@ def test_rising_alert_stream_equals_replay_except_pending(spark, small, scratch)
     # at the end of input, which the table replay flushes
     assert all(t > last_clock for _, _, t in w - g)
     assert len(g) > 0.9 * len(w)
+
+
+from tempest.plans import ingest as ingest_jobs
+from tempest.streaming.exports import ingest_lines_stream, read_bucketed_text, rolling_text_stream
+
+
+def test_file_streams_restart_without_loss_or_repeats(spark, small, scratch):
+    parts = split_table(spark, small, "reading_lines", os.path.join(scratch, "parts"), 2, "line_id")
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    for i, p in enumerate(parts):
+        land(p, inbox, "reading_lines", i)
+        paths = ingest_lines_stream(spark, inbox, out, 1)
+        text = rolling_text_stream(spark, inbox, os.path.join(out, "export"), 50, 1)
+    got = sorted(spark.read.parquet(paths["readings"]).collect())
+    want = sorted(ingest_jobs.ingest_sensor_file(spark, small).collect())
+    assert got == want
+    bad = spark.read.parquet(paths["quarantine"]).count()
+    assert bad == ingest_jobs.reading_line_rejects(spark, small).count()
+    lines = sorted((r.bucket, r.line) for r in read_bucketed_text(spark, text).collect())
+    expect = sorted((r.bucket, r.line) for r in ingest_jobs.rolling_text_lines(spark, small).collect())
+    assert lines == expect
