@@ -144,3 +144,25 @@ def test_file_streams_restart_without_loss_or_repeats(spark, small, scratch):
     lines = sorted((r.bucket, r.line) for r in read_bucketed_text(spark, text).collect())
     expect = sorted((r.bucket, r.line) for r in ingest_jobs.rolling_text_lines(spark, small).collect())
     assert lines == expect
+
+
+from tempest.operators.watermark import classify_lateness, window_emissions
+from tempest.streaming.lateness import run_lateness_stream
+
+
+@pytest.mark.parametrize("steps", [1, 3])
+def test_lateness_stream_equals_replay(spark, small, scratch, steps):
+    parts = split_table(spark, small, "readings", os.path.join(scratch, "parts"), steps, "seq")
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    for i, p in enumerate(parts):
+        land(p, inbox, "readings", i)
+        job = run_lateness_stream(spark, inbox, out, 1)
+    got = sorted(job.emissions().unionByName(job.flush()).collect())
+    r = read_table(spark, small, "readings").filter(
+        "ts IS NOT NULL AND ts < 100000000000 AND temp IS NOT NULL AND NOT isnan(temp)").select(
+        "seq", "sensor_id", "ts", "temp")
+    want = sorted(window_emissions(r, 15, 3, 60).collect())
+    assert got == want
+    late = sorted(job.late().collect())
+    assert late == sorted(classify_lateness(r).filter("class = 'late'").select(
+        "seq", "sensor_id", "temp", "ts").collect())
