@@ -110,8 +110,7 @@ def first_reaching(valid: DataFrame, ends: DataFrame, delay_s: int, size_s: int,
 
 def window_emissions(valid: DataFrame, size_s: int = 15, delay_s: int = 3,
                      lateness_s: int = 60, key: str = "sensor_id", order: str = "seq",
-                     ts: str = "ts", temp: str = "temp", classified: DataFrame | None = None,
-                     **kw) -> DataFrame:
+                     ts: str = "ts", temp: str = "temp", **kw) -> DataFrame:
     """Every result an event-time window with allowed lateness emits.
 
     - A window with on-time rows fires once, when the watermark first reaches
@@ -122,25 +121,29 @@ def window_emissions(valid: DataFrame, size_s: int = 15, delay_s: int = 3,
       window's counted rows so far.
 
     ``ts`` of an emission is the ts of the latest-arrived counted row so far.
+
+    The watermark only rises, so within a window every on-time row arrives
+    before every update row. One running minimum per window in arrival order
+    therefore gives both kinds of result: the first result is the running
+    minimum at the window's last on-time row, an update the running minimum at
+    the update row.
     """
     splits = plan_splits(valid, size_s, order, ts, **kw)
-    c = classified if classified is not None else classify_lateness(
-        valid, size_s, delay_s, lateness_s, order, ts, split=splits["order"])
-    on = c.filter(F.col("class") == ON_TIME)
-    fired = (on.groupBy(key, "window_start", "window_end")
-               .agg(F.min(temp).alias(temp), F.max_by(ts, order).alias(ts)))
-    trig = first_reaching(valid, fired.select("window_end"), delay_s, size_s, order, ts,
-                          split=splits["slots"])
-    first = fired.join(trig, "window_end", "left")
+    c = classify_lateness(valid, size_s, delay_s, lateness_s, order, ts, split=splits["order"])
     counted = c.filter(F.col("class") != LATE).select(key, "window_start", "window_end",
                                                       order, ts, temp, "class")
-    upd = keyed_scan(counted, [key, "window_start"], [order],
-                     [Scan("_min", "min", temp)], split=splits["order"])
-    upd = (upd.filter(F.col("class") == UPDATE)
-              .select(key, "window_start", "window_end", F.col(order).alias(f"trigger_{order}"),
-                      F.col("_min").alias(temp), ts))
-    cols = [key, "window_start", "window_end", f"trigger_{order}", temp, ts]
-    return first.select(*cols).unionByName(upd.select(*cols))
+    s = keyed_scan(counted, [key, "window_start"], [order],
+                   [Scan("_min", "min", temp), Scan("_next_class", "next", "class")],
+                   split=splits["order"])
+    is_update = F.col("class") == UPDATE
+    last_on_time = (F.col("class") == ON_TIME) & (
+        F.col("_next_class").isNull() | (F.col("_next_class") != ON_TIME))
+    ends = valid.select((window_start(F.col(ts), size_s) + size_s).alias("window_end")).distinct()
+    trig = first_reaching(valid, ends, delay_s, size_s, order, ts, split=splits["slots"])
+    e = s.filter(is_update | last_on_time).join(trig, "window_end", "left")
+    trigger = F.when(is_update, F.col(order)).otherwise(F.col(f"trigger_{order}"))
+    return e.select(key, "window_start", "window_end", trigger.alias(f"trigger_{order}"),
+                    F.col("_min").alias(temp), ts)
 
 
 def window_final(classified: DataFrame, key: str = "sensor_id", order: str = "seq",
