@@ -30,11 +30,36 @@ def event_window_min(df: DataFrame, size_s: int = 15, key: str = "sensor_id",
              .select(key, "window_start", "window_end", temp, ts))
 
 
+def _interval_us(text: str) -> int:
+    n, unit = text.split()
+    scale = {"second": 1_000_000, "seconds": 1_000_000, "minute": 60_000_000,
+             "minutes": 60_000_000, "hour": 3_600_000_000, "hours": 3_600_000_000}[unit]
+    return int(float(n) * scale)
+
+
 def clock_window_min(df: DataFrame, size: str = "15 seconds", slide: str | None = None,
                      key: str = "sensor_id", clock: str = "arrived_at", ts: str = "ts",
                      temp: str = "temp", order: str = "seq") -> DataFrame:
     """Per key and tumbling (or sliding) window of a clock column, such as the
-    processing time: lowest temp and the ts of the last arrival."""
+    processing time: lowest temp and the ts of the last arrival.
+
+    When the size is a whole number of slides, rows are first reduced per key
+    and slide-sized slot (partial aggregation, no copies), and only the slot
+    summaries are fanned out to the ``size / slide`` windows covering them.
+    """
+    if slide and _interval_us(size) % _interval_us(slide) == 0:
+        size_us, slide_us = _interval_us(size), _interval_us(slide)
+        slot = F.floor(F.unix_micros(F.col(clock)) / slide_us)
+        per_slot = (df.groupBy(key, slot.alias("_slot"))
+                      .agg(F.min(temp).alias("_t"), F.max(order).alias("_o"),
+                           F.max_by(ts, order).alias("_s")))
+        fan = (per_slot.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(size_us // slide_us - 1))))
+                       .withColumn("_start_us", (F.col("_slot") - F.col("_k")) * slide_us))
+        return (fan.groupBy(key, "_start_us")
+                   .agg(F.min("_t").alias(temp), F.max_by("_s", "_o").alias(ts))
+                   .select(key, F.timestamp_micros("_start_us").alias("window_start"),
+                           F.timestamp_micros(F.col("_start_us") + size_us).alias("window_end"),
+                           temp, ts))
     w = F.window(clock, size, slide) if slide else F.window(clock, size)
     return (df.groupBy(key, w.alias("w")).agg(*_min_last(temp, ts, order))
               .select(key, F.col("w.start").alias("window_start"),
