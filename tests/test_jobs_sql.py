@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as that SQL in DuckDB."""
+"""Every job whose result is also stated in SQL gives the same rows as that SQL in DuckDB."""
 
 import os
 
