@@ -126,22 +126,25 @@ class JumpAlertProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues):
         pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq")
         prev = self.last.get() if self.last.exists() else None
-        prev_temp = prev[1] if prev else None
-        due = prev[2] if prev else None
-        out = []
-        for seq, temp, ts in zip(pdf["seq"], pdf["temp"], pdf["ts"]):
-            if prev_temp is not None and abs(temp - prev_temp) > self.threshold:
-                out.append((int(seq), key[0], "jump", float(temp), float(prev_temp)))
-            prev_temp = float(temp)
-            new_due = (int(ts) + self.quiet_s) * 1000
-            if due is None or new_due > due:
-                if due is not None:
-                    self.handle.deleteTimer(due)
-                self.handle.registerTimer(new_due)
-                due = new_due
-            last_seq = int(seq)
-        self.last.update((last_seq, prev_temp, due))
-        yield pd.DataFrame(out, columns=["seq", "sensor_id", "kind", "temp", "prev_temp"])
+        temps = pdf["temp"].astype("float64").reset_index(drop=True)
+        before = temps.shift(1)
+        if prev is not None and len(before):
+            before.iloc[0] = prev[1]
+        jump = (temps - before).abs() > self.threshold
+        out = pd.DataFrame({"seq": pdf["seq"].reset_index(drop=True)[jump].astype("int64"),
+                            "sensor_id": key[0], "kind": "jump",
+                            "temp": temps[jump], "prev_temp": before[jump]})
+        # only the latest due time matters: move the timer once per batch
+        old_due = prev[2] if prev else None
+        due = int(pdf["ts"].max() + self.quiet_s) * 1000
+        if old_due is None or due > old_due:
+            if old_due is not None:
+                self.handle.deleteTimer(old_due)
+            self.handle.registerTimer(due)
+        else:
+            due = old_due
+        self.last.update((int(pdf["seq"].iloc[-1]), float(temps.iloc[-1]), due))
+        yield out
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         prev = self.last.get() if self.last.exists() else None
