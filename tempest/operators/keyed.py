@@ -98,6 +98,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Sca
     pass; by default it is computed from the data.
     """
     keys, order = list(keys), list(order)
+    out_order = list(df.columns) + [s.name for s in scans if s.name not in df.columns]
     if split == "auto":
         split = chunk_width(df, order[0], rows_per_chunk)
     d = with_chunk(df, order[0], split)
@@ -134,7 +135,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Sca
         for s in scans:
             if s.fn == "count" or (s.fn == "sum" and not s.inclusive):
                 out = out.withColumn(s.name, F.coalesce(F.col(s.name), F.lit(0)))
-        return out.drop(CHUNK)
+        return out.drop(CHUNK).select(*out_order)
 
     need_rn = any(s.fn == "last" and not s.inclusive for s in scans)
     cols = {f"_l_{s.name}": e for s, e in zip(scans, local.values())}
@@ -210,7 +211,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Sca
     drop = [c for c in j.columns if c.startswith(("_l_", "_k_"))] + [CHUNK]
     if need_rn:
         drop.append("_rn")
-    return j.withColumns(out_cols).drop(*drop)
+    return j.withColumns(out_cols).drop(*drop).select(*out_order)
 
 
 def row_numbers(df: DataFrame, keys: list[str], order: list[str], name: str = "n",
@@ -237,7 +238,7 @@ def last_values(df: DataFrame, keys: list[str], order: list[str], value: str,
     frame = wl.rowsBetween(-(n - 1), Window.currentRow)
     d = d.withColumn("_local", F.collect_list(F.col(value)).over(frame))
     if split is None or n == 1:
-        return d.withColumnRenamed("_local", name).drop(CHUNK)
+        return d.withColumnRenamed("_local", name).drop(CHUNK).select(*df.columns, name)
     ordkey = F.struct(*order)
     wdesc = Window.partitionBy(*keys, CHUNK).orderBy(*[F.col(o).desc() for o in order])
     tails = (d.withColumn("_back", F.row_number().over(wdesc))
@@ -254,4 +255,4 @@ def last_values(df: DataFrame, keys: list[str], order: list[str], value: str,
     merged = F.when((need > 0) & F.col("_carry").isNotNull() & (F.size("_carry") > 0),
                     F.concat(F.slice("_carry", F.greatest(F.size("_carry") - need + 1, F.lit(1)),
                                      n), F.col("_local"))).otherwise(F.col("_local"))
-    return j.withColumn(name, merged).drop("_local", "_carry", CHUNK)
+    return j.withColumn(name, merged).drop("_local", "_carry", CHUNK).select(*df.columns, name)

@@ -5,6 +5,7 @@ so the carry from earlier and later chunks is exercised; one key holds about
 a third of the rows.
 """
 
+import os
 import random
 
 import pandas as pd
@@ -99,3 +100,42 @@ def test_plan_has_no_python_and_one_big_shuffle_per_scan(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "Window" in plan
+
+
+from tempest.operators import alerts, running, watermark, windows
+from tempest.operators.words import running_word_counts
+from tempest.sources.tables import read_table
+
+CHUNKED_OPERATORS = {
+    "jump": lambda df, **kw: alerts.jump_alerts(df, 10.0, **kw),
+    "rising": lambda df, **kw: alerts.rising_alerts(df, 10.0, **kw),
+    "min_by": lambda df, **kw: running.running_min_by(df, **kw),
+    "min_first": lambda df, **kw: running.running_min(df, **kw),
+    "last5": lambda df, **kw: running.last_n(df, n=5, **kw),
+    "count3": lambda df, **kw: windows.count_window_min(df, 3, **kw),
+    "slide10": lambda df, **kw: windows.sliding_count_window_min(df, 10, 3, **kw),
+    "sessions": lambda df, **kw: windows.session_window_min(df, 15, **kw),
+    "watermark": lambda df, **kw: watermark.classify_lateness(df, **kw),
+    "emissions": lambda df, **kw: watermark.window_emissions(df, 15, 3, 60, **kw),
+}
+
+
+@pytest.fixture(scope="module")
+def real_readings(spark, data_root):
+    r = read_table(spark, os.path.join(data_root, "sf0.01"), "readings")
+    return r.filter("ts IS NOT NULL AND ts < 100000000000 AND temp IS NOT NULL AND NOT isnan(temp)").cache()
+
+
+@pytest.mark.parametrize("name", sorted(CHUNKED_OPERATORS))
+def test_chunked_equals_single_chunk_on_real_data(real_readings, name):
+    op = CHUNKED_OPERATORS[name]
+    one = sorted(op(real_readings).collect())
+    many = sorted(op(real_readings, rows_per_chunk=997).collect())
+    assert one == many
+
+
+def test_running_word_counts_chunked(spark, data_root):
+    lines = read_table(spark, os.path.join(data_root, "sf0.01"), "text_lines")
+    one = sorted(running_word_counts(lines).collect())
+    many = sorted(running_word_counts(lines, rows_per_chunk=500).collect())
+    assert one == many
