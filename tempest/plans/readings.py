@@ -41,12 +41,15 @@ SELECT seq, sensor_id AS id, temp, ts AS "timestamp", arrived_at AS pt FROM read
 """
 
 
-def readings_with_proctime(spark: SparkSession, folder: str, clock: str = "arrived_at") -> DataFrame:
+def readings_with_proctime(spark: SparkSession, folder: str, clock: str | None = "arrived_at") -> DataFrame:
     """Fields reordered by name (id, temp, timestamp) plus the processing time
-    ``pt`` from a supplied clock column, so reruns give the same result."""
+    ``pt``. It comes from a supplied clock column, so reruns give the same
+    result; with ``clock=None`` it is the wall clock (``current_timestamp()``,
+    constant within a query or micro-batch)."""
     r = readings(spark, folder)
+    pt = F.col(clock) if clock else F.current_timestamp()
     return r.select("seq", F.col("sensor_id").alias("id"), "temp",
-                    F.col("ts").alias("timestamp"), F.col(clock).alias("pt"))
+                    F.col("ts").alias("timestamp"), pt.alias("pt"))
 
 
 FILTER_ID_PREFIX_SQL = """

@@ -37,6 +37,14 @@ class CsvTable:
         out = df.select(*[F.col(c).cast(f.dataType) for c, f in zip(df.columns, self.schema.fields)])
         out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(self.path)
 
+    def insert_stream(self, df: DataFrame, checkpoint: str, output_mode: str = "append"):
+        """Append a stream's rows to the table; a stream in update or complete
+        mode is refused. Returns the started query."""
+        require_append_only(output_mode)
+        out = df.select(*[F.col(c).cast(f.dataType) for c, f in zip(df.columns, self.schema.fields)])
+        return (out.writeStream.format("csv").options(**CSV_WRITE_OPTIONS).outputMode("append")
+                .option("path", self.path).option("checkpointLocation", checkpoint))
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).options(**CSV_READ_OPTIONS).csv(self.path)
 

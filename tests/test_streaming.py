@@ -166,3 +166,26 @@ def test_lateness_stream_equals_replay(spark, small, scratch, steps):
     late = sorted(job.late().collect())
     assert late == sorted(classify_lateness(r).filter("class = 'late'").select(
         "seq", "sensor_id", "temp", "ts").collect())
+
+
+from tempest.operators.changelog import retract_count_log, upsert_count_log
+from tempest.streaming.changelog import RETRACT_SCHEMA, UPSERT_SCHEMA, count_changelog_stream
+
+
+@pytest.mark.parametrize("retract", [True, False])
+def test_count_changelog_stream_equals_replay(spark, small, scratch, retract):
+    got = run_in_steps(spark, small, scratch, "readings",
+                       lambda s: count_changelog_stream(s, retract),
+                       RETRACT_SCHEMA if retract else UPSERT_SCHEMA, steps=2)
+    r = read_table(spark, small, "readings")
+    want = retract_count_log(r) if retract else upsert_count_log(r)
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_csv_table_stream_refuses_update_mode(spark, scratch):
+    from tempest.operators.changelog import UpdatingResultError
+    from tempest.plans.readings import ID_TEMP
+    from tempest.sinks.files import CsvTable
+    t = CsvTable(spark, os.path.join(scratch, "t"), ID_TEMP)
+    with pytest.raises(UpdatingResultError):
+        t.insert_stream(None, os.path.join(scratch, "c"), output_mode="update")
