@@ -66,24 +66,57 @@ class Scan:
         return F.col(self.col) if isinstance(self.col, str) else self.col
 
 
-def chunk_width(df: DataFrame, order_col: str,
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> tuple[int, int] | None:
-    """``(lo, width)`` splitting ``order_col``'s range into chunks, or None for one chunk.
+#: Fine buckets per chunk when balancing chunks by row count, and their cap.
+OVERSAMPLE = 64
+MAX_FINE_BUCKETS = 1 << 20
+
+
+@dataclass(frozen=True)
+class Chunking:
+    """How rows map to chunks: ``(order - lo) div width`` gives a fine bucket,
+    and ``mapping`` (fine bucket -> chunk, at most ``MAX_FINE_BUCKETS`` rows)
+    merges consecutive fine buckets into chunks of about equal row count."""
+
+    lo: int
+    width: int
+    mapping: DataFrame | None = None
 
-    Reads one summary row (min, max, count) of an integral column.
+
+def chunk_width(df: DataFrame, order_col: str,
+                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Chunking | None:
+    """Chunks of about ``rows_per_chunk`` rows along integral ``order_col``,
+    or None when one chunk holds everything.
+
+    One summary pass (min, max, count) sizes a histogram of fine buckets; a
+    running count over the histogram cuts it into balanced chunks, so a burst
+    of rows in a narrow range of ``order_col`` is spread over several chunks.
+    The mapping is small and bounded, and is checkpointed once.
     """
     s = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                F.count(F.lit(1)).alias("n")).first()
     if s is None or s["lo"] is None or s["n"] <= rows_per_chunk:
         return None
+    lo, span = int(s["lo"]), int(s["hi"]) - int(s["lo"]) + 1
     chunks = math.ceil(s["n"] / rows_per_chunk)
-    width = max(1, math.ceil((int(s["hi"]) - int(s["lo"]) + 1) / chunks))
-    return int(s["lo"]), width
-
-
-def with_chunk(df: DataFrame, order_col: str, split: tuple[int, int] | None) -> DataFrame:
+    fine = min(chunks * OVERSAMPLE, MAX_FINE_BUCKETS)
+    width = max(1, math.ceil(span / fine))
+    fb = F.expr(f"(`{order_col}` - {lo}L) div {width}L")
+    hist = df.groupBy(fb.alias("_fb")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_fb").rowsBetween(Window.unboundedPreceding, -1)
+    mapping = hist.select("_fb", F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0))
+                                         / F.lit(rows_per_chunk)).cast("long").alias(CHUNK))
+    return Chunking(lo, width, mapping.checkpoint(eager=True))
+
+
+def with_chunk(df: DataFrame, order_col: str, split) -> DataFrame:
+    """Add the chunk column: one chunk (None), a linear split ``(lo, width)``,
+    or a balanced :class:`Chunking`."""
     if split is None:
         return df.withColumn(CHUNK, F.lit(0).cast("long"))
+    if isinstance(split, Chunking):
+        fb = F.expr(f"(`{order_col}` - {split.lo}L) div {split.width}L")
+        return (df.withColumn("_fb", fb).join(F.broadcast(split.mapping), "_fb")
+                  .drop("_fb"))
     lo, width = split
     return df.withColumn(CHUNK, F.expr(f"(`{order_col}` - {lo}L) div {width}L"))
 

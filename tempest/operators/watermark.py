@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempest.functions.time import utc_day, window_start
-from tempest.operators.keyed import DEFAULT_ROWS_PER_CHUNK, Scan, keyed_scan
+from tempest.operators.keyed import DEFAULT_ROWS_PER_CHUNK, Scan, chunk_width, keyed_scan
 
 ON_TIME, UPDATE, LATE = "on_time", "update", "late"
 
@@ -69,12 +69,8 @@ def plan_splits(valid: DataFrame, size_s: int, order: str = "seq", ts: str = "ts
     window-sized slots of event time, whose count is bounded by the event-time
     span rather than the row count.
     """
-    s = valid.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n"),
-                  F.min(ts).alias("tlo"), F.max(ts).alias("thi")).first()
-    out = {"order": None, "slots": None}
-    if s["n"] and s["n"] > rows_per_chunk:
-        chunks = -(-s["n"] // rows_per_chunk)
-        out["order"] = (int(s["lo"]), max(1, -(-(int(s["hi"]) - int(s["lo"]) + 1) // chunks)))
+    s = valid.agg(F.count(F.lit(1)).alias("n"), F.min(ts).alias("tlo"), F.max(ts).alias("thi")).first()
+    out = {"order": chunk_width(valid, order, rows_per_chunk), "slots": None}
     if s["n"]:
         slots = (int(s["thi"]) - int(s["tlo"])) // size_s + 2
         if 2 * slots > rows_per_chunk:

@@ -139,3 +139,15 @@ def test_running_word_counts_chunked(spark, data_root):
     one = sorted(running_word_counts(lines).collect())
     many = sorted(running_word_counts(lines, rows_per_chunk=500).collect())
     assert one == many
+
+
+def test_burst_of_arrivals_is_spread_over_chunks(spark):
+    from tempest.operators.keyed import CHUNK, chunk_width, with_chunk
+    # a third of the rows arrive packed into a sliver of the seq range
+    spread = [("k", i * 1000) for i in range(2000)]
+    burst = [("k", 5_000_000 + i) for i in range(1000)]
+    df = spark.createDataFrame(spread + burst, "key string, seq long")
+    split = chunk_width(df, "seq", 100)
+    sizes = [r["count"] for r in with_chunk(df, "seq", split).groupBy(CHUNK).count().collect()]
+    assert max(sizes) <= 2 * 100
+    assert sum(sizes) == 3000
