@@ -5,9 +5,9 @@ one task, and a global order (no key) sends the whole table to one task. One
 busy sensor or a common word can hold a large share of all rows, so this module
 splits each key into chunks of consecutive order values:
 
-1. ``chunk = (order - lo) div width``, with ``width`` chosen from the table's
-   row count so that a chunk holds about ``rows_per_chunk`` rows even if one
-   key held every row.
+1. Chunks are cut at approximate quantiles of the order column, so a chunk
+   holds about ``rows_per_chunk`` rows even if one key held every row, and
+   however bursty the arrivals are.
 2. Each ``(key, chunk)`` is scanned with an ordinary window, in parallel.
 3. A small table with one row per ``(key, chunk)`` summarises each chunk. A
    window over that table gives what all earlier (or later) chunks of the key
@@ -23,6 +23,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,20 +67,13 @@ class Scan:
         return F.col(self.col) if isinstance(self.col, str) else self.col
 
 
-#: Fine buckets per chunk when balancing chunks by row count, and their cap.
-OVERSAMPLE = 64
-MAX_FINE_BUCKETS = 1 << 20
-
-
 @dataclass(frozen=True)
 class Chunking:
-    """How rows map to chunks: ``(order - lo) div width`` gives a fine bucket,
-    and ``mapping`` (fine bucket -> chunk, at most ``MAX_FINE_BUCKETS`` rows)
-    merges consecutive fine buckets into chunks of about equal row count."""
+    """Chunk boundaries along the order column: chunk ``i`` holds the rows
+    with ``splits[i] <= order < splits[i + 1]`` (compared as doubles, which
+    keeps chunks in order)."""
 
-    lo: int
-    width: int
-    mapping: DataFrame | None = None
+    splits: tuple[float, ...]
 
 
 def chunk_width(df: DataFrame, order_col: str,
@@ -87,36 +81,36 @@ def chunk_width(df: DataFrame, order_col: str,
     """Chunks of about ``rows_per_chunk`` rows along integral ``order_col``,
     or None when one chunk holds everything.
 
-    One summary pass (min, max, count) sizes a histogram of fine buckets; a
-    running count over the histogram cuts it into balanced chunks, so a burst
-    of rows in a narrow range of ``order_col`` is spread over several chunks.
-    The mapping is small and bounded, and is checkpointed once.
+    The boundaries are approximate quantiles of ``order_col`` with a rank
+    error under half a chunk, so chunks stay balanced however the values are
+    spread, bursts included. Costs one counting pass and one quantile pass;
+    only the boundaries (one number per chunk) reach the driver.
     """
-    s = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-               F.count(F.lit(1)).alias("n")).first()
-    if s is None or s["lo"] is None or s["n"] <= rows_per_chunk:
+    n = df.select(order_col).count()
+    if n <= rows_per_chunk:
+        return None
+    chunks = math.ceil(n / rows_per_chunk)
+    probs = [i / chunks for i in range(1, chunks)]
+    qs = df.stat.approxQuantile(order_col, probs, 0.25 / chunks)
+    splits = [float("-inf")]
+    for q in qs:
+        if q > splits[-1]:
+            splits.append(float(q))
+    splits.append(float("inf"))
+    if len(splits) < 3:
         return None
-    lo, span = int(s["lo"]), int(s["hi"]) - int(s["lo"]) + 1
-    chunks = math.ceil(s["n"] / rows_per_chunk)
-    fine = min(chunks * OVERSAMPLE, MAX_FINE_BUCKETS)
-    width = max(1, math.ceil(span / fine))
-    fb = F.expr(f"(`{order_col}` - {lo}L) div {width}L")
-    hist = df.groupBy(fb.alias("_fb")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_fb").rowsBetween(Window.unboundedPreceding, -1)
-    mapping = hist.select("_fb", F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0))
-                                         / F.lit(rows_per_chunk)).cast("long").alias(CHUNK))
-    return Chunking(lo, width, mapping.checkpoint(eager=True))
+    return Chunking(tuple(splits))
 
 
 def with_chunk(df: DataFrame, order_col: str, split) -> DataFrame:
     """Add the chunk column: one chunk (None), a linear split ``(lo, width)``,
-    or a balanced :class:`Chunking`."""
+    or quantile boundaries (:class:`Chunking`, a JVM-side binary search)."""
     if split is None:
         return df.withColumn(CHUNK, F.lit(0).cast("long"))
     if isinstance(split, Chunking):
-        fb = F.expr(f"(`{order_col}` - {split.lo}L) div {split.width}L")
-        return (df.withColumn("_fb", fb).join(F.broadcast(split.mapping), "_fb")
-                  .drop("_fb"))
+        b = Bucketizer(splits=list(split.splits), inputCol="_order_d", outputCol="_bucket")
+        out = b.transform(df.withColumn("_order_d", F.col(order_col).cast("double")))
+        return out.withColumn(CHUNK, F.col("_bucket").cast("long")).drop("_order_d", "_bucket")
     lo, width = split
     return df.withColumn(CHUNK, F.expr(f"(`{order_col}` - {lo}L) div {width}L"))
 
