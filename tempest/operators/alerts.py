@@ -52,8 +52,7 @@ def rising_alerts(df: DataFrame, interval_s: float = 10.0, key: str = "sensor_id
     Returns ``set_<order>``, ``key`` and ``alert_time`` per fired timer.
     """
     rows = df.select(key, order, temp, clock)
-    rpc = kw.pop("rows_per_chunk", None)
-    split = chunk_width(rows, order, rpc) if rpc else chunk_width(rows, order)
+    split = chunk_width(rows, order, kw.pop("rows_per_chunk", None))
     a = keyed_scan(rows, [key], [order],
                    [Scan("_n", "count"), Scan("_prev", "last", temp, inclusive=False)],
                    split=split)

@@ -28,8 +28,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows per chunk. A chunk is sorted by one task, so this bounds the work and
-#: memory of a task however skewed the keys are.
+#: memory of a task however skewed the keys are. The session setting
+#: ``spark.tempest.rowsPerChunk`` overrides it.
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
+ROWS_PER_CHUNK_CONF = "spark.tempest.rowsPerChunk"
+
+
+def rows_per_chunk_for(df: DataFrame, rows_per_chunk: int | None = None) -> int:
+    """The explicit value, else the session setting, else the default."""
+    if rows_per_chunk:
+        return int(rows_per_chunk)
+    conf = df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, None)
+    return int(conf) if conf else DEFAULT_ROWS_PER_CHUNK
 
 CHUNK = "_chunk"
 
@@ -77,7 +87,7 @@ class Chunking:
 
 
 def chunk_width(df: DataFrame, order_col: str,
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Chunking | None:
+                rows_per_chunk: int | None = None) -> Chunking | None:
     """Chunks of about ``rows_per_chunk`` rows along integral ``order_col``,
     or None when one chunk holds everything.
 
@@ -86,6 +96,7 @@ def chunk_width(df: DataFrame, order_col: str,
     spread, bursts included. Costs one counting pass and one quantile pass;
     only the boundaries (one number per chunk) reach the driver.
     """
+    rows_per_chunk = rows_per_chunk_for(df, rows_per_chunk)
     n = df.select(order_col).count()
     if n <= rows_per_chunk:
         return None
@@ -116,7 +127,7 @@ def with_chunk(df: DataFrame, order_col: str, split) -> DataFrame:
 
 
 def keyed_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
-               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+               rows_per_chunk: int | None = None,
                split: tuple[int, int] | None | str = "auto") -> DataFrame:
     """Add one column per :class:`Scan`, computed per key in ``order``.
 
@@ -248,7 +259,7 @@ def row_numbers(df: DataFrame, keys: list[str], order: list[str], name: str = "n
 
 
 def last_values(df: DataFrame, keys: list[str], order: list[str], value: str,
-                n: int, name: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                n: int, name: str, rows_per_chunk: int | None = None,
                 split: tuple[int, int] | None | str = "auto") -> DataFrame:
     """The key's last ``n`` values up to and including each row, oldest first.
 

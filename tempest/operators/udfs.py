@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
-from tempest.operators.keyed import CHUNK, DEFAULT_ROWS_PER_CHUNK, chunk_width, with_chunk
+from tempest.operators.keyed import CHUNK, chunk_width, with_chunk
 
 
 def map_rows(df: DataFrame, fn: Callable[[pd.Series], pd.Series], col: str, name: str,
@@ -36,7 +36,7 @@ def filter_rows(df: DataFrame, predicate: Column | Callable[[pd.Series], pd.Seri
 
 
 def reduce_per_key(df: DataFrame, key: str, order: str, reducer: Callable[[dict, dict], dict],
-                   schema: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                   schema: str, rows_per_chunk: int | None = None) -> DataFrame:
     """Fold each key's rows, in ``order``, with ``reducer(acc, row) -> acc``.
 
     Rows and results are dicts with the columns of ``schema`` (which must

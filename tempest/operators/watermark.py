@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempest.functions.time import utc_day, window_start
-from tempest.operators.keyed import DEFAULT_ROWS_PER_CHUNK, Scan, chunk_width, keyed_scan
+from tempest.operators.keyed import Scan, chunk_width, keyed_scan, rows_per_chunk_for
 
 ON_TIME, UPDATE, LATE = "on_time", "update", "late"
 
@@ -62,13 +62,14 @@ def lateness_report(classified: DataFrame) -> DataFrame:
 
 
 def plan_splits(valid: DataFrame, size_s: int, order: str = "seq", ts: str = "ts",
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> dict:
+                rows_per_chunk: int | None = None) -> dict:
     """Chunk splits for every scan of the lateness jobs, from one summary pass.
 
     ``order`` splits the arrival-order scans. ``slots`` splits the scan over
     window-sized slots of event time, whose count is bounded by the event-time
     span rather than the row count.
     """
+    rows_per_chunk = rows_per_chunk_for(valid, rows_per_chunk)
     s = valid.agg(F.count(F.lit(1)).alias("n"), F.min(ts).alias("tlo"), F.max(ts).alias("thi")).first()
     out = {"order": chunk_width(valid, order, rows_per_chunk), "slots": None}
     if s["n"]:

@@ -77,3 +77,19 @@ JOBS = [
 def test_job_matches_sql(spark, data_root, folder_name, job, sql):
     folder = os.path.join(data_root, folder_name)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+CHUNKED_JOBS = [(j, q) for j, q in JOBS if j.__module__.split(".")[-1] in ("sequences", "lateness", "windows", "words")]
+
+
+@pytest.fixture
+def small_chunks(spark):
+    spark.conf.set("spark.tempest.rowsPerChunk", "300")
+    yield
+    spark.conf.unset("spark.tempest.rowsPerChunk")
+
+
+@pytest.mark.parametrize("job,sql", CHUNKED_JOBS, ids=[f"{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in CHUNKED_JOBS])
+def test_job_matches_sql_in_small_chunks(spark, data_root, small_chunks, job, sql):
+    folder = os.path.join(data_root, "sf0.001")
+    assert_same(job(spark, folder), duck(folder), sql)
