@@ -51,22 +51,36 @@ def parse_finite_decimal(text: Column) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
-def parse_reading(text: Column) -> Column:
-    """Struct ``(reason, id, ts, temp)`` for one line of reading text.
+def parse_fields(fields: Column, trimmed_temp: Column) -> Column:
+    """Struct ``(reason, id, ts, temp)`` from the comma-split fields of a line
+    and its third field already trimmed (see :func:`trim_control`).
 
     ``reason`` is null for an accepted line, otherwise the first check that
     fails: ``fields``, ``timestamp`` or ``temperature``.
     """
-    fields = F.split(text, ",", -1)
     ts = parse_int64_text(F.get(fields, 1))
-    temp = parse_finite_decimal(F.get(fields, 2))
-    reason = (F.when(text.isNull() | (F.size(fields) < 3), F.lit(REASON_FIELDS))
+    v = F.when(trimmed_temp.rlike(DECIMAL_PATTERN), trimmed_temp.try_cast("double"))
+    temp = F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    reason = (F.when(fields.isNull() | (F.size(fields) < 3), F.lit(REASON_FIELDS))
               .when(ts.isNull(), F.lit(REASON_TIMESTAMP))
               .when(temp.isNull(), F.lit(REASON_TEMPERATURE)))
     return F.struct(reason.alias("reason"), F.get(fields, 0).alias("id"),
                     ts.alias("ts"), temp.alias("temp"))
 
 
+def split_fields(text: Column) -> Column:
+    """The fields of a line, split on each comma (empty fields kept)."""
+    return F.split(text, ",", -1)
+
+
+def parse_reading(text: Column) -> Column:
+    """Struct ``(reason, id, ts, temp)`` for one line of reading text, as one
+    expression. :func:`tempest.sources.lines.parse_lines` evaluates the same
+    rule in stages so each step runs once per line."""
+    fields = split_fields(text)
+    return parse_fields(fields, trim_control(F.get(fields, 2)))
+
+
 def utf8_text(value: Column) -> Column:
     """Bytes decoded as UTF-8, each bad byte sequence replaced by U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.functions.parsing import is_utf8, parse_reading, utf8_text
+from tempest.functions.parsing import is_utf8, parse_fields, split_fields, trim_control, utf8_text
 
 #: Columns of a parsed reading.
 READING_COLUMNS = ("sensor_id", "ts", "temp")
@@ -13,11 +13,16 @@ READING_COLUMNS = ("sensor_id", "ts", "temp")
 
 def parse_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Add the parse result of every line: ``reason`` (null when accepted),
-    ``sensor_id``, ``ts`` and ``temp``."""
-    p = parse_reading(F.col(line)).alias("_p")
-    return df.select(*keep, line, p).select(
-        *keep, line, F.col("_p.reason").alias("reason"), F.col("_p.id").alias("sensor_id"),
-        F.col("_p.ts").alias("ts"), F.col("_p.temp").alias("temp"))
+    ``sensor_id``, ``ts`` and ``temp``.
+
+    The split and the trim run once per line in a projection; the checks run
+    once inside a one-row ``inline``, which also keeps later filters on
+    ``reason`` from being pushed below it and re-evaluating the parse.
+    """
+    staged = df.select(*keep, line, split_fields(F.col(line)).alias("_f"))
+    staged = staged.withColumn("_t3", trim_control(F.get(F.col("_f"), 2)))
+    parsed = staged.select(*keep, line, F.inline(F.array(parse_fields(F.col("_f"), F.col("_t3")))))
+    return parsed.withColumnRenamed("id", "sensor_id").select(*keep, line, "reason", "sensor_id", "ts", "temp")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
