@@ -189,3 +189,24 @@ def test_csv_table_stream_refuses_update_mode(spark, scratch):
     t = CsvTable(spark, os.path.join(scratch, "t"), ID_TEMP)
     with pytest.raises(UpdatingResultError):
         t.insert_stream(None, os.path.join(scratch, "c"), output_mode="update")
+
+
+from tempest.streaming.sinks import run_upsert_counts
+
+
+def test_upsert_counts_stream_ends_at_final_counts(spark, small, scratch):
+    parts = split_table(spark, small, "readings", os.path.join(scratch, "parts"), 2, "seq")
+    inbox, store = os.path.join(scratch, "inbox"), os.path.join(scratch, "store")
+
+    def write(batch, batch_id):
+        # a file-backed stand-in for a keyed store: one folder per batch, replaced on replay
+        batch.write.mode("overwrite").parquet(os.path.join(store, f"batch_id={batch_id}"))
+
+    for i, p in enumerate(parts):
+        land(p, inbox, "readings", i)
+        run_upsert_counts(spark, stream_table(spark, inbox, "readings", 1),
+                          os.path.join(scratch, "ckpt"), write)
+    from tempest.streaming.runner import read_upserted
+    got = {r.id: r.cnt for r in read_upserted(spark, store, ["id"]).collect()}
+    want = {r.id: r.cnt for r in final_counts(read_table(spark, small, "readings")).collect()}
+    assert got == want
