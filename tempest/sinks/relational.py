@@ -39,6 +39,13 @@ def table_ddl(table: str, columns: dict[str, str], key: list[str]) -> str:
     return f"CREATE TABLE IF NOT EXISTS {table} ({body}, PRIMARY KEY ({', '.join(key)}))"
 
 
+def key_width(df: DataFrame, key: str, minimum: int = 30) -> int:
+    """A ``VARCHAR`` width that holds every key in ``df`` (at least ``minimum``),
+    so no id is truncated by the table's declared width."""
+    longest = df.agg(F.max(F.length(key))).first()[0] or 0
+    return max(minimum, int(longest))
+
+
 def merge_statement(table: str, staging: str, key: list[str], values: list[str]) -> str:
     """Standard SQL ``MERGE`` from a staging table into the target, by key."""
     on = " AND ".join(f"t.{k} = s.{k}" for k in key)

@@ -132,7 +132,8 @@ class LatenessJob:
         fired = (to_fire.join(trig, "window_end", "left")
                  .select("sensor_id", "window_start", "window_end", "trigger_seq",
                          F.col("_fire_temp").alias("temp"), F.col("_fire_ts").alias("ts")))
-        fired.select(*EMISSION_COLS).unionByName(upd.select(*EMISSION_COLS)) \
+        fired.select(*EMISSION_COLS, F.lit("fire").alias("kind")) \
+            .unionByName(upd.select(*EMISSION_COLS, F.lit("update").alias("kind"))) \
             .write.mode("overwrite").parquet(f"{self.out}/emissions/batch_id={batch_id}")
 
         keep = F.lit(True) if wm_after is None else (F.col("window_end") + late_s > F.lit(wm_after))
@@ -146,6 +147,18 @@ class LatenessJob:
         """Every result emitted so far (one row per emission)."""
         return self.spark.read.parquet(f"{self.out}/emissions").select(*EMISSION_COLS)
 
+    def final_table(self) -> DataFrame:
+        """The table an upsert sink keyed by (sensor, window) holds: each
+        window's latest result (flushed windows included) and how many late
+        updates it took."""
+        every = self.spark.read.parquet(f"{self.out}/emissions").select(*EMISSION_COLS, "kind") \
+            .unionByName(self.flush().withColumn("kind", F.lit("flush")))
+        latest = F.max_by(F.struct("temp", "ts"), F.coalesce(F.col("trigger_seq"), F.lit(-1)))
+        return (every.groupBy("sensor_id", "window_start")
+                .agg(latest.alias("_l"), F.count(F.when(F.col("kind") == "update", 1)).alias("updates"))
+                .select("sensor_id", "window_start", F.col("_l.temp").alias("temp"),
+                        F.col("_l.ts").alias("ts"), "updates"))
+
     def late(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.out}/late").select("seq", "sensor_id", "temp", "ts")
 

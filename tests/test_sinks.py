@@ -133,6 +133,13 @@ def test_upsert_merge(spark, small):
     assert sorted((r.sensor_id, r.temp) for r in again.collect()) == sorted((r.sensor_id, r.temp) for r in rows)
 
 
+def test_key_width_fits_longest_id(spark):
+    from tempest.sinks.relational import key_width
+    df = spark.createDataFrame([("a",), ("x" * 75,)], "id string")
+    assert key_width(df, "id") == 75
+    assert key_width(df.limit(1), "id") == 30
+
+
 def test_sql_text():
     assert "PRIMARY KEY (id)" in table_ddl("counts", {"id": "VARCHAR(64) NOT NULL", "cnt": "BIGINT"}, ["id"])
     m = merge_statement("counts", "counts_staging", ["id"], ["cnt"])

@@ -163,6 +163,10 @@ def test_lateness_stream_equals_replay(spark, small, scratch, steps):
         "seq", "sensor_id", "ts", "temp")
     want = sorted(window_emissions(r, 15, 3, 60).collect())
     assert got == want
+    from tempest.operators.watermark import window_final
+    final = sorted(job.final_table().collect())
+    assert final == sorted(window_final(classify_lateness(r)).select(
+        "sensor_id", "window_start", "temp", "ts", "updates").collect())
     late = sorted(job.late().collect())
     assert late == sorted(classify_lateness(r).filter("class = 'late'").select(
         "seq", "sensor_id", "temp", "ts").collect())
