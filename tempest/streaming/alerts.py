@@ -31,14 +31,15 @@ class JumpAlertState(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq")
-        prev = self.last.get()[0] if self.last.exists() else self.initial
-        out = []
-        for seq, temp in zip(pdf["seq"], pdf["temp"]):
-            if prev is not None and abs(temp - prev) > self.threshold:
-                out.append((int(seq), key[0], float(temp), float(prev)))
-            prev = float(temp)
-        self.last.update((prev,))
-        yield pd.DataFrame(out, columns=["seq", "sensor_id", "temp", "prev_temp"])
+        stored = self.last.get()
+        prev = stored[0] if stored is not None else self.initial
+        temps = pdf["temp"].astype("float64").reset_index(drop=True)
+        before = temps.shift(1)
+        before.iloc[0] = prev if prev is not None else float("nan")
+        jump = (temps - before).abs() > self.threshold
+        self.last.update((float(temps.iloc[-1]),))
+        yield pd.DataFrame({"seq": pdf["seq"].reset_index(drop=True)[jump].astype("int64"),
+                            "sensor_id": key[0], "temp": temps[jump], "prev_temp": before[jump]})
 
     def close(self) -> None:
         pass
@@ -81,7 +82,7 @@ class RisingAlertState(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq")
-        last, due, set_seq, fired = self.state.get() if self.state.exists() else (None, None, None, False)
+        last, due, set_seq, fired = self.state.get() or (None, None, None, False)
         out = []
         clocks = pd.to_datetime(pdf[self.clock], utc=True).astype("datetime64[us, UTC]").astype("int64")
         for seq, temp, now in zip(pdf["seq"], pdf["temp"], clocks):

@@ -23,7 +23,7 @@ class CountChangelog(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         seqs = pd.concat([p[["seq"]] for p in rows], ignore_index=True)["seq"].sort_values()
-        start = self.count.get()[0] if self.count.exists() else 0
+        start = (self.count.get() or (0,))[0]
         cnt = pd.Series(range(start + 1, start + 1 + len(seqs)), dtype="int64")
         seqs = seqs.reset_index(drop=True).astype("int64")
         self.count.update((int(start + len(seqs)),))

@@ -93,7 +93,7 @@ class RunningWordCount(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = pd.concat(list(rows), ignore_index=True).sort_values(["line_id", "pos"])
-        start = self.count.get()[0] if self.count.exists() else 0
+        start = (self.count.get() or (0,))[0]
         pdf["cnt"] = range(start + 1, start + 1 + len(pdf))
         self.count.update((int(start + len(pdf)),))
         yield pdf[["line_id", "pos", "word", "cnt"]]
@@ -125,7 +125,7 @@ class JumpAlertProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq")
-        prev = self.last.get() if self.last.exists() else None
+        prev = self.last.get()
         temps = pdf["temp"].astype("float64").reset_index(drop=True)
         before = temps.shift(1)
         if prev is not None and len(before):
@@ -147,7 +147,7 @@ class JumpAlertProcessor(StatefulProcessor):
         yield out
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        prev = self.last.get() if self.last.exists() else None
+        prev = self.last.get()
         seq = prev[0] if prev else None
         yield pd.DataFrame([(seq, key[0], "quiet", prev[1] if prev else None, None)],
                            columns=["seq", "sensor_id", "kind", "temp", "prev_temp"])
