@@ -74,10 +74,13 @@ def test_running_word_count_processor_matches_replay(spark, small, scratch):
 
 def test_keyed_process_emits_jumps(spark, small, scratch):
     res = jobs.run_keyed_process(spark, small, os.path.join(scratch, "kp"))
-    jumps = res.filter(F.col("kind") == "jump")
-    assert jumps.count() > 0
-    assert jumps.filter(F.abs(F.col("temp") - F.col("prev_temp")) <= 10).count() == 0
-    assert res.filter(F.col("kind") == "quiet").count() > 0
+    jumps = res.filter(F.col("kind") == "jump").select("seq", "sensor_id", "temp", "prev_temp")
+    from tempest.operators.alerts import jump_alerts
+    from tempest.operators.quality import usable_events
+    want = jump_alerts(usable_events(read_table(spark, small, "readings")).select("seq", "sensor_id", "temp"))
+    assert sorted(jumps.collect()) == sorted(want.select("seq", "sensor_id", "temp", "prev_temp").collect())
+    quiet = {r.sensor_id for r in res.filter(F.col("kind") == "quiet").collect()}
+    assert quiet
 
 
 def test_drop_late_windows_never_exceed_all_rows(spark, small):
