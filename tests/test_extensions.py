@@ -80,3 +80,27 @@ def test_map_filter_and_process(spark, small):
     routed = process_rows(r)
     assert routed.count() == r.filter("temp IS NOT NULL AND NOT isnan(temp)").count()
     assert routed.filter("route = 'main' AND temp <= 30").count() == 0
+
+
+def test_text_files_as_a_stream(spark, scratch):
+    from tempest.sources.lines import stream_text_files
+    from tempest.streaming.runner import run_available
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    with open(os.path.join(inbox, "a.txt"), "w") as f:
+        f.write("hello world\nhello flink\n")
+    with open(os.path.join(inbox, "b.txt"), "w") as f:
+        f.write("how are you\n")
+    out = os.path.join(scratch, "out")
+    run_available(stream_text_files(spark, inbox, 1).writeStream.format("parquet")
+                  .option("path", out).option("checkpointLocation", os.path.join(scratch, "c")))
+    got = sorted(r.line for r in spark.read.parquet(out).collect())
+    assert got == ["hello flink", "hello world", "how are you"]
+
+
+def test_json_string_document(spark):
+    import json
+    from tempest.functions.formatting import json_string_document
+    df = spark.createDataFrame([("sensor_1", 6.0, 1547718199)], "id string, temp double, ts long")
+    doc = df.select(json_string_document(id=F.col("id"), temp=F.col("temp"), ts=F.col("ts")).alias("d")).first().d
+    assert json.loads(doc) == {"id": "sensor_1", "temp": "6.0", "ts": "1547718199"}
