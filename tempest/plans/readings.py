@@ -11,7 +11,7 @@ from tempest.operators.quality import quarantine_reason
 from tempest.operators.routing import (connect_co_map, filter_prefix, label_high_low,
                                        route_side_output, select_labels, split_routes)
 from tempest.plans.common import TEMP_OK_SQL, readings, temp_readings
-from tempest.session import new_work_dir
+from tempest.session import new_work_dir, work_root
 from tempest.sinks.files import CsvTable
 
 SENSOR_1_SQL = """
@@ -94,6 +94,7 @@ def side_output_sinks(spark: SparkSession, folder: str, out: str) -> dict[str, s
     executor does not force a second read of the source), then each route is
     written from it.
     """
+    work_root(spark)
     routed = side_output_low(spark, folder).checkpoint()
     parts = split_routes(routed, {"main": ["seq", "sensor_id", "ts", "temp"],
                                   "low": ["seq", "sensor_id", "ts", "temp"]})

@@ -25,6 +25,7 @@ from tempest.operators.quality import usable_events
 from tempest.operators.watermark import LATE, ON_TIME, UPDATE, first_reaching
 from tempest.functions.time import window_start
 from tempest.sources.tables import stream_table
+from tempest.session import work_root
 from tempest.streaming.runner import run_available
 
 WINDOW_STATE = T.StructType([
@@ -58,6 +59,7 @@ class LatenessJob:
     def __init__(self, spark: SparkSession, out: str, size_s: int = 15, delay_s: int = 3,
                  lateness_s: int = 60):
         self.spark, self.out = spark, out.rstrip("/")
+        work_root(spark)
         self.size_s, self.delay_s, self.lateness_s = size_s, delay_s, lateness_s
 
     def _state(self, before: int):
