@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from tempest.session import use_rocksdb_state
+
 from tempest.operators.quality import usable_temps
 
 JUMP_SCHEMA = "seq long, sensor_id string, temp double, prev_temp double"
@@ -48,6 +50,7 @@ class JumpAlertState(StatefulProcessor):
 def jump_alert_stream(readings: DataFrame, threshold: float = 10.0,
                       initial: float | None = None) -> DataFrame:
     rows = usable_temps(readings).select("seq", "sensor_id", "temp")
+    use_rocksdb_state(rows.sparkSession)
     return rows.groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=JumpAlertState(threshold, initial), outputStructType=JUMP_SCHEMA,
         outputMode="Append", timeMode="None")
@@ -117,6 +120,7 @@ def rising_alert_stream(readings: DataFrame, interval_s: float = 10.0,
     """Rising alerts on a live stream; timers fire as the clock's watermark
     passes them (the clock must not decrease along ``seq``)."""
     rows = usable_temps(readings).select("seq", "sensor_id", "temp", clock).withWatermark(clock, "0 seconds")
+    use_rocksdb_state(rows.sparkSession)
     return rows.groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=RisingAlertState(interval_s, clock), outputStructType=RISING_SCHEMA,
         outputMode="Append", timeMode="EventTime")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from tempest.session import use_rocksdb_state
+
 RETRACT_SCHEMA = "seq long, is_add boolean, id string, cnt long"
 UPSERT_SCHEMA = "seq long, id string, cnt long"
 
@@ -41,6 +43,7 @@ class CountChangelog(StatefulProcessor):
 
 def count_changelog_stream(readings: DataFrame, retract: bool = True, key: str = "sensor_id") -> DataFrame:
     """Per-reading count changelog messages over a readings stream."""
+    use_rocksdb_state(readings.sparkSession)
     return readings.select("seq", key).groupBy(key).transformWithStateInPandas(
         statefulProcessor=CountChangelog(retract), outputStructType=RETRACT_SCHEMA if retract else UPSERT_SCHEMA,
         outputMode="Append", timeMode="None")

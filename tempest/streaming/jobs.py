@@ -15,7 +15,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from tempest.operators.quality import usable_events, usable_temps
 from tempest.plans import words as word_jobs
-from tempest.session import apply_runtime_conf, new_work_dir
+from tempest.session import apply_runtime_conf, new_work_dir, use_rocksdb_state
 from tempest.sources.tables import stream_table
 from tempest.streaming.runner import read_upserted, run_available, versioned_upsert_writer
 
@@ -175,6 +175,7 @@ def run_keyed_process(spark: SparkSession, source_folder: str, out: str,
                       processor: StatefulProcessor | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     apply_runtime_conf(spark)
+    use_rocksdb_state(spark)
     src = stream_table(spark, source_folder, "readings", max_files_per_trigger)
     stream = keyed_process_stream(src, processor or JumpAlertProcessor(), KEYED_PROCESS_SCHEMA)
     writer = (stream.writeStream.outputMode("append")
