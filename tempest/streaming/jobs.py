@@ -189,3 +189,17 @@ def user_keyed_process(spark: SparkSession, folder: str) -> DataFrame:
     """A keyed process function with value state and event-time timers over
     the readings stream (the example raises jump and quiet-sensor alerts)."""
     return run_keyed_process(spark, folder, new_work_dir(spark, "user_keyed_process"))
+
+
+def clock_window_stream(readings: DataFrame, size: str = "15 seconds", slide: str | None = None,
+                        clock: str = "arrived_at", delay: str = "0 seconds") -> DataFrame:
+    """Per sensor and window of a clock column (the processing time): lowest
+    temp and ts of the last arrival. Each window is emitted once, when the
+    clock's watermark passes its end (append mode); counts survive restarts
+    in the checkpointed state."""
+    rows = usable_temps(readings).withWatermark(clock, delay)
+    w = F.window(clock, size, slide) if slide else F.window(clock, size)
+    return (rows.groupBy("sensor_id", w.alias("w"))
+                .agg(F.min("temp").alias("temp"), F.max_by("ts", "seq").alias("ts"))
+                .select("sensor_id", F.col("w.start").alias("window_start"),
+                        F.col("w.end").alias("window_end"), "temp", "ts"))

@@ -217,3 +217,15 @@ def test_upsert_counts_stream_ends_at_final_counts(spark, small, scratch):
     got = {r.id: r.cnt for r in read_upserted(spark, store, ["id"]).collect()}
     want = {r.id: r.cnt for r in final_counts(read_table(spark, small, "readings")).collect()}
     assert got == want
+
+
+def test_clock_windows_stream_emit_passed_windows_once(spark, small, scratch):
+    from tempest.operators.windows import clock_window_min
+    schema = "sensor_id string, window_start timestamp, window_end timestamp, temp double, ts long"
+    got = run_in_steps(spark, small, scratch, "readings", jobs.clock_window_stream, schema, steps=3)
+    r = read_table(spark, small, "readings").filter("temp IS NOT NULL AND NOT isnan(temp)")
+    last_clock = r.agg(F.max("arrived_at")).first()[0]
+    want = clock_window_min(r, "15 seconds").filter(F.col("window_end") <= F.lit(last_clock))
+    rows = got.collect()
+    assert len(rows) == len({(x.sensor_id, x.window_start) for x in rows})
+    assert sorted(rows) == sorted(want.collect())
