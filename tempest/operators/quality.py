@@ -54,3 +54,33 @@ def arrival_delay_stats(df: DataFrame, key: str = "sensor_id", ts: str = "ts",
                  F.max("_delay").alias("max_delay"),
                  F.avg("_delay").alias("mean_delay"),
                  F.count(F.when(F.col("_delay") > late_after_s, 1)).alias("late_rows")))
+
+
+def daily_quality(df: DataFrame, key: str = "sensor_id", ts: str = "ts", temp: str = "temp",
+                  arrived: str = "arrived_at", order: str = "seq", late_after_s: int = 60) -> DataFrame:
+    """Per key and UTC day of arrival: rows, rows per quarantine reason, rows
+    arriving more than ``late_after_s`` after their event time, and
+    redeliveries (copies of an earlier row with equal key, ts and temp).
+
+    Copies are found by joining each row to its copy group's first ``order``
+    (a combining aggregation); adaptive execution splits a hot copy group.
+    """
+    rows = df.select(key, ts, temp, arrived, order).alias("r")
+    first = (df.groupBy(key, ts, temp).agg(F.min(order).alias("_first"))
+               .select(F.col(key).alias("_k"), F.col(ts).alias("_ts"), F.col(temp).alias("_temp"),
+                       "_first").alias("f"))
+    cond = (F.col(f"r.{key}").eqNullSafe(F.col("f._k")) & F.col(f"r.{ts}").eqNullSafe(F.col("f._ts"))
+            & F.col(f"r.{temp}").eqNullSafe(F.col("f._temp")))
+    d = rows.join(first, cond, "left").select(f"r.{key}", f"r.{ts}", f"r.{temp}", f"r.{arrived}",
+                                              f"r.{order}", "f._first")
+    reason = quarantine_reason(ts, temp)
+    delay = epoch_seconds(F.col(arrived)) - F.col(ts)
+    return (d.withColumn("_reason", reason)
+             .groupBy(key, F.to_date(F.col(arrived)).alias("day"))
+             .agg(F.count(F.lit(1)).alias("rows"),
+                  F.count(F.when(F.col("_reason") == "null_ts", 1)).alias("null_ts"),
+                  F.count(F.when(F.col("_reason") == "ms_ts", 1)).alias("ms_ts"),
+                  F.count(F.when(F.col("_reason") == "null_temp", 1)).alias("null_temp"),
+                  F.count(F.when(F.col("_reason") == "nan_temp", 1)).alias("nan_temp"),
+                  F.count(F.when(event_time_ok(ts) & (delay > late_after_s), 1)).alias("late_arrivals"),
+                  F.count(F.when(F.col(order) > F.col("_first"), 1)).alias("redelivered")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempest.operators.dedupe import dedupe_readings as _dedupe
-from tempest.operators.quality import quarantine_reason
+from tempest.operators.quality import daily_quality, quarantine_reason
 from tempest.operators.routing import (connect_co_map, filter_prefix, label_high_low,
                                        route_side_output, select_labels, split_routes)
 from tempest.plans.common import TEMP_OK_SQL, readings, temp_readings
@@ -228,3 +228,26 @@ def filtered_csv_table(spark: SparkSession, folder: str, out: str | None = None)
             .select(F.col("sensor_id").alias("id"), "temp"))
     table.insert(rows)
     return table.read()
+
+
+SENSOR_QUALITY_DAILY_SQL = """
+WITH f AS (SELECT sensor_id, ts, temp, min(seq) AS _first FROM readings GROUP BY sensor_id, ts, temp),
+r AS (SELECT r.*, f._first FROM readings r LEFT JOIN f
+        ON r.sensor_id IS NOT DISTINCT FROM f.sensor_id AND r.ts IS NOT DISTINCT FROM f.ts
+       AND r.temp IS NOT DISTINCT FROM f.temp)
+SELECT sensor_id, CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE ts IS NULL) AS null_ts,
+       count(*) FILTER (WHERE ts >= 100000000000) AS ms_ts,
+       count(*) FILTER (WHERE ts < 100000000000 AND temp IS NULL) AS null_temp,
+       count(*) FILTER (WHERE ts < 100000000000 AND isnan(temp)) AS nan_temp,
+       count(*) FILTER (WHERE ts < 100000000000 AND CAST(floor(epoch(arrived_at)) AS BIGINT) - ts > 60)
+         AS late_arrivals,
+       count(*) FILTER (WHERE seq > _first) AS redelivered
+FROM r GROUP BY 1, 2
+"""
+
+
+def sensor_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and UTC day of arrival: rows, unusable rows by reason, late
+    arrivals and redeliveries; a daily data-quality report for the feed."""
+    return daily_quality(readings(spark, folder))
