@@ -82,11 +82,12 @@ FROM v JOIN m USING (sensor_id) WHERE ts >= {TRAIN_END} AND abs((temp - mean) /
 """
 
 
-def fit_anomaly_model(spark: SparkSession, folder: str, out: str | None = None) -> str:
+def fit_anomaly_model(spark: SparkSession, folder: str, out: str | None = None,
+                      mode: str = "errorifexists") -> str:
     """Fit each sensor's normal temp on the first week and store the model as a table."""
     v = event_readings(spark, folder)
     path = out or new_work_dir(spark, "temp_model")
-    S.fit_normal_model(v.filter(F.col("ts") < TRAIN_END)).write.mode("overwrite").parquet(path)
+    S.fit_normal_model(v.filter(F.col("ts") < TRAIN_END)).write.mode(mode).parquet(path)
     return path
 
 

@@ -40,14 +40,16 @@ def ingest_sensor_file(spark: SparkSession, folder: str) -> DataFrame:
         F.col("line_id").alias("seq"), "sensor_id", "ts", "temp")
 
 
-def write_ingested(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
-    """Write accepted readings to a table and rejected lines, with reasons, to a quarantine folder."""
+def write_ingested(spark: SparkSession, folder: str, out: str,
+                   mode: str = "errorifexists") -> dict[str, str]:
+    """Write accepted readings to a table and rejected lines, with reasons, to a
+    quarantine folder (existing output is refused unless ``mode="overwrite"``)."""
     p = parsed_lines(spark, folder)
     paths = {"readings": f"{out}/readings", "quarantine": f"{out}/quarantine"}
     accepted(p).select(F.col("line_id").alias("seq"), "sensor_id", "ts", "temp") \
-        .write.mode("overwrite").parquet(paths["readings"])
+        .write.mode(mode).parquet(paths["readings"])
     rejected(p).select("line_id", "file_name", "line", "reason") \
-        .write.mode("overwrite").parquet(paths["quarantine"])
+        .write.mode(mode).parquet(paths["quarantine"])
     return paths
 
 
@@ -130,19 +132,20 @@ SELECT id, ts AS "timestamp", temp FROM ({PARSED_LINES_SQL}) WHERE reason IS NUL
 """
 
 
-def export_readings_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def export_readings_files(spark: SparkSession, folder: str, out: str | None = None,
+                          mode: str = "errorifexists") -> DataFrame:
     """Parse reading lines; write them as headerless CSV and as hourly-bucketed
     record text; quarantine bad lines; return the CSV read back."""
     out = out or new_work_dir(spark, "export_readings")
     p = parsed_lines(spark, folder).checkpoint()
     ok = accepted(p)
     ok.select(F.col("sensor_id").alias("id"), F.col("ts").alias("timestamp"), "temp") \
-        .write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{out}/csv")
+        .write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(f"{out}/csv")
     write_bucketed_text(ok.select(hour_bucket("received_at").alias("bucket"),
                                   reading_text(F.col("sensor_id"), F.col("ts"), F.col("temp")).alias("line")),
-                        f"{out}/text")
+                        f"{out}/text", mode=mode)
     rejected(p).select("line_id", "file_name", "line", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
+        .write.mode(mode).parquet(f"{out}/quarantine")
     return spark.read.schema(CSV_READING).options(**CSV_READ_OPTIONS).csv(f"{out}/csv")
 
 
@@ -159,11 +162,12 @@ def rolling_text_lines(spark: SparkSession, folder: str) -> DataFrame:
                      reading_text(F.col("sensor_id"), F.col("ts"), F.col("temp")).alias("line"))
 
 
-def rolling_text_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def rolling_text_export(spark: SparkSession, folder: str, out: str | None = None,
+                        mode: str = "errorifexists") -> DataFrame:
     """Each accepted reading's record text appended to files bucketed by hour of
     receipt; returns bucket and line per reading."""
     rows = rolling_text_lines(spark, folder)
-    write_bucketed_text(rows, out or new_work_dir(spark, "rolling_text"))
+    write_bucketed_text(rows, out or new_work_dir(spark, "rolling_text"), mode=mode)
     return rows
 
 

@@ -87,7 +87,8 @@ def side_output_low(spark: SparkSession, folder: str) -> DataFrame:
     return route_side_output(r).select("seq", "route", "sensor_id", "ts", "temp")
 
 
-def side_output_sinks(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+def side_output_sinks(spark: SparkSession, folder: str, out: str,
+                      mode: str = "errorifexists") -> dict[str, str]:
     """Write main and low to separate folders from one pass over the input.
 
     The routed rows are checkpointed once (a reliable checkpoint, so a lost
@@ -101,7 +102,7 @@ def side_output_sinks(spark: SparkSession, folder: str, out: str) -> dict[str, s
     paths = {}
     for name, df in parts.items():
         paths[name] = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
+        df.write.mode(mode).parquet(paths[name])
     return paths
 
 
@@ -185,12 +186,13 @@ def quarantine_bad_readings(spark: SparkSession, folder: str) -> DataFrame:
     return r.select("seq", "sensor_id", quarantine_reason().alias("reason"))
 
 
-def write_quarantine(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+def write_quarantine(spark: SparkSession, folder: str, out: str,
+                     mode: str = "errorifexists") -> dict[str, str]:
     """Write ``ok`` rows to a clean table and the rest, with reasons, to a quarantine table."""
     r = readings(spark, folder).withColumn("reason", quarantine_reason())
     paths = {"clean": f"{out}/clean", "quarantine": f"{out}/quarantine"}
-    r.filter(F.col("reason") == "ok").drop("reason").write.mode("overwrite").parquet(paths["clean"])
-    r.filter(F.col("reason") != "ok").write.mode("overwrite").parquet(paths["quarantine"])
+    r.filter(F.col("reason") == "ok").drop("reason").write.mode(mode).parquet(paths["clean"])
+    r.filter(F.col("reason") != "ok").write.mode(mode).parquet(paths["quarantine"])
     return paths
 
 
@@ -206,8 +208,8 @@ def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
     return _dedupe(readings(spark, folder))
 
 
-def write_deduped(spark: SparkSession, folder: str, out: str) -> str:
-    dedupe_readings(spark, folder).write.mode("overwrite").parquet(out)
+def write_deduped(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> str:
+    dedupe_readings(spark, folder).write.mode(mode).parquet(out)
     return out
 
 

@@ -34,8 +34,10 @@ def batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return Wd.word_counts(load(spark, folder, "text_lines"))
 
 
-def write_word_counts(spark: SparkSession, folder: str, out: str) -> str:
-    batch_word_count(spark, folder).write.mode("overwrite").parquet(out)
+def write_word_counts(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> str:
+    """Write the word counts as a Parquet table at ``out`` (an existing table is
+    refused unless ``mode="overwrite"`` is asked for)."""
+    batch_word_count(spark, folder).write.mode(mode).parquet(out)
     return out
 
 

@@ -22,12 +22,17 @@ CSV_READ_OPTIONS = {"header": "false", "nullValue": "\\N", "mode": "FAILFAST"}
 class CsvTable:
     """A headerless CSV table declared with its schema before anything is written.
 
-    Writes replace the table's content (a rerun does not append). Only
-    append-only results are accepted; an updating result is refused.
+    A write replaces what this table object wrote before (a rerun does not
+    append). Files already at ``path`` from elsewhere are left alone and the
+    write is refused, unless the table is declared with ``replace_existing``.
+    Only append-only results are accepted; an updating result is refused.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 replace_existing: bool = False):
         self.spark, self.path, self.schema = spark, path, schema
+        self.replace_existing = replace_existing
+        self._written = False
 
     def insert(self, df: DataFrame, changelog: str = "append") -> None:
         require_append_only(changelog)
@@ -35,7 +40,9 @@ class CsvTable:
         if [c.lower() for c in df.columns] != [n.lower() for n in names]:
             raise ValueError(f"columns {df.columns} do not match table schema {names}")
         out = df.select(*[F.col(c).cast(f.dataType) for c, f in zip(df.columns, self.schema.fields)])
-        out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(self.path)
+        mode = "overwrite" if (self._written or self.replace_existing) else "errorifexists"
+        out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(self.path)
+        self._written = True
 
     def insert_stream(self, df: DataFrame, checkpoint: str, output_mode: str = "append"):
         """Append a stream's rows to the table; a stream in update or complete
@@ -50,11 +57,12 @@ class CsvTable:
 
 
 def write_bucketed_text(df: DataFrame, path: str, bucket: str = "bucket",
-                        line: str = "line", max_records_per_file: int = 1_000_000) -> None:
+                        line: str = "line", max_records_per_file: int = 1_000_000,
+                        mode: str = "errorifexists") -> None:
     """Text files partitioned by ``bucket`` folder, rolled every
     ``max_records_per_file`` lines. Spark's file commit protocol makes a file
     visible only when its task commits, so a retried task leaves no partial file."""
-    (df.select(bucket, line).write.mode("overwrite")
+    (df.select(bucket, line).write.mode(mode)
        .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(bucket).text(path))
 

@@ -144,3 +144,14 @@ def test_sql_text():
     assert "PRIMARY KEY (id)" in table_ddl("counts", {"id": "VARCHAR(64) NOT NULL", "cnt": "BIGINT"}, ["id"])
     m = merge_statement("counts", "counts_staging", ["id"], ["cnt"])
     assert m.startswith("MERGE INTO counts t USING counts_staging s ON t.id = s.id")
+
+
+def test_csv_table_leaves_existing_files_alone(spark, scratch):
+    path = os.path.join(scratch, "existing")
+    os.makedirs(path)
+    with open(os.path.join(path, "keep.csv"), "w") as f:
+        f.write("x,1.0\n")
+    t = CsvTable(spark, path, ID_TEMP)
+    with pytest.raises(Exception):
+        t.insert(spark.createDataFrame([("a", 1.0)], "id string, temp double"))
+    assert os.path.exists(os.path.join(path, "keep.csv"))
