@@ -86,18 +86,20 @@ class Chunking:
     splits: tuple[float, ...]
 
 
-def chunk_width(df: DataFrame, order_col: str,
-                rows_per_chunk: int | None = None) -> Chunking | None:
+def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int | None = None,
+                n: int | None = None) -> Chunking | None:
     """Chunks of about ``rows_per_chunk`` rows along integral ``order_col``,
     or None when one chunk holds everything.
 
     The boundaries are approximate quantiles of ``order_col`` with a rank
     error under half a chunk, so chunks stay balanced however the values are
     spread, bursts included. Costs one counting pass and one quantile pass;
-    only the boundaries (one number per chunk) reach the driver.
+    only the boundaries (one number per chunk) reach the driver. ``n``, the
+    row count, skips the counting pass when the caller already has it.
     """
     rows_per_chunk = rows_per_chunk_for(df, rows_per_chunk)
-    n = df.select(order_col).count()
+    if n is None:
+        n = df.select(order_col).count()
     if n <= rows_per_chunk:
         return None
     chunks = math.ceil(n / rows_per_chunk)

@@ -71,7 +71,7 @@ def plan_splits(valid: DataFrame, size_s: int, order: str = "seq", ts: str = "ts
     """
     rows_per_chunk = rows_per_chunk_for(valid, rows_per_chunk)
     s = valid.agg(F.count(F.lit(1)).alias("n"), F.min(ts).alias("tlo"), F.max(ts).alias("thi")).first()
-    out = {"order": chunk_width(valid, order, rows_per_chunk), "slots": None}
+    out = {"order": chunk_width(valid, order, rows_per_chunk, n=s["n"]), "slots": None}
     if s["n"]:
         slots = (int(s["thi"]) - int(s["tlo"])) // size_s + 2
         if 2 * slots > rows_per_chunk:
