@@ -8,6 +8,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempest.session import work_root
+
 HOURS = 24
 
 
@@ -34,7 +36,10 @@ def profile_clusters(df: DataFrame, k: int = 4, key: str = "sensor_id", seed: in
     Returns ``key``, ``cluster``, ``distance`` (to the centre, in scaled
     units), ``rows`` and ``mean_temp``.
     """
-    p = daily_profiles(df, key).withColumn("features_raw", array_to_vector("profile"))
+    work_root(df.sparkSession)
+    # one row per key: computed once and checkpointed, since the scaler, the
+    # count and every k-means pass read it
+    p = daily_profiles(df, key).withColumn("features_raw", array_to_vector("profile")).checkpoint()
     scaler = StandardScaler(inputCol="features_raw", outputCol="features", withMean=True, withStd=True)
     scaled = scaler.fit(p).transform(p)
     n = scaled.count()
