@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempest.functions.formatting import double_text, reading_text
+from tempest.functions.formatting import reading_text
 from tempest.operators.dedupe import dedupe_messages
 from tempest.operators.routing import union_all
 from tempest.plans.common import PARSED_LINES_SQL, PARSED_MESSAGES_SQL, java_double_text_sql, load
 from tempest.session import new_work_dir
 from tempest.sinks.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, hour_bucket, write_bucketed_text
-from tempest.sinks.topic import encode_messages
+from tempest.sinks.topic import encode_messages, sensor_csv_messages
 from tempest.sources.lines import accepted, parse_lines, parse_topic, rejected, topic_values
 
 #: Schema of CSV reading files (headerless).
@@ -194,7 +194,4 @@ FROM ({PARSED_MESSAGES_SQL}) WHERE reason IS NULL AND id = 'sensor_1'
 
 def topic_to_topic_filter(spark: SparkSession, folder: str) -> DataFrame:
     """sensor_1 readings from the topic, projected to ``id,temp`` CSV for a second topic."""
-    p = accepted(parse_topic(load(spark, folder, "sensor_messages")))
-    kept = p.filter(F.col("sensor_id") == "sensor_1")
-    return kept.select("kafka_partition", "offset",
-                       F.concat(F.lit("sensor_1,"), double_text(F.col("temp"))).alias("value"))
+    return sensor_csv_messages(load(spark, folder, "sensor_messages"), "sensor_1")

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tempest.functions.formatting import double_text
 from tempest.operators.changelog import require_append_only
+from tempest.sources.lines import accepted, parse_topic
 
 
 def encode_messages(df: DataFrame, value: Column, key: Column | None = None) -> DataFrame:
@@ -43,3 +45,11 @@ def subscribe(spark: SparkSession, bootstrap_servers: str, topic: str,
             "startingOffsets": "earliest", **(options or {})}
     return (spark.readStream.format("kafka").options(**opts).load()
             .withColumnRenamed("partition", "kafka_partition"))
+
+
+def sensor_csv_messages(messages: DataFrame, sensor_id: str = "sensor_1") -> DataFrame:
+    """Messages of one sensor re-encoded as ``id,temp`` CSV text, with the
+    position of the input message; values that do not parse are skipped."""
+    kept = accepted(parse_topic(messages)).filter(F.col("sensor_id") == sensor_id)
+    return kept.select("kafka_partition", "offset",
+                       F.concat(F.lit(f"{sensor_id},"), double_text(F.col("temp"))).alias("value"))

@@ -13,9 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.functions.formatting import double_text
-from tempest.sinks.topic import encode_messages, publish, subscribe
-from tempest.sources.lines import accepted, parse_topic
+from tempest.sinks.topic import encode_messages, publish, sensor_csv_messages, subscribe
 from tempest.streaming.runner import run_available
 
 
@@ -39,6 +37,5 @@ def topic_to_topic_stream(spark: SparkSession, bootstrap_servers: str, in_topic:
     ``id,temp`` CSV to ``out_topic``. Offsets are committed in the checkpoint,
     so a restart resumes after the last processed message."""
     msgs = subscribe(spark, bootstrap_servers, in_topic)
-    kept = accepted(parse_topic(msgs)).filter(F.col("sensor_id") == sensor_id)
-    out = encode_messages(kept, F.concat(F.col("sensor_id"), F.lit(","), double_text(F.col("temp"))))
+    out = encode_messages(sensor_csv_messages(msgs, sensor_id), F.col("value"))
     return publish(out, bootstrap_servers, out_topic, checkpoint=checkpoint)

@@ -229,3 +229,25 @@ def test_clock_windows_stream_emit_passed_windows_once(spark, small, scratch):
     rows = got.collect()
     assert len(rows) == len({(x.sensor_id, x.window_start) for x in rows})
     assert sorted(rows) == sorted(want.collect())
+
+
+from tempest.sinks.topic import sensor_csv_messages
+from tempest.sources.lines import topic_values
+
+
+def test_topic_streams_process_each_message_once(spark, small, scratch):
+    """Topic records landing as files stand in for the topic: values as text
+    and the sensor_1 re-encoding, run in two landings with a restart."""
+    parts = split_table(spark, small, "sensor_messages", os.path.join(scratch, "parts"), 2, "offset")
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    for i, p in enumerate(parts):
+        land(p, inbox, "sensor_messages", i)
+        src = stream_table(spark, inbox, "sensor_messages", 1)
+        for name, df in (("values", topic_values(src)), ("csv", sensor_csv_messages(src))):
+            run_available(df.writeStream.format("parquet").option("path", os.path.join(out, name))
+                          .option("checkpointLocation", os.path.join(out, f"_c_{name}")))
+    msgs = read_table(spark, small, "sensor_messages")
+    got = sorted(spark.read.parquet(os.path.join(out, "values")).collect())
+    assert got == sorted(topic_values(msgs).collect())
+    got = sorted(spark.read.parquet(os.path.join(out, "csv")).collect())
+    assert got == sorted(sensor_csv_messages(msgs).collect())
