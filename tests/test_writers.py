@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tempest.plans import analytics, ingest, readings, words
+from tempest.plans import analytics, ingest, readings, sequences, words
 
 
 def test_side_outputs_are_written_from_one_pass(spark, small, scratch):
@@ -46,3 +46,10 @@ def test_stored_anomaly_model_scores_like_a_fresh_fit(spark, small, scratch):
     path = analytics.fit_anomaly_model(spark, small, os.path.join(scratch, "model"))
     assert sorted(analytics.temp_anomaly_score(spark, small, path).collect()) == sorted(
         analytics.temp_anomaly_score(spark, small).collect())
+
+
+def test_command_line_runs_a_job(spark, small, scratch):
+    from tempest.__main__ import main
+    out = os.path.join(scratch, "cli")
+    main(["sequences.jump_alert", small, out])
+    assert sorted(spark.read.parquet(out).collect()) == sorted(sequences.jump_alert(spark, small).collect())
