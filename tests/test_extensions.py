@@ -104,3 +104,30 @@ def test_json_string_document(spark):
     df = spark.createDataFrame([("sensor_1", 6.0, 1547718199)], "id string, temp double, ts long")
     doc = df.select(json_string_document(id=F.col("id"), temp=F.col("temp"), ts=F.col("ts")).alias("d")).first().d
     assert json.loads(doc) == {"id": "sensor_1", "temp": "6.0", "ts": "1547718199"}
+
+
+def test_sql_over_a_streaming_csv_table(spark, scratch):
+    from tempest.streaming.runner import run_available
+    inbox = os.path.join(scratch, "csv_in")
+    os.makedirs(inbox)
+    with open(os.path.join(inbox, "part-0.csv"), "w") as f:
+        f.write("sensor_1,1547718199,35.8\nsensor_6,1547718201,15.4\nsensor_10,1547718205,38.1\n")
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("timestamp", T.LongType()),
+                           T.StructField("temp", T.DoubleType())])
+    register_csv_table(spark, "sensor_csv_stream_fixture", inbox, schema, streaming=True)
+    hot = spark.sql("SELECT id, temp FROM sensor_csv_stream_fixture WHERE temp > 30")
+    assert hot.isStreaming
+    out = os.path.join(scratch, "hot")
+    run_available(hot.writeStream.format("parquet").option("path", out)
+                  .option("checkpointLocation", os.path.join(scratch, "hot_c")))
+    assert sorted((r.id, r.temp) for r in spark.read.parquet(out).collect()) == [
+        ("sensor_1", 35.8), ("sensor_10", 38.1)]
+
+
+def test_wall_clock_processing_time(spark, small):
+    import datetime
+    from tempest.plans.readings import readings_with_proctime
+    before = datetime.datetime.now()
+    rows = readings_with_proctime(spark, small, clock=None).select("pt").distinct().collect()
+    assert len(rows) == 1
+    assert abs((rows[0].pt - before).total_seconds()) < 600
