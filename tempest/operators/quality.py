@@ -84,3 +84,20 @@ def daily_quality(df: DataFrame, key: str = "sensor_id", ts: str = "ts", temp: s
                   F.count(F.when(F.col("_reason") == "nan_temp", 1)).alias("nan_temp"),
                   F.count(F.when(event_time_ok(ts) & (delay > late_after_s), 1)).alias("late_arrivals"),
                   F.count(F.when(F.col(order) > F.col("_first"), 1)).alias("redelivered")))
+
+
+def staleness(df: DataFrame, key: str = "sensor_id", ts: str = "ts", arrived: str = "arrived_at",
+              silent_after_s: int = 3600) -> DataFrame:
+    """Per key: rows, last arrival, last usable event time, and how many whole
+    seconds its last arrival lies before the feed's latest arrival; ``silent``
+    when that exceeds ``silent_after_s``.
+
+    The feed's latest arrival is one value, read with a single aggregate and
+    used as a literal.
+    """
+    latest = df.agg(F.max(arrived)).first()[0]
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(arrived).alias("last_arrival"),
+        F.max(F.when(event_time_ok(ts), F.col(ts))).alias("last_event_ts"))
+    lag = epoch_seconds(F.lit(latest)) - epoch_seconds(F.col("last_arrival"))
+    return per_key.withColumn("lag_s", lag).withColumn("silent", F.col("lag_s") > silent_after_s)

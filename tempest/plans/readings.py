@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempest.operators.dedupe import dedupe_readings as _dedupe
-from tempest.operators.quality import daily_quality, quarantine_reason
+from tempest.operators.quality import daily_quality, quarantine_reason, staleness
 from tempest.operators.routing import (connect_co_map, filter_prefix, label_high_low,
                                        route_side_output, select_labels, split_routes)
 from tempest.plans.common import TEMP_OK_SQL, readings, temp_readings
@@ -253,3 +253,20 @@ def sensor_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and UTC day of arrival: rows, unusable rows by reason, late
     arrivals and redeliveries; a daily data-quality report for the feed."""
     return daily_quality(readings(spark, folder))
+
+
+SENSOR_STALENESS_SQL = """
+SELECT sensor_id, count(*) AS rows, max(arrived_at) AS last_arrival,
+       max(CASE WHEN ts < 100000000000 THEN ts END) AS last_event_ts,
+       CAST(floor(epoch((SELECT max(arrived_at) FROM readings))) AS BIGINT)
+         - CAST(floor(epoch(max(arrived_at))) AS BIGINT) AS lag_s,
+       CAST(floor(epoch((SELECT max(arrived_at) FROM readings))) AS BIGINT)
+         - CAST(floor(epoch(max(arrived_at))) AS BIGINT) > 3600 AS silent
+FROM readings GROUP BY sensor_id
+"""
+
+
+def sensor_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: rows, last arrival, last usable event time, seconds behind the
+    feed's latest arrival, and whether it has been silent for over an hour."""
+    return staleness(readings(spark, folder))

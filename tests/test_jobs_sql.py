@@ -48,6 +48,7 @@ JOBS = [
     (readings.dedupe_readings, readings.DEDUPE_READINGS_SQL),
     (readings.filtered_csv_table, readings.FILTERED_CSV_TABLE_SQL),
     (readings.sensor_quality_daily, readings.SENSOR_QUALITY_DAILY_SQL),
+    (readings.sensor_staleness, readings.SENSOR_STALENESS_SQL),
     (lateness.row_watermark, lateness.ROW_WATERMARK_SQL),
     (lateness.ascending_watermark, lateness.ASCENDING_WATERMARK_SQL),
     (lateness.lateness_class, lateness.LATENESS_CLASS_SQL),
