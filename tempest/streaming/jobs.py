@@ -109,9 +109,9 @@ class JumpAlertProcessor(StatefulProcessor):
     """A caller-style keyed process function: value state plus event-time timers.
 
     For each sensor it keeps the last temp; a reading more than ``threshold``
-    away from it emits a ``jump`` row. Every reading also sets an event-time
-    timer ``quiet_s`` after it; when the watermark passes a timer and no later
-    reading has moved it, a ``quiet`` row is emitted for the sensor.
+    away from it emits a ``jump`` row. The sensor's event-time timer sits
+    ``quiet_s`` after its latest event time (moved at most once per
+    micro-batch); when the watermark passes it, a ``quiet`` row is emitted.
     """
 
     def __init__(self, threshold: float = 10.0, quiet_s: int = 60):
