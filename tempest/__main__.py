@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 from tempest.session import build_session
 
@@ -24,7 +25,31 @@ def resolve(name: str):
     return job
 
 
+PLAN_MODULES = ("analytics", "ingest", "lateness", "outputs", "readings", "sequences", "windows", "words")
+
+
+def jobs() -> list[str]:
+    """Every ``<module>.<function>`` in ``tempest.plans`` taking ``(spark, folder)``
+    and returning a DataFrame."""
+    names = []
+    for module in PLAN_MODULES:
+        mod = importlib.import_module(f"tempest.plans.{module}")
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            sig = inspect.signature(fn)
+            returns_table = "DataFrame" in str(sig.return_annotation)
+            if fn.__module__ == mod.__name__ and list(sig.parameters)[:2] == ["spark", "folder"] \
+                    and returns_table:
+                names.append(f"{module}.{name}")
+    return sorted(names)
+
+
 def main(argv=None) -> None:
+    if argv is None:
+        import sys
+        argv = sys.argv[1:]
+    if argv and argv[0] == "--list":
+        print("\n".join(jobs()))
+        return
     parser = argparse.ArgumentParser(prog="python -m tempest", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="<module>.<function> in tempest.plans")
     parser.add_argument("input", help="folder holding the input tables")

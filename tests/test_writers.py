@@ -53,3 +53,9 @@ def test_command_line_runs_a_job(spark, small, scratch):
     out = os.path.join(scratch, "cli")
     main(["sequences.jump_alert", small, out])
     assert sorted(spark.read.parquet(out).collect()) == sorted(sequences.jump_alert(spark, small).collect())
+
+
+def test_command_line_lists_jobs():
+    from tempest.__main__ import jobs
+    names = jobs()
+    assert "lateness.event_window_with_lateness" in names and "sequences.jump_alert" in names
