@@ -155,3 +155,10 @@ def test_csv_table_leaves_existing_files_alone(spark, scratch):
     with pytest.raises(Exception):
         t.insert(spark.createDataFrame([("a", 1.0)], "id string, temp double"))
     assert os.path.exists(os.path.join(path, "keep.csv"))
+
+
+def test_count_table_ddl_fits_every_id(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    ddl = outputs.count_table_ddl(spark, odd)
+    longest = read_table(spark, odd, "readings").agg(F.max(F.length("sensor_id"))).first()[0]
+    assert f"VARCHAR({max(30, longest)}) NOT NULL" in ddl and "PRIMARY KEY (id)" in ddl
