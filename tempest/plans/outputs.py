@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tempest.operators.changelog import final_counts
 from tempest.plans.common import TEMP_OK_SQL, java_double_text_sql, load, temp_readings
-from tempest.sinks.keyvalue import latest_hash_fields
+from tempest.sinks.keyvalue import latest_hash_fields, write_hash
 from tempest.sinks.relational import jdbc_upsert, key_width, merge_upsert, table_ddl
-from tempest.sinks.search import reading_documents
+from tempest.sinks.search import bulk_index, reading_documents
 
 LATEST_TEMP_HASH_SQL = f"""
 SELECT sensor_id AS field, {java_double_text_sql('arg_max_null(temp, seq)')} AS value
@@ -86,3 +86,21 @@ def write_counts_jdbc(spark: SparkSession, folder: str, url: str, properties: di
     finally:
         conn.close()
     jdbc_upsert(spark, count_jdbc_table(spark, folder), url, table, ["id"], properties)
+
+
+def write_latest_temp_hash(spark: SparkSession, folder: str, client_factory, hash_name: str = "temp") -> None:
+    """Write each sensor's latest temp into the hash ``hash_name``: one field
+    per sensor, one write per sensor, idempotent on replay."""
+    write_hash(latest_temp_hash(spark, folder), hash_name, client_factory)
+
+
+def index_readings(spark: SparkSession, folder: str, client_factory, index: str = "sensor") -> None:
+    """Bulk index one string-valued document per reading, with the document id
+    taken from ``seq`` so that a replay overwrites instead of duplicating."""
+    r = load(spark, folder, "readings").filter(F.col("ts").isNotNull() & F.col("temp").isNotNull())
+    bulk_index(reading_documents(r, with_doc_id="seq"), index, client_factory)
+
+
+def upsert_count_documents(spark: SparkSession, folder: str, client_factory, index: str = "sensor_counts") -> None:
+    """Upsert the final ``{id, cnt}`` document per sensor, keyed by id."""
+    bulk_index(count_upsert_index(spark, folder), index, client_factory, doc_id="id")

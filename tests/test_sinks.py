@@ -162,3 +162,21 @@ def test_count_table_ddl_fits_every_id(spark, data_root):
     ddl = outputs.count_table_ddl(spark, odd)
     longest = read_table(spark, odd, "readings").agg(F.max(F.length("sensor_id"))).first()[0]
     assert f"VARCHAR({max(30, longest)}) NOT NULL" in ddl and "PRIMARY KEY (id)" in ddl
+
+
+def test_store_jobs_write_what_the_jobs_return(spark, small, scratch):
+    h, i, c = (os.path.join(scratch, n) for n in ("h", "i", "c"))
+    for d in (h, i, c):
+        os.makedirs(d)
+    outputs.write_latest_temp_hash(spark, small, functools.partial(FakeHash, h))
+    assert replay_hash(h)["temp"] == {r.field: r.value for r in outputs.latest_temp_hash(spark, small).collect()}
+    outputs.upsert_count_documents(spark, small, functools.partial(FakeIndex, c))
+    docs = {}
+    for fn in os.listdir(c):
+        for line in open(os.path.join(c, fn)):
+            _, doc_id, doc = json.loads(line)
+            docs[doc_id] = json.loads(doc)
+    assert docs == {r.id: {"id": r.id, "cnt": r.cnt} for r in outputs.count_upsert_index(spark, small).collect()}
+    outputs.index_readings(spark, small, functools.partial(FakeIndex, i))
+    n = sum(1 for fn in os.listdir(i) for _ in open(os.path.join(i, fn)))
+    assert n == outputs.index_reading_documents(spark, small).count()
