@@ -103,4 +103,5 @@ def index_readings(spark: SparkSession, folder: str, client_factory, index: str
 
 def upsert_count_documents(spark: SparkSession, folder: str, client_factory, index: str = "sensor_counts") -> None:
     """Upsert the final ``{id, cnt}`` document per sensor, keyed by id."""
-    bulk_index(count_upsert_index(spark, folder), index, client_factory, doc_id="id")
+    docs = count_upsert_index(spark, folder).withColumn("doc_id", F.col("id"))
+    bulk_index(docs, index, client_factory, doc_id="doc_id")
