@@ -163,5 +163,12 @@ def round_trip(docs: DataFrame, vocabulary: bytes) -> DataFrame:
                           F.sha2(decode_ids(docs, vocabulary), 256).alias("decoded_sha256"))
 
 
+def encoded(docs: DataFrame, vocabulary: bytes) -> DataFrame:
+    """``doc_id``, ``ids``, ``n_tokens`` and ``intact``: whether the ids decode to the text."""
+    ids = docs.select("doc_id", "text", encode_text(docs, vocabulary).alias("ids"))
+    return ids.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
+                      (decode_ids(docs, vocabulary) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("intact"))
+
+
 def multilingual_vocabulary(folder: str | None = None) -> bytes:
     return tokenizer_file("byte_bpe_multi_50k.tiktoken", folder)

@@ -109,26 +109,32 @@ def search_column(docs: DataFrame, items: list[tuple[int, str]]) -> Column:
     return search("text")
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Per document ``n_words``, the positions ``hit`` of words inside benchmark
-    windows, and the ids ``items`` of the items they belong to.
+def hits(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Column:
+    """For each text ``n_words``, the positions ``hit`` of words inside benchmark
+    windows, and the ids ``items`` of the items they belong to, as a struct.
 
     Null and empty texts have no words and no hits; null items are left out.
     Benchmarks are small beside the corpus. One that exceeds ``block_bytes`` is
     searched block by block and the hits are united.
     """
-    blocks = [search_column(docs, block) for block in blocks_of(benchmark, block_bytes)]
-    columns = [f"b{i}" for i in range(len(blocks))]
-    found = docs.select("doc_id", *[block.alias(c) for block, c in zip(blocks, columns)])
-    union = {part: F.array_sort(F.array_distinct(F.flatten(F.array(*[f"{c}.{part}" for c in columns]))))
-             if len(columns) > 1 else F.col(f"{columns[0]}.{part}") for part in ("hit", "items")}
-    return found.select("doc_id", F.col(f"{columns[0]}.n_words").alias("n_words"),
-                        union["hit"].alias("hit"), union["items"].alias("items"))
+    found = [search_column(docs, block) for block in blocks_of(benchmark, block_bytes)]
+    if len(found) == 1:
+        return found[0]
+    return F.struct(found[0].n_words.alias("n_words"),
+                    *[F.array_sort(F.array_distinct(F.flatten(F.array(*[f[part] for f in found])))).alias(part)
+                      for part in ("hit", "items")])
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document the words hit, the items found and their digest."""
     names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
-    return benchmark_hits(docs, benchmark).select(
+    found = docs.select("doc_id", hits(docs, benchmark).alias("h")).select("doc_id", "h.*")
+    return found.select(
         "doc_id", "n_words", F.size("hit").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(names, 256).alias("items_sha256"), (F.size("hit") > 0).alias("contaminated"), "items")
+
+
+def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, that hold no benchmark window."""
+    found = docs.select(F.struct("*").alias("doc"), hits(docs, benchmark).alias("h"))
+    return found.where(F.size("h.hit") == 0).select("doc.*")

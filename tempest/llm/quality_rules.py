@@ -21,7 +21,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 SYMBOLS = b"#*$%&|<>"
 
 #: Rules by bit, lowest first: a name and the condition under which a document fails.
-RULES: dict[str, Column | str] = {
+RULES: dict[str, str] = {
     "few_words": "n_words < 50",
     "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
     "many_symbols": "10 * n_symbols > n_words",
@@ -85,21 +85,27 @@ def measure_text(text: str | None) -> tuple[int, ...]:
     return (len(words), chars, symbols, len(lines) - len(set(lines)), repeated_window_words(words), caps, len(lines))
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the measurements of every text, each text read once."""
-
+def measurements(text: str = "text") -> Column:
+    """The measurements of a column of texts as one struct."""
     @F.pandas_udf(", ".join(f"{m} long" for m in MEASURES))
     def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([measure_text(t) for t in texts], columns=list(MEASURES), dtype="int64")
 
-    return docs.select("doc_id", measured("text").alias("m")).select("doc_id", "m.*")
+    return measured(F.col(text))
+
+
+def failed_rules() -> Column:
+    """The bits of the rules that the measurements of a row fail."""
+    return reduce(Column.bitwiseOR, [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0))
+                                     for i, rule in enumerate(RULES.values())])
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
-    """One row per document: measurements and ``failed``, the bits of failed rules."""
-    bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values())]
-    return measure(docs).withColumn("failed", reduce(Column.bitwiseOR, bits))
+    """One row per document: measurements and ``failed``, the bits of failed rules.
+    Each text is read once."""
+    return (docs.select("doc_id", measurements().alias("m")).select("doc_id", "m.*")
+            .withColumn("failed", failed_rules()))
 
 
 def passes(policy: Policy) -> Column:
@@ -129,3 +135,9 @@ def judged(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     return (rule_ledger(docs)
             .withColumn("base_failed", ~passes(BASE))
             .withColumn("kept", ~F.col("base_failed") & passes(policy)))
+
+
+def passing(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The rows of ``docs``, unchanged, that pass the base rules and ``policy``."""
+    measured = docs.select(F.struct("*").alias("doc"), measurements().alias("m")).select("doc", "m.*")
+    return measured.withColumn("failed", failed_rules()).where(passes(BASE) & passes(policy)).select("doc.*")

@@ -15,6 +15,7 @@ words is compared by its fingerprint with all others.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -173,3 +174,28 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
     return found.select("doc_id", keep("text", "starts", "copy").alias("k")).select("doc_id", "k.*")
+
+
+def cut_text(text: str, stay: np.ndarray) -> str:
+    """``text`` without the words that do not stay, each with the space after it."""
+    parts = re.findall(rb"[^ \t-\r]+[ \t-\r]*", text.encode("utf-8", "replace"))
+    return b"".join(part for part, keep in zip(parts, stay) if keep).rstrip().decode("utf-8")
+
+
+def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` with the repeated passages cut from ``text`` and ``n_chars`` counted
+    anew. Texts without repeats are unchanged; documents left without words go."""
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series, copies: pd.Series) -> pd.Series:
+        out = []
+        for text, at, copy in zip(texts, starts, copies):
+            if at is not None:
+                text = cut_text(text, kept_words(len(text.encode("utf-8", "replace").split()), at, copy, window))
+            out.append(text)
+        return pd.Series(out, dtype=object)
+
+    found = docs.select("doc_id", F.struct("*").alias("doc")).join(long_repeats(docs, window), "doc_id", "left")
+    text = found.select("doc", F.col("starts").isNotNull().alias("changed"), cut("doc.text", "starts", "copy").alias("new"))
+    return (text.where("NOT changed OR new <> ''")
+            .select(F.col("doc").withField("text", F.col("new")).withField("n_chars", F.char_length("new").cast("long")).alias("doc"))
+            .select("doc.*"))
