@@ -22,9 +22,8 @@ from tempest.llm.tables import stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
-SKETCHES = 14
-#: Shingles in a sketch.
-KEPT = 2
+#: One odd factor per hash function: names are hashes, which a factor reorders.
+FUNCTIONS = mix(np.arange(14, dtype=np.uint64), 21) | np.uint64(1)
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -45,15 +44,16 @@ def labelled(names: np.ndarray) -> np.ndarray:
     return out
 
 
-def sketch(words: np.ndarray) -> list[int]:
-    """One name per hash function for its least shingles in text order."""
+def sketch(words: np.ndarray) -> np.ndarray:
+    """One name per hash function for its two least shingles in text order."""
     names = labelled(shingles(words))
-    out = []
-    for number in range(SKETCHES):
-        value = mix(names, number)
-        least = np.sort(np.argpartition(value, KEPT - 1)[:KEPT]) if len(value) > KEPT else np.arange(len(value))
-        out.append(int(mix(Ranges(names[least])(np.array([0]), np.array([len(least)])), number).view(np.int64)[0]))
-    return out
+    values = names * FUNCTIONS[:, None]
+    rows = np.arange(len(FUNCTIONS))
+    least = values.argmin(axis=1)
+    values[rows, least] = np.iinfo(np.uint64).max
+    second = values.argmin(axis=1)
+    first, last = names[np.minimum(least, second)], names[np.maximum(least, second)]
+    return mix(first * np.uint64(3) + mix(last, 1) + FUNCTIONS).view(np.int64)
 
 
 def aligned(a: np.ndarray, b: np.ndarray, most: int) -> bool:
@@ -106,13 +106,16 @@ def sketches(docs: DataFrame) -> DataFrame:
     """``doc_id``, the digest of its words and its sketches; texts without words are left out."""
     @F.pandas_udf("whole long, check long, n int, sketches array<long>")
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        import xxhash
+
         hashes = WordHashes()
         for texts in batches:
             rows = []
             for text in texts:
-                words = hashed(text, hashes)
-                whole = [int(mix(Ranges(mix(words, i))(np.array([0]), np.array([len(words)]))).view(np.int64)[0]) for i in (1, 2)]
-                rows.append((*whole, len(words), sketch(words) if len(words) else []))
+                raw = (text or "").encode("utf-8", "replace").split()
+                digest = xxhash.xxh3_128_digest(b" ".join(raw))
+                whole = (int.from_bytes(digest[i: i + 8], "little", signed=True) for i in (0, 8))
+                rows.append((*whole, len(raw), sketch(hashes.of(raw)) if raw else FUNCTIONS[:0].view(np.int64)))
             yield pd.DataFrame(rows, columns=["whole", "check", "n", "sketches"])
 
     return docs.where("doc_id IS NOT NULL").select("doc_id", read("text").alias("s")).select("doc_id", "s.*").where("n > 0")
