@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: How long a bounded run may take before it is stopped.
-DEFAULT_TIMEOUT_S = 600
-
-
-def run_available(query_builder, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
+def run_available(query_builder, timeout_s: float | None = None) -> None:
     """Start a ``DataStreamWriter`` with the ``availableNow`` trigger and wait
-    for it to process everything available, then stop it."""
+    until it has processed everything available.
+
+    With ``timeout_s``, a run that takes longer is stopped and raises
+    ``TimeoutError``: its sink holds only part of the result.
+    """
     q = query_builder.trigger(availableNow=True).start()
     try:
-        q.awaitTermination(timeout_s)
+        ended = q.awaitTermination(timeout_s) if timeout_s is not None else q.awaitTermination() or True
         if q.exception() is not None:
             raise q.exception()
+        if not ended:
+            raise TimeoutError(f"the stream had not processed all its input after {timeout_s} s")
     finally:
         if q.isActive:
             q.stop()
