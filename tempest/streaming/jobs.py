@@ -16,7 +16,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from tempest.operators.quality import usable_events, usable_temps
 from tempest.plans import words as word_jobs
 from tempest.session import apply_runtime_conf, new_work_dir, use_rocksdb_state
-from tempest.sources.tables import stream_table
+from tempest.sources.tables import read_table, stream_table
 from tempest.streaming.runner import read_upserted, run_available, versioned_upsert_writer
 
 
@@ -47,6 +47,10 @@ def stream_group_count(spark: SparkSession, folder: str) -> DataFrame:
     return run_group_count(spark, folder, new_work_dir(spark, "stream_group_count"))
 
 
+#: Greater event times were sent in milliseconds.
+MAX_SECONDS = 100_000_000_000
+
+
 def window_min_drop_late_stream(readings: DataFrame, size: str = "15 seconds",
                                 delay_plus_lateness: str = "63 seconds") -> DataFrame:
     """Event-time window minimum using Spark's watermark, set to the delay plus
@@ -60,15 +64,32 @@ def window_min_drop_late_stream(readings: DataFrame, size: str = "15 seconds",
                       F.unix_seconds(F.col("w.end")).alias("window_end"), "temp", "ts"))
 
 
-def window_min_drop_late(spark: SparkSession, folder: str) -> DataFrame:
-    """Window minima from the engine's own watermark (3 s delay + 60 s lateness), late rows dropped."""
+def window_min_drop_late(spark: SparkSession, folder: str, batches: int = 8) -> DataFrame:
+    """Window minima from the engine's own watermark (3 s delay + 60 s lateness), late rows dropped.
+
+    The watermark only moves between micro-batches, so the table is replayed in
+    ``batches`` files of consecutive arrivals, one per micro-batch. A last row
+    far in the future closes the windows still open at the end of the input; its
+    own window stays open and is never returned.
+    """
     apply_runtime_conf(spark)
     out = new_work_dir(spark, "window_min_drop_late")
-    src = stream_table(spark, folder, "readings")
-    writer = (window_min_drop_late_stream(src).writeStream.outputMode("append")
-              .option("checkpointLocation", f"{out}/_checkpoint")
-              .format("parquet").option("path", f"{out}/table"))
-    run_available(writer)
+    rows = read_table(spark, folder, "readings")
+    low, high, last = rows.agg(F.min("seq"), F.max("seq"), F.max(F.when(F.col("ts") < MAX_SECONDS, F.col("ts")))).first()
+    width = ((high or 0) - (low or 0)) // batches + 1
+    end = spark.createDataFrame([((high or 0) + 1, "", (last or 0) + 10 ** 7, 0.0)], "seq long, sensor_id string, ts long, temp double")
+    parts = [rows.where(F.col("seq").between(low + i * width, low + (i + 1) * width - 1)) for i in range(batches if last else 0)]
+    parts.append(end.withColumn("arrived_at", F.current_timestamp()))
+
+    def replay(part: DataFrame) -> None:
+        part.write.mode("append").parquet(f"{out}/input")
+        src = spark.readStream.schema(rows.schema).parquet(f"{out}/input")
+        run_available(window_min_drop_late_stream(src).writeStream.outputMode("append")
+                      .option("checkpointLocation", f"{out}/_checkpoint")
+                      .format("parquet").option("path", f"{out}/table"))
+
+    for part in parts:
+        replay(part)
     return spark.read.parquet(f"{out}/table")
 
 
