@@ -5,8 +5,8 @@ one task, and a global order (no key) sends the whole table to one task. One
 busy sensor or a common word can hold a large share of all rows, so this module
 splits each key into chunks of consecutive order values:
 
-1. Chunks are cut at approximate quantiles of the order column, so a chunk
-   holds about ``rows_per_chunk`` rows even if one key held every row, and
+1. Chunks are cut by counting rows per range of the order column, so a chunk
+   holds at most about ``rows_per_chunk`` rows even if one key held every row, and
    however bursty the arrivals are.
 2. Each ``(key, chunk)`` is scanned with an ordinary window, in parallel.
 3. A small table with one row per ``(key, chunk)`` summarises each chunk. A
@@ -91,28 +91,37 @@ def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int | None = None
     """Chunks of about ``rows_per_chunk`` rows along integral ``order_col``,
     or None when one chunk holds everything.
 
-    The boundaries are approximate quantiles of ``order_col`` with a rank
-    error under half a chunk, so chunks stay balanced however the values are
-    spread, bursts included. Costs one counting pass and one quantile pass;
-    only the boundaries (one number per chunk) reach the driver. ``n``, the
-    row count, skips the counting pass when the caller already has it.
+    Rows are counted per range of equal width, which sums in every task before
+    the shuffle. Ranges that hold too many rows, as in a burst, are counted again
+    in narrower ones. Only these counts, a few per chunk, reach the driver.
+    ``n``, the row count, spares a small table the first pass.
     """
     rows_per_chunk = rows_per_chunk_for(df, rows_per_chunk)
-    if n is None:
-        n = df.select(order_col).count()
-    if n <= rows_per_chunk:
+    if n is not None and n <= rows_per_chunk:
         return None
-    chunks = math.ceil(n / rows_per_chunk)
-    probs = [i / chunks for i in range(1, chunks)]
-    qs = df.stat.approxQuantile(order_col, probs, 0.25 / chunks)
-    splits = [float("-inf")]
-    for q in qs:
-        if q > splits[-1]:
-            splits.append(float(q))
-    splits.append(float("inf"))
-    if len(splits) < 3:
+    at = F.col(order_col)
+    n, low, high = df.agg(F.count(at), F.min(at), F.max(at)).first()
+    if n <= rows_per_chunk:
         return None
-    return Chunking(tuple(splits))
+    pieces = 4 * math.ceil(n / rows_per_chunk)
+    width = 1 << ((high - low) // pieces).bit_length()  # powers of two, so that ranges nest
+    counts, values = {}, df.select(at.cast("long").alias("at"))
+    while True:
+        found = values.groupBy((F.col("at") - F.expr(f"pmod(at, {width}L)")).alias("start")).count().collect()
+        crowded = [start for start, rows in found if width > 1 and rows > rows_per_chunk // 2]
+        counts.update((start, rows) for start, rows in found if width == 1 or rows <= rows_per_chunk // 2)
+        if not crowded:
+            break
+        ranges = df.sparkSession.createDataFrame([(start,) for start in crowded], "start long")
+        values = values.join(ranges, F.col("at") - F.expr(f"pmod(at, {width}L)") == F.col("start"), "left_semi")
+        width = max(1, width >> 4)
+    splits, held = [float("-inf")], 0
+    for start in sorted(counts):
+        if held and held + counts[start] > rows_per_chunk:
+            splits.append(float(start))
+            held = 0
+        held += counts[start]
+    return Chunking((*splits, float("inf"))) if len(splits) > 1 else None
 
 
 def with_chunk(df: DataFrame, order_col: str, split) -> DataFrame:
