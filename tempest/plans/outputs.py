@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tempest.operators.changelog import final_counts
 from tempest.plans.common import TEMP_OK_SQL, java_double_text_sql, load, temp_readings
 from tempest.sinks.keyvalue import latest_hash_fields, write_hash
-from tempest.sinks.relational import jdbc_upsert, key_width, merge_upsert, table_ddl
+from tempest.sinks.relational import is_mysql, jdbc_upsert, key_width, merge_upsert, table_ddl
 from tempest.sinks.search import bulk_index, reading_documents
 
 LATEST_TEMP_HASH_SQL = f"""
@@ -63,17 +63,17 @@ def count_jdbc_table(spark: SparkSession, folder: str) -> DataFrame:
     return final_counts(load(spark, folder, "readings"))
 
 
-def count_table_ddl(spark: SparkSession, folder: str, table: str = "sensor_counts") -> str:
+def count_table_ddl(spark: SparkSession, folder: str, table: str = "sensor_counts", mysql: bool = False) -> str:
     """DDL of the count table: ``id`` wide enough for every sensor id (never
     truncated), ``cnt`` a 64-bit count, ``id`` the primary key."""
     width = key_width(load(spark, folder, "readings"), "sensor_id")
-    return table_ddl(table, {"id": f"VARCHAR({width}) NOT NULL", "cnt": "BIGINT"}, ["id"])
+    return table_ddl(table, {"id": f"VARCHAR({width}) NOT NULL", "cnt": "BIGINT"}, ["id"], mysql)
 
 
 def write_counts_jdbc(spark: SparkSession, folder: str, url: str, properties: dict,
                       table: str = "sensor_counts") -> None:
     """Declare the count table over JDBC and upsert the counts into it by id
-    (staging table plus one ``MERGE``), so a replay changes nothing."""
+    (staging table plus one statement), so a replay changes nothing."""
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -81,7 +81,7 @@ def write_counts_jdbc(spark: SparkSession, folder: str, url: str, properties: di
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         st = conn.createStatement()
-        st.executeUpdate(count_table_ddl(spark, folder, table))
+        st.executeUpdate(count_table_ddl(spark, folder, table, is_mysql(url)))
         st.close()
     finally:
         conn.close()

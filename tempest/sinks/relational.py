@@ -4,11 +4,13 @@ The merge semantics (update when the key exists, insert otherwise, leave other
 rows alone, never two rows per key) are computed as a full outer join, which
 works on any table Spark can read and write. For a JDBC target the same
 result is reached by writing the changed rows to a staging table in bulk and
-running one ``MERGE`` statement.
+running one ``MERGE`` (or, for MySQL, ``ON DUPLICATE KEY UPDATE``) statement.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,20 @@ def merge_upsert(existing: DataFrame, changes: DataFrame, key: str,
     return j.select(*out)
 
 
-def table_ddl(table: str, columns: dict[str, str], key: list[str]) -> str:
-    """``CREATE TABLE`` text with an explicit primary key."""
-    body = ", ".join(f"{c} {t}" for c, t in columns.items())
-    return f"CREATE TABLE IF NOT EXISTS {table} ({body}, PRIMARY KEY ({', '.join(key)}))"
+def is_mysql(url: str) -> bool:
+    return url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+
+
+def quoted(name: str, mysql: bool = False) -> str:
+    """A column or table name as an SQL identifier, dots separating its parts."""
+    mark = "`" if mysql else '"'
+    return ".".join(mark + part.replace(mark, 2 * mark) + mark for part in name.split("."))
+
+
+def table_ddl(table: str, columns: dict[str, str], key: list[str], mysql: bool = False) -> str:
+    """``CREATE TABLE`` text with an explicit primary key and quoted names, as the upserts use them."""
+    body = ", ".join(f"{quoted(c, mysql)} {t}" for c, t in columns.items())
+    return f"CREATE TABLE IF NOT EXISTS {quoted(table, mysql)} ({body}, PRIMARY KEY ({', '.join(quoted(k, mysql) for k in key)}))"
 
 
 def key_width(df: DataFrame, key: str, minimum: int = 30) -> int:
@@ -47,28 +59,38 @@ def key_width(df: DataFrame, key: str, minimum: int = 30) -> int:
 
 
 def merge_statement(table: str, staging: str, key: list[str], values: list[str]) -> str:
-    """Standard SQL ``MERGE`` from a staging table into the target, by key."""
-    on = " AND ".join(f"t.{k} = s.{k}" for k in key)
-    upd = ", ".join(f"{v} = s.{v}" for v in values)
-    cols = key + values
-    return (f"MERGE INTO {table} t USING {staging} s ON {on} "
-            f"WHEN MATCHED THEN UPDATE SET {upd} "
-            f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) "
-            f"VALUES ({', '.join('s.' + c for c in cols)})")
+    """Standard SQL ``MERGE`` from a staging table into the target, by key.
+    All names are quoted, as they are when Spark makes the staging table."""
+    k, v = [quoted(c) for c in key], [quoted(c) for c in values]
+    on = " AND ".join(f"t.{c} = s.{c}" for c in k)
+    update = f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{c} = s.{c}' for c in v)} " if v else ""
+    return (f"MERGE INTO {quoted(table)} t USING {quoted(staging)} s ON {on} {update}"
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(k + v)}) VALUES ({', '.join('s.' + c for c in k + v)})")
+
+
+def mysql_upsert_statement(table: str, staging: str, key: list[str], values: list[str]) -> str:
+    """The same for MySQL and MariaDB, which have no ``MERGE``. The key columns
+    must be the table's primary key or a unique index."""
+    columns = [quoted(c, mysql=True) for c in key + values]
+    update = ", ".join(f"{c} = VALUES({c})" for c in columns[len(key):] or columns[:1])
+    return (f"INSERT INTO {quoted(table, mysql=True)} ({', '.join(columns)}) "
+            f"SELECT {', '.join(columns)} FROM {quoted(staging, mysql=True)} ON DUPLICATE KEY UPDATE {update}")
 
 
 def jdbc_upsert(spark: SparkSession, rows: DataFrame, url: str, table: str, key: list[str],
                 properties: dict, staging: str | None = None) -> None:
     """Upsert ``rows`` (one per key) into a JDBC table.
 
-    The rows go to a staging table in bulk from the executors; a single
-    ``MERGE`` then applies them atomically. Replaying the same rows changes
-    nothing. Databases without ``MERGE`` need their own statement (for
-    example ``INSERT ... ON DUPLICATE KEY UPDATE``).
+    The rows go to a staging table of this run in bulk from the executors; one
+    statement then applies them atomically, and the staging table that this run
+    made is dropped. Replaying the same rows changes nothing. A staging table
+    named by the caller must not exist yet.
     """
-    staging = staging or f"{table}_staging"
-    rows.write.mode("overwrite").jdbc(url, staging, properties=properties)
+    mysql = is_mysql(url)
+    staging = staging or f"{table}_{uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").jdbc(url, quoted(staging, mysql), properties=properties)
     values = [c for c in rows.columns if c not in key]
+    statement = (mysql_upsert_statement if mysql else merge_statement)(table, staging, key, values)
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -76,7 +98,8 @@ def jdbc_upsert(spark: SparkSession, rows: DataFrame, url: str, table: str, key:
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         st = conn.createStatement()
-        st.executeUpdate(merge_statement(table, staging, key, values))
+        st.executeUpdate(statement)
+        st.executeUpdate(f"DROP TABLE {quoted(staging, mysql)}")
         st.close()
     finally:
         conn.close()

@@ -141,9 +141,9 @@ def test_key_width_fits_longest_id(spark):
 
 
 def test_sql_text():
-    assert "PRIMARY KEY (id)" in table_ddl("counts", {"id": "VARCHAR(64) NOT NULL", "cnt": "BIGINT"}, ["id"])
+    assert 'PRIMARY KEY ("id")' in table_ddl("counts", {"id": "VARCHAR(64) NOT NULL", "cnt": "BIGINT"}, ["id"])
     m = merge_statement("counts", "counts_staging", ["id"], ["cnt"])
-    assert m.startswith("MERGE INTO counts t USING counts_staging s ON t.id = s.id")
+    assert m.startswith('MERGE INTO "counts" t USING "counts_staging" s ON t."id" = s."id"')
 
 
 def test_csv_table_leaves_existing_files_alone(spark, scratch):
@@ -161,7 +161,7 @@ def test_count_table_ddl_fits_every_id(spark, data_root):
     odd = os.path.join(data_root, "odd")
     ddl = outputs.count_table_ddl(spark, odd)
     longest = read_table(spark, odd, "readings").agg(F.max(F.length("sensor_id"))).first()[0]
-    assert f"VARCHAR({max(30, longest)}) NOT NULL" in ddl and "PRIMARY KEY (id)" in ddl
+    assert f"VARCHAR({max(30, longest)}) NOT NULL" in ddl and 'PRIMARY KEY ("id")' in ddl
 
 
 def test_store_jobs_write_what_the_jobs_return(spark, small, scratch):
