@@ -10,7 +10,22 @@ def double_text(c: Column) -> Column:
     """A double as the JVM prints it: shortest round-trip digits, at least one
     digit after the point (``6.0``), exponent form from 10^7 and below 10^-3
     (``1.0E7``), and ``NaN``. Spark's string cast uses exactly this form."""
-    return c.cast("double").cast("string")
+    value = c.cast("double")
+    text = value.cast("string")
+    # some JVMs print more digits than needed: look for fewer that read back
+    shortest = text
+    for digits in (15, 14):
+        short = F.format_string(f"%.{digits}e", value)
+        shortest = F.when(short.cast("double") == value, _java_text(short)).otherwise(shortest)
+    return F.when(F.length(F.regexp_replace(text, "E.*|[^0-9]", "")) > 15, shortest).otherwise(text)
+
+
+def _java_text(scientific: Column) -> Column:
+    """``-1.2300e+05`` in the form of :func:`double_text`."""
+    exponent = F.regexp_extract(scientific, "e(.*)", 1).cast("int")
+    trimmed = F.regexp_replace(F.regexp_extract(scientific, "^[^e]*", 0), r"(\.[0-9]+?)0*$", "$1")
+    plain = F.regexp_replace(scientific.cast("decimal(38,20)").cast("string"), r"(\.[0-9]+?)0*$", "$1")
+    return F.when((exponent >= -3) & (exponent < 7), plain).otherwise(F.concat(trimmed, F.lit("E"), exponent.cast("string")))
 
 
 def record_text(name: str, *fields: Column) -> Column:

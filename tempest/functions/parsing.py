@@ -22,12 +22,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Field 2: optional sign, then digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 #: Field 3 after trimming: optional sign, digits with at most one point and at
 #: least one digit, then an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 #: Leading or trailing characters at or below the space character.
-CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 REASON_FIELDS = "fields"
 REASON_TIMESTAMP = "timestamp"

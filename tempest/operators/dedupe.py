@@ -17,10 +17,10 @@ def keep_first_copy(df: DataFrame, copy_keys: list[str], order: str) -> DataFram
     Nulls equal nulls and NaN equals NaN, as in Spark grouping. All columns of
     the kept row are returned unchanged.
     """
-    others = [c for c in df.columns if c not in copy_keys and c != order]
-    g = df.groupBy(*copy_keys).agg(F.min(order).alias(order),
-                                   *[F.min_by(c, order).alias(c) for c in others])
-    return g.select(*df.columns)
+    # grouping turns -0.0 into 0.0, so the keys are taken from the kept row as well
+    keys = [F.col(c).alias(f"_key{i}") for i, c in enumerate(copy_keys)]
+    first = [F.min(order).alias(order) if c == order else F.min_by(c, order).alias(c) for c in df.columns]
+    return df.groupBy(*keys).agg(*first).select(*df.columns)
 
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:

@@ -85,9 +85,10 @@ def approx_distinct(col: str, lg_k: int = 14):
     """Distinct-count sketch estimate (HLL, mergeable across tasks).
 
     Small sets are counted exactly by the sketch's list mode; larger ones have
-    a relative standard error near 1 / sqrt(2^lg_k).
+    a relative standard error near 1 / sqrt(2^lg_k). The sketch skips empty
+    strings, so every value gets a letter in front.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(col)), lg_k))
 
 
 def distinct_sensors_hourly(df: DataFrame, key: str = "sensor_id",

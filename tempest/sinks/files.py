@@ -9,14 +9,17 @@ from pyspark.sql import types as T
 from tempest.operators.changelog import require_append_only
 
 
+#: Stands for null. Ids come from comma-separated text, so none can equal it.
+NULL = "null,"
 #: Headerless CSV that reads back unchanged: no trimming of spaces around
 #: values (Spark trims by default when writing), quoting where needed, and
-#: nulls written as ``\N`` so that an empty string (written ``""``) stays an
-#: empty string instead of reading back as null.
+#: nulls written as a marker so that an empty string (written ``""``) stays an
+#: empty string instead of reading back as null. Only ``\n`` ends a record, so
+#: values can hold carriage returns.
 CSV_WRITE_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false",
-                     "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
+                     "ignoreTrailingWhiteSpace": "false", "nullValue": NULL, "lineSep": "\n"}
 #: Matching read options.
-CSV_READ_OPTIONS = {"header": "false", "nullValue": "\\N", "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {"header": "false", "nullValue": NULL, "mode": "FAILFAST", "lineSep": "\n"}
 
 
 class CsvTable:
