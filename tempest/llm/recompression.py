@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempest.llm.hashing import Ranges, WordHashes, frames, mix, sliding
+from tempest.llm.tables import stored
 
 WINDOW = 50
 ROUNDS = 2
@@ -46,6 +47,11 @@ def compress(symbols: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.
     return symbols, starts
 
 
+def phrase_words(window: int) -> int:
+    """How many words a phrase has at least."""
+    return (window - 2 * EDGE) * 2 // 5
+
+
 def marks(words: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Phrases that mark a text: their names, and the first and last word at which
     the same phrase starts in one stretch.
@@ -53,7 +59,7 @@ def marks(words: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarr
     Two texts that share ``window`` consecutive words share a mark in them.
     """
     size = len(words)
-    phrase = (window - 2 * EDGE) * 2 // 5  # words in a phrase, at least
+    phrase = phrase_words(window)
     stretch = window - 2 * EDGE - phrase - WIDEST
     none = np.zeros(0, np.int64)
     if size < window:
@@ -81,7 +87,7 @@ def windows_near(words: np.ndarray, spans: np.ndarray, window: int) -> np.ndarra
     """Starts of the windows that can hold a phrase starting in one of ``spans``."""
     last = len(words) - window
     edge = np.zeros(len(words) + 2, np.int64)
-    np.add.at(edge, np.clip(spans[:, 0] - window, 0, last + 1), 1)
+    np.add.at(edge, np.clip(spans[:, 0] + phrase_words(window) - window, 0, last + 1), 1)
     np.add.at(edge, np.clip(spans[:, 1] + 1, 0, last + 1), -1)
     return np.flatnonzero(np.cumsum(edge)[: last + 1] > 0)
 
@@ -110,12 +116,13 @@ def long_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
         yield from frames(rows(), ("doc_id", "mark", "first", "last"))
 
-    found = texts.where("doc_id IS NOT NULL").mapInPandas(mark, "doc_id long, mark long, first int, last int")
+    found = stored(texts.where("doc_id IS NOT NULL").mapInPandas(mark, "doc_id long, mark long, first int, last int"), "marks")
     shared = (found.groupBy("mark").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
               .where("least < most").select("mark", "least"))
-    near = (found.join(shared, "mark").groupBy("doc_id")
-            .agg(F.max((F.col("first") == WHOLE) & (F.col("doc_id") > F.col("least"))).alias("copy"),
-                 F.collect_list(F.when(F.col("first") != WHOLE, F.array("first", "last"))).alias("spans")))
+    near = stored(
+        found.join(shared, "mark").groupBy("doc_id")
+        .agg(F.max((F.col("first") == WHOLE) & (F.col("doc_id") > F.col("least"))).alias("copy"),
+             F.collect_list(F.when(F.col("first") != WHOLE, F.array("first", "last"))).alias("spans")), "shared-marks")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
