@@ -6,7 +6,7 @@ gram by hash, the same wherever the string stands. The strings that one byte
 marks start next to each other and form a segment. Only segments with the same
 gram can hold the same strings, so only these are sorted together.
 
-Within such a group, suffixes are sorted by prefix doubling. Suffixes that agree
+Within such a group, suffixes are sorted by ranks of ever longer prefixes. Suffixes that agree
 on the wanted length are neighbours in that order. A position has a longest
 previous factor of that length if a smaller position stands before or after it
 among these neighbours, and a next factor if a greater one does.
@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempest.llm.hashing import Ranges, frames, mix, sliding
+from tempest.llm.tables import stored
 
 LENGTH = 400
 GRAM = 64
 #: Long texts are marked in parts of this many strings, so that memory stays bounded.
 PART = 1 << 22
 #: Bytes of segments that a group of marks should hold.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 1_500_000
 
 BYTE_HASHES = mix(np.arange(256, dtype=np.uint64), 11)
 
@@ -51,9 +52,11 @@ def segments(raw: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*parts))) if parts else (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
 
 
-def ranked(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """Ranks of pairs; equal pairs share a rank."""
-    keys = high * (int(low.max(initial=0)) + 1) + low
+def ranked(*parts: np.ndarray) -> np.ndarray:
+    """Ranks of tuples; equal tuples share a rank. Later parts are ranks themselves."""
+    keys = parts[0]
+    for part in parts[1:]:
+        keys = keys * (int(part.max(initial=0)) + 1) + part
     order = np.argsort(keys)
     ordered = keys[order]
     out = np.empty(len(keys), np.int64)
@@ -61,21 +64,29 @@ def ranked(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return out
 
 
+def ahead(values: np.ndarray, by: int) -> np.ndarray:
+    """The value ``by`` positions later, and 0 past the end."""
+    out = np.zeros_like(values)
+    out[: max(0, len(values) - by)] = values[by:]
+    return out
+
+
 def prefix_ranks(raw: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Ranks of the suffixes at ``starts`` by their first ``length`` bytes.
 
-    Ranks of prefixes of 1, 2, 4, ... bytes are each made from two ranks of half
-    the size. Two overlapping ones cover ``length``.
+    Up to eight bytes are compared as one number. Ranks of longer prefixes are
+    made from two or three ranks of shorter ones, as many as fit in 63 bits. Two
+    overlapping ones cover ``length``.
     """
-    rank, width = raw.astype(np.int64), 1
-    while 2 * width <= length:
-        if width < 4:  # still small enough to be its own rank
-            rank = rank << (8 * width) | np.r_[rank[width:], np.zeros(width, np.int64)]
-        else:
-            rank = ranked(rank, np.r_[rank[width:], np.zeros(width, np.int64)])
+    keys, width = raw.astype(np.uint64), 1
+    while width < 8 and 2 * width <= length:
+        keys = keys << np.uint64(8 * width) | ahead(keys, width)
         width *= 2
-        if width == 4:
-            rank = ranked(rank, np.zeros_like(rank))
+    rank = ranked(keys)
+    while 2 * width < length:
+        times = 3 if 3 * width <= length and len(raw) < 1 << 21 else 2
+        rank = ranked(*[ahead(rank, i * width) for i in range(times)])
+        width *= times
     return ranked(rank[starts], rank[starts + length - width])
 
 
@@ -136,8 +147,8 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, keep_first: bool = T
 
         yield from frames(rows(), ("doc_id", "gram", "digest", "first", "last"))
 
-    marked = (texts.where("doc_id IS NOT NULL")
-              .mapInPandas(mark, "doc_id long, gram long, digest long, first int, last int"))
+    marked = stored(texts.where("doc_id IS NOT NULL")
+                    .mapInPandas(mark, "doc_id long, gram long, digest long, first int, last int"), "marks")
     shared = (marked.groupBy("gram").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed"))
               .where("n > 1").select("gram", "mixed"))
     places = marked.join(shared, "gram")
