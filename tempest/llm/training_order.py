@@ -21,6 +21,8 @@ from tempest.llm.byte_bpe import encoder
 from tempest.session import new_work_dir
 
 ROUNDS = 4
+#: Up to this many files, their starts (a name and a number each) go to every task.
+BROADCAST_FILES = 100_000
 
 
 def mix(values: np.ndarray, key: int) -> np.ndarray:
@@ -95,6 +97,8 @@ def training_order(docs: DataFrame, vocabulary: bytes, length: int = 512, shard_
         starts.append((file, total))
         total += n
     first = spark.createDataFrame(starts, "file string, start long")
+    if len(starts) <= BROADCAST_FILES:  # else an ordinary join shuffles the sequences once more
+        first = F.broadcast(first)
 
     @F.pandas_udf("long")
     def slot(numbers: pd.Series) -> pd.Series:
