@@ -36,18 +36,20 @@ def filter_rows(df: DataFrame, predicate: Column | Callable[[pd.Series], pd.Seri
 
 
 def reduce_per_key(df: DataFrame, key: str, order: str, reducer: Callable[[dict, dict], dict],
-                   schema: str, rows_per_chunk: int | None = None) -> DataFrame:
+                   schema: str, rows_per_chunk: int | None = None,
+                   merge: Callable[[dict, dict], dict] | None = None) -> DataFrame:
     """Fold each key's rows, in ``order``, with ``reducer(acc, row) -> acc``.
 
     Rows and results are dicts with the columns of ``schema`` (which must
     include ``key`` and ``order``). Each chunk of a key is folded in its own
-    task, then the chunk results are folded in chunk order, so the reducer
-    must be associative (as for any distributed reduce); it need not be
-    commutative.
+    task, then ``merge(earlier, later)`` joins the chunk results in chunk order.
+    Without ``merge`` the reducer joins them too and must be associative. A
+    reducer that treats its second argument as one row, such as one that counts
+    rows, needs a ``merge``.
     """
     cols = [c.strip().split()[0] for c in schema.split(",")]
 
-    def fold_by(sort_col: str):
+    def fold_by(sort_col: str, reducer: Callable[[dict, dict], dict] = reducer):
         def fold(pdf: pd.DataFrame) -> pd.DataFrame:
             acc = None
             for row in pdf.sort_values(sort_col)[cols].to_dict("records"):
@@ -57,12 +59,10 @@ def reduce_per_key(df: DataFrame, key: str, order: str, reducer: Callable[[dict,
 
     split = chunk_width(df, order, rows_per_chunk)
     d = with_chunk(df.select(*cols), order, split)
-    if split is None:
-        return d.drop(CHUNK).groupBy(key).applyInPandas(fold_by(order), schema)
     first = fold_by(order)
     per_chunk = d.groupBy(key, CHUNK).applyInPandas(
         lambda p: first(p).assign(**{CHUNK: p[CHUNK].iloc[0]}), f"{schema}, {CHUNK} long")
-    return per_chunk.groupBy(key).applyInPandas(fold_by(CHUNK), schema)
+    return per_chunk.groupBy(key).applyInPandas(fold_by(CHUNK, merge or reducer), schema)
 
 
 @udtf(returnType="route: string, seq: long, sensor_id: string, ts: long, temp: double")

@@ -10,6 +10,7 @@ from tempest.functions.parsing import parse_reading
 from tempest.operators.dedupe import dedupe_readings
 from tempest.operators.keyed import chunk_width
 from tempest.operators.stats import approx_distinct
+from tempest.operators.udfs import reduce_per_key
 from tempest.sinks.files import CsvTable
 from tempest.sinks.relational import merge_statement, mysql_upsert_statement
 from tempest.streaming.jobs import window_min_drop_late
@@ -87,3 +88,11 @@ def test_upsert_statements_quote_names():
         'WHEN NOT MATCHED THEN INSERT ("id", "cnt") VALUES (s."id", s."cnt")')
     assert mysql_upsert_statement("db.counts", "staged", ["id"], ["cnt"]) == (
         "INSERT INTO `db`.`counts` (`id`, `cnt`) SELECT `id`, `cnt` FROM `staged` ON DUPLICATE KEY UPDATE `cnt` = VALUES(`cnt`)")
+
+
+def test_a_counting_reducer_gives_one_answer_at_any_chunk_size(spark):
+    rows = spark.range(10).select(F.lit("s").alias("id"), F.col("id").alias("seq"), F.lit(1).cast("long").alias("n"))
+    for size in (3, 5, 100):
+        found = reduce_per_key(rows, "id", "seq", lambda acc, row: {**acc, "n": acc["n"] + 1}, "id string, seq long, n long",
+                               rows_per_chunk=size, merge=lambda a, b: {**a, "n": a["n"] + b["n"]}).collect()
+        assert [(r.id, r.n) for r in found] == [("s", 10)]
