@@ -93,13 +93,14 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2500, longest: int
     """Fit the classifier on the texts of ``docs`` that ``labels`` (doc_id, label) marks 0 or 1.
 
     The driver gets a sample of fixed size (:func:`labelled_sample`). Half of it
-    trains the dictionaries, the other half the curve.
+    trains the dictionaries, the other half the curve. With fewer than four texts
+    of either label nothing can be learnt, and every text scores 0.5.
     """
     import zstandard
 
     samples = labelled_sample(docs, labels, per_class, longest)
-    if min(map(len, samples.values())) < 20:
-        raise ValueError("fitting needs at least 20 different texts of each label")
+    if min(map(len, samples.values())) < 4:
+        return QualityModel((b" " * 64, b" " * 64), (0.0,) * 4)
     dictionaries = []
     for label in (0, 1):
         parts = [raw[i: i + 2000] for text in samples[label][::2] for raw in [text.encode()] for i in range(0, len(raw), 2000)]

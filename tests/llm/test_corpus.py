@@ -131,3 +131,10 @@ def test_pipeline_keeps_columns_and_handles_no_rows(spark, docs, data_root):
             assert kept.count() <= rows.count()
     encoded = corpus_pipeline.run(spark, folder)
     assert Counter(r.intact for r in encoded.select("intact").collect()).keys() == {True}
+
+
+def test_scores_with_few_or_no_labels(spark, docs, data_root):
+    labels = read_corpus(spark, os.path.join(data_root, "sf0.001"), "labels")
+    few = compression_classifier.score_documents(read_corpus(spark, os.path.join(data_root, "sf0.001"), "documents"), labels)
+    assert all(0 <= r.score <= 1 for r in few.collect())
+    assert {r.score for r in compression_classifier.score_documents(docs, labels.limit(0)).collect()} == {0.5}
