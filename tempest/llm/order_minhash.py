@@ -123,9 +123,15 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 def candidates(heads: DataFrame) -> DataFrame:
     """Pairs (a < b) to compare. Among documents that agree on a sketch, each is
-    paired with the smallest id and with the one before it by length. A group of
-    any size gives at most two pairs per document."""
-    agreed = heads.select("doc_id", "n", F.posexplode("sketches").alias("band", "name"))
+    paired with the smallest id and with the one before it in the order of the
+    next two sketches. That order puts near duplicates side by side even in a crowd
+    that merely shares a passage. A group of any size gives at most two pairs per
+    document."""
+    def sketch_after(by: int) -> Column:
+        return F.get("sketches", (F.col("band") + by) % F.size("sketches"))
+
+    agreed = (heads.select("doc_id", "sketches", F.posexplode("sketches").alias("band", "name"))
+              .select("doc_id", "band", "name", sketch_after(1).alias("second"), sketch_after(2).alias("third")))
     shared = agreed.groupBy("band", "name").agg(F.min("doc_id").alias("least"), F.count("*").alias("size")).where("size > 1")
     crowd = agreed.join(shared.drop("size"), ["band", "name"])
 
@@ -139,9 +145,10 @@ def candidates(heads: DataFrame) -> DataFrame:
             yield pairs
             last = rows.tail(1)
 
-    # ranges by length split even a group that holds most documents
-    chain = (crowd.withColumnRenamed("name", "name_").select("band", "name_", "n", "doc_id")
-             .repartitionByRange("band", "name_", "n", "doc_id").sortWithinPartitions("band", "name_", "n", "doc_id")
+    # ranges over all of these columns split even a group that holds most documents
+    order = ["band", "name_", "second", "third", "doc_id"]
+    chain = (crowd.withColumnRenamed("name", "name_").select(order)
+             .repartitionByRange(*order).sortWithinPartitions(*order)
              .mapInPandas(before, "a long, b long"))
     star = crowd.where("doc_id > least").select(F.col("least").alias("a"), F.col("doc_id").alias("b"))
     return star.union(chain.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).where("a < b").distinct()
@@ -198,7 +205,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     read = stored(sketches(docs), "sketches")
     words = ["whole", "check", "n"]
     heads = read.groupBy(*words).agg(F.min(F.struct("doc_id", "sketches")).alias("head"))
-    pairs = candidates(heads.select("head.doc_id", "n", "head.sketches"))
+    pairs = candidates(heads.select("head.doc_id", "head.sketches"))
     linked = components(links(docs, pairs))
     heads = heads.select(*words, F.col("head.doc_id").alias("node")).join(linked, "node", "left")
     classes = (read.select("doc_id", *words).join(heads, words)

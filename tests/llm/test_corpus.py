@@ -138,3 +138,15 @@ def test_scores_with_few_or_no_labels(spark, docs, data_root):
     few = compression_classifier.score_documents(read_corpus(spark, os.path.join(data_root, "sf0.001"), "documents"), labels)
     assert all(0 <= r.score <= 1 for r in few.collect())
     assert {r.score for r in compression_classifier.score_documents(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_near_duplicates_are_found_within_a_crowd(spark):
+    """All texts share most of their words, yet only pairs are near duplicates."""
+    rng = random.Random(5)
+    common = [str(rng.random()) for _ in range(350)]
+    texts = []
+    for _ in range(60):
+        own = [str(rng.random()) for _ in range(55)]
+        texts += [" ".join(common + own), " ".join(common + own[:30] + ["changed"] + own[31:])]
+    got = order_minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(len(texts))}
