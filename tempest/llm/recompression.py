@@ -117,8 +117,10 @@ def long_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         yield from frames(rows(), ("doc_id", "mark", "first", "last"))
 
     found = stored(texts.where("doc_id IS NOT NULL").mapInPandas(mark, "doc_id long, mark long, first int, last int"), "marks")
-    shared = (found.groupBy("mark").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-              .where("least < most").select("mark", "least"))
+    # written, so that what follows is a join of two plain tables: Spark splits a
+    # frequent mark or window over many tasks only there
+    shared = stored(found.groupBy("mark").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+                    .where("least < most").select("mark", "least"), "frequent-marks")
     near = stored(
         found.join(shared, "mark").groupBy("doc_id")
         .agg(F.max((F.col("first") == WHOLE) & (F.col("doc_id") > F.col("least"))).alias("copy"),
@@ -141,8 +143,8 @@ def long_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         yield from frames(rows(), ("doc_id", "start", "name", "check"))
 
     compared = texts.join(near, "doc_id", "left").mapInPandas(compare, "doc_id long, start int, name long, check int")
-    earliest = (compared.groupBy("name", "check").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-                .where("least < most").select("name", "check", "least"))
+    earliest = stored(compared.groupBy("name", "check").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+                      .where("least < most").select("name", "check", "least"), "repeated-windows")
     later = (compared.join(earliest, ["name", "check"]).where("doc_id > least")
              .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.lit(False).alias("copy")))
     copies = near.where("copy").select("doc_id", F.expr("CAST(array() AS array<int>)").alias("starts"), "copy")
