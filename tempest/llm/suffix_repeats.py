@@ -149,11 +149,12 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, keep_first: bool = T
 
     marked = stored(texts.where("doc_id IS NOT NULL")
                     .mapInPandas(mark, "doc_id long, gram long, digest long, first int, last int"), "marks")
-    shared = (marked.groupBy("gram").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed"))
-              .where("n > 1").select("gram", "mixed"))
-    places = marked.join(shared, "gram")
-    kinds = places.groupBy("gram", "digest").agg(
-        F.count("*").alias("n"), F.first("mixed").alias("mixed"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
+    shared = stored(marked.groupBy("gram").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed"))
+                    .where("n > 1").select("gram", "mixed"), "shared-grams")
+    # equal segments are counted before the shuffle, so a frequent one is a few rows
+    kinds = stored(marked.groupBy("gram", "digest")
+                   .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
+                   .join(shared, "gram"), "segments")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -190,7 +191,9 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, keep_first: bool = T
                .mapInPandas(compare, "gram long, digest long, low int, high int")
                .groupBy("gram", "digest").agg(F.collect_list(F.struct("low", "high")).alias("runs")))
     # in a segment that stands in several places, every string is repeated
-    found = places.join(kinds.select("gram", "digest", "n", "one").join(partial, ["gram", "digest"], "left"), ["gram", "digest"])
+    repeated = stored(kinds.join(partial, ["gram", "digest"], "left").where("n > 1 OR runs IS NOT NULL")
+                      .select("gram", "digest", "n", "one", "runs"), "repeated-segments")
+    found = marked.join(repeated, ["gram", "digest"])
     every = F.col("n") > 1
     if keep_first:
         every &= F.struct("doc_id", "first", "last") != F.col("one")
