@@ -5,18 +5,23 @@
   batches.
 - :func:`reduce_per_key`: a caller's binary reducer folded per key in arrival
   order, in two levels so a hot key is spread over many tasks.
+- :func:`process_to_outputs`: a caller's function that sends records to several
+  named outputs, each with its own columns.
 - :func:`process_rows`: zero or more tagged outputs per row from a Python
   table function.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import udtf
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tempest.operators.keyed import CHUNK, chunk_width, with_chunk
 
@@ -81,3 +86,30 @@ def process_rows(df: DataFrame, threshold: float = 30.0) -> DataFrame:
     call = ThresholdProcess(F.col("seq").outer(), F.col("sensor_id").outer(), F.col("ts").outer(),
                             F.col("temp").outer(), F.lit(threshold)).alias("p")
     return df.lateralJoin(call).select("p.*")
+
+
+def process_to_outputs(df: DataFrame, function: Callable[[dict], Iterable[tuple[str, tuple]]], outputs: dict[str, str],
+                       keep: list[str]) -> DataFrame:
+    """Run ``function`` on every row; it yields pairs of an output's name and a record.
+
+    ``outputs`` gives the columns of each output. The result has one row per
+    record: ``output``, the columns ``keep`` of the row that caused it, and one
+    struct per output, null but for the record's own. :func:`output` takes one out.
+    """
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema)
+    schema = T.StructType.fromDDL(", ".join(["output string", kept, *(f"`{o}` struct<{c}>" for o, c in outputs.items())]))
+    names = {o: schema[o].dataType.names for o in outputs}
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            records = [{"output": o, **{k: row[k] for k in keep}, o: dict(zip(names[o], record, strict=True))}
+                       for row in batch.to_pylist() for o, record in function(row)]
+            yield pa.RecordBatch.from_pylist(records, schema=arrow)
+
+    return df.mapInArrow(run, schema)
+
+
+def output(sent: DataFrame, name: str, keep: list[str]) -> DataFrame:
+    """The records of one output of :func:`process_to_outputs`, with its own columns."""
+    return sent.where(F.col("output") == name).select(*keep, f"{name}.*")

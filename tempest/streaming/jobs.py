@@ -7,6 +7,8 @@ with the same checkpoint resumes after the last committed batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,10 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from tempest.operators.quality import usable_events, usable_temps
 from tempest.plans import words as word_jobs
+from tempest.operators.keyed import rows_per_chunk_for
 from tempest.session import apply_runtime_conf, new_work_dir, use_rocksdb_state
 from tempest.sources.tables import read_table, stream_table
+from tempest.streaming.alerts import JUMP_SCHEMA, jump_alert_stream
 from tempest.streaming.runner import read_upserted, run_available, versioned_upsert_writer
 
 
@@ -64,33 +68,58 @@ def window_min_drop_late_stream(readings: DataFrame, size: str = "15 seconds",
                       F.unix_seconds(F.col("w.end")).alias("window_end"), "temp", "ts"))
 
 
+def arrival_parts(rows: DataFrame, parts: int) -> list[DataFrame]:
+    """``rows`` cut into ranges of consecutive ``seq``; none for an empty table."""
+    low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return []
+    width = (high - low) // parts + 1
+    return [rows.where(F.col("seq").between(low + i * width, low + (i + 1) * width - 1)) for i in range(parts)]
+
+
+def replay(parts: list[DataFrame], out: str, stream: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``stream`` appends when ``parts`` arrive one after the other.
+
+    Each part is one micro-batch. The query stops after it and restarts from its
+    checkpoint for the next.
+    """
+    spark, schema = parts[0].sparkSession, parts[0].schema
+    for part in parts:
+        part.coalesce(8).write.mode("append").parquet(f"{out}/input")
+        result = stream(spark.readStream.schema(schema).parquet(f"{out}/input"))
+        run_available(result.writeStream.outputMode("append").option("checkpointLocation", f"{out}/_checkpoint")
+                      .format("parquet").option("path", f"{out}/table"))
+    return spark.read.schema(result.schema).parquet(f"{out}/table")
+
+
 def window_min_drop_late(spark: SparkSession, folder: str, batches: int = 8) -> DataFrame:
     """Window minima from the engine's own watermark (3 s delay + 60 s lateness), late rows dropped.
 
     The watermark only moves between micro-batches, so the table is replayed in
-    ``batches`` files of consecutive arrivals, one per micro-batch. A last row
-    far in the future closes the windows still open at the end of the input; its
-    own window stays open and is never returned.
+    ``batches`` parts of consecutive arrivals. A last row far in the future closes
+    the windows still open at the end of the input; its own window stays open and
+    is never returned.
     """
     apply_runtime_conf(spark)
-    out = new_work_dir(spark, "window_min_drop_late")
     rows = read_table(spark, folder, "readings")
-    low, high, last = rows.agg(F.min("seq"), F.max("seq"), F.max(F.when(F.col("ts") < MAX_SECONDS, F.col("ts")))).first()
-    width = ((high or 0) - (low or 0)) // batches + 1
+    high, last = rows.agg(F.max("seq"), F.max(F.when(F.col("ts") < MAX_SECONDS, F.col("ts")))).first()
     end = spark.createDataFrame([((high or 0) + 1, "", (last or 0) + 10 ** 7, 0.0)], "seq long, sensor_id string, ts long, temp double")
-    parts = [rows.where(F.col("seq").between(low + i * width, low + (i + 1) * width - 1)) for i in range(batches if last else 0)]
-    parts.append(end.withColumn("arrived_at", F.current_timestamp()))
-
-    def replay(part: DataFrame) -> None:
-        part.write.mode("append").parquet(f"{out}/input")
-        src = spark.readStream.schema(rows.schema).parquet(f"{out}/input")
-        run_available(window_min_drop_late_stream(src).writeStream.outputMode("append")
-                      .option("checkpointLocation", f"{out}/_checkpoint")
-                      .format("parquet").option("path", f"{out}/table"))
+    parts = [*arrival_parts(rows, batches), end.withColumn("arrived_at", F.current_timestamp())]
+    return replay(parts, new_work_dir(spark, "window_min_drop_late"), window_min_drop_late_stream)
 
-    for part in parts:
-        replay(part)
-    return spark.read.parquet(f"{out}/table")
+
+def stream_jump_alert(spark: SparkSession, folder: str, least_batches: int = 4) -> DataFrame:
+    """Jump alerts on the readings stream, stopped and restarted between micro-batches.
+
+    A worker sorts one sensor's rows of a micro-batch, so larger tables arrive in
+    more parts: none holds more than about ``spark.tempest.rowsPerChunk`` rows.
+    """
+    apply_runtime_conf(spark)
+    rows = read_table(spark, folder, "readings")
+    parts = arrival_parts(rows, max(least_batches, -(-rows.count() // rows_per_chunk_for(rows))))
+    if not parts:
+        return spark.createDataFrame([], JUMP_SCHEMA)
+    return replay(parts, new_work_dir(spark, "stream_jump_alert"), jump_alert_stream)
 
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tempest.plans import analytics, ingest, lateness, outputs, readings, sequences, windows, words
+from tempest.plans import analytics, ingest, lateness, monitoring, outputs, readings, sequences, windows, words
 from tests.compare import assert_same, duck
 
 JOBS = [
@@ -71,6 +71,13 @@ JOBS = [
     (outputs.index_reading_documents, outputs.INDEX_READING_DOCUMENTS_SQL),
     (outputs.count_upsert_index, outputs.SENSOR_COUNTS_SQL),
     (outputs.count_jdbc_table, outputs.SENSOR_COUNTS_SQL),
+    (monitoring.hot_spells, monitoring.HOT_SPELLS_SQL),
+    (monitoring.hourly_temp_bars, monitoring.HOURLY_TEMP_BARS_SQL),
+    (monitoring.sensor_outages, monitoring.SENSOR_OUTAGES_SQL),
+    (monitoring.restated_daily_stats, monitoring.RESTATED_DAILY_STATS_SQL),
+    (monitoring.temp_store_changes, monitoring.TEMP_STORE_CHANGES_SQL),
+    (monitoring.transform_sensor_file, monitoring.TRANSFORM_SENSOR_FILE_SQL),
+    (monitoring.process_side_outputs, monitoring.PROCESS_SIDE_OUTPUTS_SQL),
 ]
 
 
@@ -81,7 +88,7 @@ def test_job_matches_sql(spark, data_root, folder_name, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
-CHUNKED_JOBS = [(j, q) for j, q in JOBS if j.__module__.split(".")[-1] in ("sequences", "lateness", "windows", "words")]
+CHUNKED_JOBS = [(j, q) for j, q in JOBS if j.__module__.split(".")[-1] in ("sequences", "lateness", "windows", "words", "monitoring")]
 
 
 @pytest.fixture
