@@ -223,16 +223,18 @@ def keyed_process_stream(readings: DataFrame, processor: StatefulProcessor, sche
 
 def run_keyed_process(spark: SparkSession, source_folder: str, out: str,
                       processor: StatefulProcessor | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, schema: str = KEYED_PROCESS_SCHEMA) -> DataFrame:
+    """Run ``processor`` to the end of the available readings; ``schema`` names
+    the columns that it returns."""
     apply_runtime_conf(spark)
     use_rocksdb_state(spark)
     src = stream_table(spark, source_folder, "readings", max_files_per_trigger)
-    stream = keyed_process_stream(src, processor or JumpAlertProcessor(), KEYED_PROCESS_SCHEMA)
+    stream = keyed_process_stream(src, processor or JumpAlertProcessor(), schema)
     writer = (stream.writeStream.outputMode("append")
               .option("checkpointLocation", f"{out}/_checkpoint")
               .format("parquet").option("path", f"{out}/table"))
     run_available(writer)
-    return spark.read.schema(KEYED_PROCESS_SCHEMA).parquet(f"{out}/table")
+    return spark.read.schema(schema).parquet(f"{out}/table")
 
 
 def user_keyed_process(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,11 @@
 import os
 from collections import Counter, defaultdict
 
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
 from tempest.plans import monitoring, sequences
+from tempest.plans.common import EVENT_OK_SQL
 from tempest.sources.tables import read_table
 from tempest.streaming import jobs
 from tests.compare import assert_same, duck
@@ -57,3 +61,19 @@ def test_daily_report_counts_each_reading_once(spark, data_root):
 def test_stream_alerts_survive_restarts(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     assert_same(jobs.stream_jump_alert(spark, folder), duck(folder), sequences.JUMP_ALERT_SQL)
+
+
+def test_keyed_process_returns_the_callers_columns(spark, data_root, scratch):
+    class RowCount(StatefulProcessor):
+        def init(self, handle):
+            pass
+
+        def handleInputRows(self, key, rows, timerValues):
+            yield pd.DataFrame({"sensor": [key[0]], "n": [sum(map(len, rows))]})
+
+        def close(self):
+            pass
+
+    folder = os.path.join(data_root, "sf0.001")
+    got = jobs.run_keyed_process(spark, folder, f"{scratch}/counts", RowCount(), schema="sensor string, n long")
+    assert_same(got, duck(folder), f"SELECT sensor_id AS sensor, count(*) AS n FROM readings WHERE {EVENT_OK_SQL} GROUP BY 1")
