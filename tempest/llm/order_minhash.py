@@ -6,6 +6,10 @@ shingles in the order in which they stand in the text, so texts agree on a
 sketch only if they share shingles in the same order. Documents that agree on
 one are compared: a banded alignment accepts pairs that differ by few edits, and
 the share of common shingles decides the others, such as moved paragraphs.
+
+A crowd that agrees on a sketch, for example because of a shared passage, is
+first compared only in part. If that leaves it in several classes, its documents
+are joined on their rarest shingles, of which similar texts share at least one.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from tempest.llm.tables import stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
+#: Shingles are counted in so many cells to tell rare ones from frequent ones.
+CELL_BITS = 20
 #: One odd factor per hash function: names are hashes, which a factor reorders.
 FUNCTIONS = mix(np.arange(14, dtype=np.uint64), 21) | np.uint64(1)
 
@@ -154,6 +160,66 @@ def candidates(heads: DataFrame) -> DataFrame:
     return star.union(chain.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).where("a < b").distinct()
 
 
+def undecided(heads: DataFrame, classes: DataFrame) -> DataFrame:
+    """``doc_id`` and ``class`` of the documents that agree on a sketch with
+    documents of other classes and were not compared with all of them."""
+    named = (heads.join(classes, heads.doc_id == classes.node, "left")
+             .select("doc_id", F.coalesce("least", "doc_id").alias("class"), F.posexplode("sketches").alias("band", "name")))
+    mixed = (named.groupBy("band", "name").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
+             .where("size > 2 AND low < high").select("band", "name"))
+    return named.join(mixed, ["band", "name"]).select("doc_id", "class").distinct()
+
+
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each text, as ``token`` with the number ``n`` of its
+    shingles and how many of them (``rest``) are not rarer than this one.
+
+    Texts are similar only if the first shingle that they share, in an order that
+    is the same for all, leaves enough others behind it. Any order gives all
+    pairs; rare shingles first gives few others.
+    """
+    def distinct(text: str, hashes: WordHashes) -> np.ndarray:
+        return np.unique(shingles(hashed(text, hashes)))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, cells = WordHashes(), np.zeros(1 << CELL_BITS, np.int64)
+        for rows in batches:
+            for text in rows.text:
+                np.add.at(cells, distinct(text, hashes) >> np.uint64(64 - CELL_BITS), 1)
+        used = np.flatnonzero(cells)
+        yield pd.DataFrame({"cell": used, "n": cells[used]})
+
+    counted = texts.select("text").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << CELL_BITS, np.int64)
+    counts[counted.cell.to_numpy(np.int64)] = counted.n
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for rows in batches:
+            for doc_id, label, text in zip(rows.doc_id, rows["class"], rows.text):
+                names = distinct(text, hashes)
+                n = len(names)
+                order = np.lexsort((names, shared.value[names >> np.uint64(64 - CELL_BITS)]))
+                first = names[order[: int(n * (1 - SIMILARITY) + 1e-6) + 1]]
+                yield pd.DataFrame({"token": first.view(np.int64), "doc_id": doc_id, "class": label, "n": n, "rest": n - np.arange(len(first))})
+
+    return texts.select("doc_id", "class", "text").mapInPandas(read, "token long, doc_id long, class long, n long, rest long")
+
+
+def pairs_across(rare: DataFrame) -> DataFrame:
+    """Pairs (a < b) of different classes that can be similar by :func:`rare_shingles`."""
+    # of two classes at most one is the largest that holds a shingle, so one side leaves it out
+    tokens = (rare.groupBy("token", "class").agg(F.count("*").alias("size"))
+              .groupBy("token").agg(F.max_by("class", F.struct("size", "class")).alias("largest"), F.count("*").alias("classes"))
+              .where("classes > 1").drop("classes"))
+    met = stored(rare.join(tokens, "token"), "rare-shingles")
+    x, y = met.where("class <> largest").alias("x"), met.alias("y")
+    enough = F.least("x.rest", "y.rest") * (1 + SIMILARITY) >= (F.col("x.n") + F.col("y.n")) * SIMILARITY - 1e-6
+    return (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.class") != F.col("y.class")) & enough)
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+
+
 def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose texts are similar."""
     @F.pandas_udf("boolean")
@@ -207,6 +273,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     heads = read.groupBy(*words).agg(F.min(F.struct("doc_id", "sketches")).alias("head"))
     pairs = candidates(heads.select("head.doc_id", "head.sketches"))
     linked = components(links(docs, pairs))
+    crowds = stored(undecided(heads.select("head.doc_id", "head.sketches"), linked), "crowds")
+    if not crowds.isEmpty():
+        rare = stored(rare_shingles(docs.select("doc_id", "text").join(crowds, "doc_id")), "rare-shingles")
+        found = links(docs, pairs_across(rare))
+        linked = components(found.union(linked.select(F.col("least").alias("a"), F.col("node").alias("b"))))
     heads = heads.select(*words, F.col("head.doc_id").alias("node")).join(linked, "node", "left")
     classes = (read.select("doc_id", *words).join(heads, words)
                .select("doc_id", F.coalesce("least", "node").alias("class_id")).distinct())

@@ -150,3 +150,17 @@ def test_near_duplicates_are_found_within_a_crowd(spark):
         texts += [" ".join(common + own), " ".join(common + own[:30] + ["changed"] + own[31:])]
     got = order_minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_less_similar_pairs_are_found_within_a_crowd(spark):
+    """Pairs just above the limit, among texts that are just below it to all others."""
+    rng = random.Random(6)
+    common = [str(rng.random()) for _ in range(350)]
+    texts = []
+    for _ in range(300):
+        own = [str(rng.random()) for _ in range(55)]
+        texts += [" ".join(common + own), " ".join(common + ["changed" if i % 6 == 5 and i < 48 else w for i, w in enumerate(own)])]
+    one, other = ({tuple(w[i: i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts[:2]))
+    assert 0.8 < len(one & other) / len(one | other) < 0.85
+    got = order_minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(len(texts))}
