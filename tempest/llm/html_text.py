@@ -26,6 +26,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 #: Elements whose text is never shown as text of the page.
 HIDDEN = frozenset("head title script style noscript template iframe object svg math canvas audio video select option "
                    "textarea button".split())
+#: Elements that can stand in the head; any other, or text, ends a head that was not closed.
+HEAD = frozenset("base link meta noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new element of the same kind ends.
 SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -51,8 +53,18 @@ class Node:
     parent: Node | None
     depth: int
     hidden: bool = False
-    boilerplate: bool = False
-    content: bool = False
+    #: The nearest element, this one included, that looks like boilerplate.
+    mark: Node | None = None
+    #: The outermost article or main element around this one, or itself.
+    article: Node | None = None
+
+    def marks(self) -> list[Node]:
+        """All elements around this one, itself included, that look like boilerplate."""
+        found, node = [], self.mark
+        while node is not None:
+            found.append(node)
+            node = node.parent.mark
+        return found
 
 
 @dataclass
@@ -76,6 +88,8 @@ class PageReader(HTMLParser):
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.node.tag == "head" and tag not in HEAD:
+            self.node = self.node.parent
         if tag in INLINE:
             if tag == "br":
                 self.handle_data(" ")
@@ -89,10 +103,12 @@ class PageReader(HTMLParser):
             self.node = self.node.parent
         up = self.node
         names = {w for key, value in attrs if key in ("class", "id", "role") and value for w in NAME_WORD.findall(value.lower())}
-        page_header = tag == "header" and not up.content
-        self.node = Node(tag, up, up.depth + 1, up.hidden or tag in HIDDEN,
-                         up.boilerplate or tag in BOILERPLATE or page_header or bool(names & BOILERPLATE_NAMES) and tag not in ("html", "body", "article", "main"),
-                         up.content or tag in CONTENT)
+        page_header = tag == "header" and up.article is None
+        self.node = node = Node(tag, up, up.depth + 1, up.hidden or tag in HIDDEN, up.mark, up.article)
+        if tag in BOILERPLATE or page_header or names & BOILERPLATE_NAMES and tag not in ("html", "body", "article", "main"):
+            node.mark = node
+        if tag in CONTENT and up.article is None:
+            node.article = node
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -107,6 +123,8 @@ class PageReader(HTMLParser):
             self.links = 0
 
     def handle_data(self, data: str) -> None:
+        if self.node.tag == "head" and not data.isspace():
+            self.node = self.node.parent
         if self.node.hidden:
             return
         if self.fresh:
@@ -119,11 +137,47 @@ class PageReader(HTMLParser):
             self.blocks[-1].linked += len(data) if self.links else 0
 
 
-def costs(block: Block, text: str) -> tuple[float, float]:
+def page_wrappers(found: list[tuple[Block, str]]) -> set[int]:
+    """Identities of the elements that look like boilerplate but wrap the page's
+    main text, such as a form around the whole page or a frame named after its sidebar.
+
+    The main text is the main element, or else the longest of the articles in the
+    fewest such elements, if it is longer than the text that stands in fewer. A
+    page that has neither, and all of its text in such elements, is wrapped by the
+    form or named element that holds most of it.
+    """
+    articles: dict[int, tuple[Node, int]] = {}
+    for block, text in found:
+        if (top := block.node.article) is not None:
+            articles[id(top)] = top, articles.get(id(top), (top, 0))[1] + len(text)
+    if articles:
+        node, size = min(articles.values(), key=lambda a: (a[0].tag != "main", len(a[0].marks()), -a[1]))
+        outside = sum(max(0, len(text) - b.linked) for b, text in found if len(b.node.marks()) < len(node.marks()))
+        if node.tag == "main" or size > outside:
+            return {id(m) for m in node.marks()}
+    wrappers: set[int] = set()
+    while True:
+        plain, held = 0, {}
+        for block, text in found:
+            left = [m for m in block.node.marks() if id(m) not in wrappers]
+            own = max(0, len(text) - block.linked)
+            if left:
+                held[id(left[-1])] = left[-1], held.get(id(left[-1]), (None, 0))[1] + own
+            else:
+                plain += own
+        if plain or not held:
+            return wrappers
+        node, size = max(held.values(), key=lambda h: h[1])
+        if not size or node.tag in BOILERPLATE - {"form"} or node.tag == "header":
+            return wrappers
+        wrappers.add(id(node))
+
+
+def costs(block: Block, text: str, wrappers: set[int]) -> tuple[float, float]:
     """What it costs to call a block boilerplate, and to call it content."""
-    if block.node.boilerplate:
+    if any(id(m) not in wrappers for m in block.node.marks()):
         return 0.0, CERTAIN
-    if block.node.content:
+    if block.node.article is not None:
         return CERTAIN / 2, 0.0
     words = text.count(" ") + 1
     linked = min(1.0, block.linked / max(1, len(text)))
@@ -199,7 +253,8 @@ def main_text(html: str | None) -> str:
     found = [(b, text) for b in reader.blocks if (text := b.text())]
     if not found:
         return ""
-    capacities = [costs(b, text) for b, text in found]
+    wrappers = page_wrappers(found)
+    capacities = [costs(b, text, wrappers) for b, text in found]
     edges = [(i, i + 1, closeness(found[i][0].node, found[i + 1][0].node)) for i in range(len(found) - 1)]
     kept = source_side(len(found), [c[0] for c in capacities], [c[1] for c in capacities], edges)
     return "\n".join(text for (_, text), keep in zip(found, kept) if keep)

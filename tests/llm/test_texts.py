@@ -134,3 +134,25 @@ def test_main_text_leaves_boilerplate_out():
     assert main_text(page) == "A & B\nOne two three. Four.\nFive six."
     assert main_text("<p>A page without an article element still has a text of some length to return.</p>").startswith("A page")
     assert main_text(None) == main_text("") == main_text("<html></html>") == ""
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form id=aspnetForm><nav><a href=x>Home</a></nav>{}<div id=comments><article>Nice text, thanks.</article></div></form></body>",
+    "<body><header>Site</header><div class=content-sidebar-wrap>{}<div class=sidebar>More</div></div></body>",
+    "<body><div>Hello there</div><div class='page has-sidebar'>{}</div><footer>Me</footer></body>",
+    "<html><head><title>T</title><meta charset=utf-8><body>{}</body></html>",
+    "<html><head><title>T</title>{}</html>",
+])
+def test_main_text_survives_what_wraps_it(page):
+    text = " ".join(["A text that says what the page is about, and that a reader came for."] * 4)
+    for element in ("<article><p>{}</p></article>", "<main><p>{}</p></main>", "<div><p>{}</p></div>"):
+        if "Hello" not in page or "div" not in element:
+            assert main_text(page.format(element.format(text))) == text
+
+
+def test_articles_in_boilerplate_stay_out():
+    text = " ".join(["A text that says what the page is about, and that a reader came for."] * 4)
+    page = f"<div><p>{text}</p></div><div id=comments><article>I liked it.</article><article>So did I.</article></div>"
+    assert main_text(page) == text
+    assert main_text("<footer><p>All rights are reserved by the owner of this page, whoever that may be in the end.</p></footer>") == ""
+
