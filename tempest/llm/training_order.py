@@ -10,6 +10,8 @@ size, so a reader finds any slot by arithmetic and can stop and go on anywhere.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +23,7 @@ from tempest.llm.byte_bpe import encoder
 from tempest.session import new_work_dir
 
 ROUNDS = 4
+SHARD_NAME = re.compile(r"shard-(\d{8,})\.bin")
 #: Up to this many files, their starts (a name and a number each) go to every task.
 BROADCAST_FILES = 100_000
 
@@ -106,31 +109,47 @@ def training_order(docs: DataFrame, vocabulary: bytes, length: int = 512, shard_
 
     placed = stored.join(first, "file").withColumn("slot", slot(F.col("start") + F.col("row")))
     shards = max(1, -(-total // shard_slots))
-    return (placed.select("slot", F.floor(F.col("slot") / shard_slots).cast("int").alias("shard"),
+    return (placed.select("slot", F.floor(F.col("slot") / shard_slots).cast("int").alias("shard", metadata={"shards": shards}),
                           (F.col("slot") % shard_slots * 2 * length).alias("position"), "doc_id", "part", "n_tokens", "record")
             .repartitionByRange(shards, "slot").sortWithinPartitions("slot"))
 
 
+def write_shard(folder: str, number: int, data: bytes) -> None:
+    """Write one shard, unless it already holds ``data``."""
+    from pyarrow import fs
+
+    store, path = fs.FileSystem.from_uri(folder)
+    name = f"{path}/shard-{number:08d}.bin"
+    if store.get_file_info(name).size == len(data):
+        with store.open_input_stream(name) as old:
+            if old.read() == data:
+                return
+    store.create_dir(path, recursive=True)
+    with store.open_output_stream(partial := f"{name}.{uuid.uuid4().hex}") as out:
+        out.write(data)
+    store.move(partial, name)
+
+
 def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
     """Write the records of :func:`training_order` as ``shard-<number>.bin`` in
     ``folder``, a URI that all executors reach. Returns shard, records, bytes.
 
-    A shard that exists in full size is left alone, so a run that was stopped
-    goes on where it ended. A shard is written under another name and renamed.
+    A shard that already holds these bytes is left alone, so a run that was stopped
+    goes on where it ended; one of another order, seed or corpus is replaced. A
+    shard is written under another name and renamed. Nothing is removed, so a folder
+    with shards beyond the last one of ``ordered`` is refused.
     """
-    def write(shard: pd.DataFrame) -> pd.DataFrame:
-        import uuid
+    from pyarrow import fs
 
-        from pyarrow import fs
+    store, path = fs.FileSystem.from_uri(folder)
+    shards = ordered.schema["shard"].metadata["shards"]
+    names = (f.base_name for f in store.get_file_info(fs.FileSelector(path, allow_not_found=True)))
+    if beyond := [n for n in names if (m := SHARD_NAME.fullmatch(n)) and int(m[1]) >= shards]:
+        raise FileExistsError(f"{folder} holds {len(beyond)} shards of a longer run, such as {min(beyond)}")
 
-        store, path = fs.FileSystem.from_uri(folder)
+    def write(shard: pd.DataFrame) -> pd.DataFrame:
         number, data = int(shard.shard.iloc[0]), b"".join(shard.sort_values("slot").record)
-        name = f"{path}/shard-{number:08d}.bin"
-        if store.get_file_info(name).size != len(data):
-            store.create_dir(path, recursive=True)
-            with store.open_output_stream(partial := f"{name}.{uuid.uuid4().hex}") as out:
-                out.write(data)
-            store.move(partial, name)
+        write_shard(folder, number, data)
         return pd.DataFrame({"shard": [number], "n_records": [len(shard)], "n_bytes": [len(data)]})
 
     # a shard has a fixed number of slots, so a group has a fixed size

@@ -122,6 +122,18 @@ def test_shards_hold_every_sequence_once(spark, docs, rows, scratch):
         assert ids[-1] == len(bpe.tokens) and bpe.decode(ids[:-1]) == (text or "").encode()
 
 
+def test_shards_of_another_order_are_replaced(docs, scratch):
+    vocabulary, folder = byte_bpe.multilingual_vocabulary(), f"{scratch}/shards"
+    for seed in (1, 2):
+        ordered = training_order.training_order(docs, vocabulary, length=64, shard_slots=16, seed=seed).cache()
+        training_order.write_shards(ordered, f"file://{folder}").collect()
+    written = b"".join(open(f"{folder}/{name}", "rb").read() for name in sorted(os.listdir(folder)))
+    assert written == b"".join(r.record for r in ordered.orderBy("slot").collect())
+    fewer = training_order.training_order(docs.limit(9), vocabulary, length=64, shard_slots=16)
+    with pytest.raises(FileExistsError):
+        training_order.write_shards(fewer, f"file://{folder}")
+
+
 def test_pipeline_keeps_columns_and_handles_no_rows(spark, docs, data_root):
     folder = os.path.join(data_root, "sf0.001")
     for rows in (docs, docs.limit(0)):
