@@ -12,7 +12,9 @@ from tempest.functions.parsing import DECIMAL_PATTERN, is_utf8, parse_int64_text
 from tempest.operators.keyed import Scan, keyed_scan
 from tempest.operators.udfs import process_to_outputs
 from tempest.plans.common import PARSED_LINES_SQL, TEMP_OK_SQL, UTC_DAY_SQL, load, readings, temp_readings
-from tempest.sources.lines import accepted, parse_lines
+from tempest.session import new_work_dir
+from tempest.sources.lines import accepted, parse_lines, rejected
+from tempest.streaming.runner import read_upserted
 
 #: Latest event time taken as seconds; greater ones were sent in milliseconds.
 LAST_SECOND = 99_999_999_999
@@ -113,17 +115,37 @@ GROUP BY 1, 2 HAVING count(*) > count(*) FILTER (WHERE early)
 """
 
 
-def restated_daily_stats(spark: SparkSession, folder: str, grace_s: int = 60) -> DataFrame:
+def restated_daily_stats(spark: SparkSession, folder: str, grace_s: int = 60, out: str | None = None) -> DataFrame:
     """Daily statistics as first published, ``grace_s`` after the day's end, beside
-    the final ones, for the days that late readings changed."""
+    the final ones, for the days that late readings changed.
+
+    Both are written to ``out``: the first figures of every day as one version of
+    the table, the restated rows as the next. :func:`published_daily_stats` reads
+    the rows in force.
+    """
+    out = out or new_work_dir(spark, "daily_stats")
     closing = F.timestamp_seconds((F.floor(F.col("ts") / 86400) + 1) * 86400 + grace_s)
-    early = F.when(F.col("arrived_at") < closing, F.col("temp"))
+    rows = measured(spark, folder).select("sensor_id", utc_day().alias("day"), "temp",
+                                          F.coalesce(F.col("arrived_at") < closing, F.lit(False)).alias("early"))
+    stats = [F.count("*").alias("rows"), F.min("temp").alias("min"), F.max("temp").alias("max"), F.avg("temp").alias("mean")]
+    days = ["sensor_id", "day"]
+    rows.where("early").groupBy(*days).agg(*stats).write.parquet(f"{out}/published/batch_id=0")
+    (rows.groupBy(*days).agg(*stats, F.bool_and("early").alias("unchanged")).where("NOT unchanged").drop("unchanged")
+     .write.parquet(f"{out}/published/batch_id=1"))
+
+    def version(batch: int) -> Column:
+        return F.max(F.when(F.col("batch_id") == batch, F.struct("rows", "min", "max", "mean")))
 
-    def stats(name: str, temp: Column) -> list[Column]:
-        return [f(temp).alias(f"{name}_{what}") for what, f in (("rows", F.count), ("min", F.min), ("max", F.max), ("mean", F.avg))]
+    return (spark.read.parquet(f"{out}/published").groupBy(*days).agg(version(0).alias("first"), version(1).alias("final"))
+            .where("final IS NOT NULL")
+            .select(*days, F.coalesce("first.rows", F.lit(0)).cast("long").alias("first_rows"),
+                    *[F.col(f"first.{c}").alias(f"first_{c}") for c in ("min", "max", "mean")],
+                    *[F.col(f"final.{c}").alias(f"final_{c}") for c in ("rows", "min", "max", "mean")]))
 
-    return (measured(spark, folder).groupBy("sensor_id", utc_day().alias("day"))
-            .agg(*stats("first", early), *stats("final", F.col("temp"))).where("final_rows > first_rows"))
+
+def published_daily_stats(spark: SparkSession, out: str) -> DataFrame:
+    """The statistics in force that :func:`restated_daily_stats` wrote to ``out``."""
+    return read_upserted(spark, f"{out}/published", ["sensor_id", "day"])
 
 
 TEMP_STORE_CHANGES_SQL = f"""
@@ -164,16 +186,40 @@ def topic_asof_reading(spark: SparkSession, folder: str) -> DataFrame:
                                          F.col("known.ts").alias("table_ts"), F.col("known.temp").alias("table_temp"))
 
 
-def daily_feed_report(spark: SparkSession, folder: str) -> DataFrame:
+def feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line and message with its source and position, and either its reading
+    or the ``reason`` why it holds none."""
+    lines = parse_lines(load(spark, folder, "reading_lines"), "line", ("line_id",))
+    lines = lines.withColumn("source", F.lit("reading_lines")).withColumn("value", F.col("line").cast("binary")).drop("line")
+    texts = load(spark, folder, "sensor_messages").withColumn("text", utf8_text(F.col("value")))
+    sent = parse_lines(texts, "text", ("topic", "kafka_partition", "offset", "value")).drop("text").withColumn("source", F.lit("sensor_messages"))
+    valid = (F.col("source") == "reading_lines") | F.coalesce(is_utf8(F.col("value")), F.lit(True))
+    return lines.unionByName(sent, allowMissingColumns=True).withColumn(
+        "reason", F.when(~valid, "encoding").when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(~F.col("ts").between(0, LAST_SECOND), "timestamp"))
+
+
+def daily_feed_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One clean report per sensor and day from raw files and the raw topic:
-    parsed, ids unified, repeats dropped, summarised."""
-    lines = accepted(parse_lines(load(spark, folder, "reading_lines"), "line", ("line_id",))).where(F.col("ts").between(0, LAST_SECOND))
+    parsed, ids unified, repeats dropped, summarised.
+
+    Writes three tables to ``out``: ``quarantine`` (rejected records with source,
+    position and reason), ``readings`` (distinct readings and how often each came)
+    and ``report``, which is returned.
+    """
+    out = out or new_work_dir(spark, "feed_report")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    records = feed_records(spark, folder)
+    written(rejected(records).select("source", "line_id", "topic", "kafka_partition", "offset", "reason", "value"), "quarantine")
     name = F.translate(F.btrim("sensor_id", F.lit(" \t\u00a0")), string.ascii_uppercase, string.ascii_lowercase)
-    both = lines.select("sensor_id", "ts", "temp").union(message_readings(spark, folder).select("sensor_id", "ts", "temp"))
-    distinct = both.groupBy(name.alias("id"), "ts", "temp").agg(F.count("*").alias("n"))
-    return distinct.groupBy("id", utc_day().alias("day")).agg(
+    distinct = written(accepted(records).groupBy(name.alias("id"), "ts", "temp").agg(F.count("*").alias("n")), "readings")
+    return written(distinct.groupBy("id", utc_day().alias("day")).agg(
         F.count("*").alias("readings"), (F.sum("n") - F.count("*")).alias("repeats"), F.min("temp").alias("min_temp"),
-        F.max("temp").alias("max_temp"), F.avg("temp").alias("mean_temp"), F.count_if(F.col("temp") > 30.0).alias("hot"))
+        F.max("temp").alias("max_temp"), F.avg("temp").alias("mean_temp"), F.count_if(F.col("temp") > 30.0).alias("hot")), "report")
 
 
 TRANSFORM_SENSOR_FILE_SQL = f"""

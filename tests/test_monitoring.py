@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from tempest.plans import monitoring, sequences
-from tempest.plans.common import EVENT_OK_SQL
+from tempest.plans.common import EVENT_OK_SQL, UTC_DAY_SQL
 from tempest.sources.tables import read_table
 from tempest.streaming import jobs
 from tests.compare import assert_same, duck
@@ -58,6 +58,30 @@ def test_daily_report_counts_each_reading_once(spark, data_root):
     assert got == want
 
 
+def test_daily_report_sets_rejected_records_aside(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    report = monitoring.daily_feed_report(spark, folder, f"{scratch}/feed")
+    rejects = spark.read.parquet(f"{scratch}/feed/quarantine").collect()
+    taken = Counter(at for at, *_ in accepted_rows(spark, folder))
+    sent = Counter((r.topic, r.kafka_partition, r.offset) for r in read_table(spark, folder, "sensor_messages").collect())
+    sent[()] = read_table(spark, folder, "reading_lines").count()
+    assert rejects and all(r.reason for r in rejects)
+    assert Counter((r.topic, r.kafka_partition, r.offset) if r.line_id is None else () for r in rejects) == sent - taken
+    assert spark.read.parquet(f"{scratch}/feed/readings").count() == sum(r.readings for r in report.collect())
+    assert sorted(spark.read.parquet(f"{scratch}/feed/report").collect()) == sorted(report.collect())
+
+
+def test_late_readings_replace_published_rows(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    restated = monitoring.restated_daily_stats(spark, folder, out=f"{scratch}/days")
+    assert_same(restated, duck(folder), monitoring.RESTATED_DAILY_STATS_SQL)
+    assert_same(monitoring.published_daily_stats(spark, f"{scratch}/days"), duck(folder), f"""
+        SELECT sensor_id, {UTC_DAY_SQL} AS day, count(*) AS rows, min(temp) AS min, max(temp) AS max, avg(temp) AS mean
+        FROM readings WHERE {monitoring.MEASURED_SQL} GROUP BY 1, 2""")
+    first = spark.read.parquet(f"{scratch}/days/published/batch_id=0")
+    assert first.join(restated, ["sensor_id", "day"]).where("rows = first_rows AND mean = first_mean").count() == restated.where("first_rows > 0").count()
+
+
 def test_stream_alerts_survive_restarts(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     assert_same(jobs.stream_jump_alert(spark, folder), duck(folder), sequences.JUMP_ALERT_SQL)
