@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tempest.llm import byte_bpe, compression_classifier, decontamination, html_text, order_minhash, quality_rules, recompression, suffix_repeats, token_counts, training_order
 from tempest.llm.tables import read_corpus
+from tempest.session import new_work_dir
 
 
 def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,8 +40,9 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as fixed-size token records in training order."""
-    return training_order.training_order(read_corpus(spark, folder, "documents"), byte_bpe.multilingual_vocabulary())
+    """Every document as fixed-size token records in training order, written as shards."""
+    ordered = training_order.training_order(read_corpus(spark, folder, "documents"), byte_bpe.multilingual_vocabulary())
+    return training_order.written_records(ordered, new_work_dir(spark, "shards"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +81,7 @@ def sequences(docs: DataFrame, vocabulary: bytes, length: int) -> DataFrame:
 
 
 def training_order(docs: DataFrame, vocabulary: bytes, length: int = 512, shard_slots: int = 4096, seed: int = 1) -> DataFrame:
-    """All sequences with their ``slot``, range-partitioned and sorted by it.
+    """All sequences with their ``slot``, sorted by it and range-partitioned by shard.
 
     ``shard`` and ``position`` (in bytes) say where a record stands in the
     shards. Null and empty texts give one record that holds only end marks. The
@@ -111,7 +112,7 @@ def training_order(docs: DataFrame, vocabulary: bytes, length: int = 512, shard_
     shards = max(1, -(-total // shard_slots))
     return (placed.select("slot", F.floor(F.col("slot") / shard_slots).cast("int").alias("shard", metadata={"shards": shards}),
                           (F.col("slot") % shard_slots * 2 * length).alias("position"), "doc_id", "part", "n_tokens", "record")
-            .repartitionByRange(shards, "slot").sortWithinPartitions("slot"))
+            .repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot"))
 
 
 def write_shard(folder: str, number: int, data: bytes) -> None:
@@ -130,9 +131,9 @@ def write_shard(folder: str, number: int, data: bytes) -> None:
     store.move(partial, name)
 
 
-def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
-    """Write the records of :func:`training_order` as ``shard-<number>.bin`` in
-    ``folder``, a URI that all executors reach. Returns shard, records, bytes.
+def written_records(ordered: DataFrame, folder: str) -> DataFrame:
+    """The records of :func:`training_order`, each written to ``shard-<number>.bin``
+    in ``folder``, a URI that all executors reach, when the result is computed.
 
     A shard that already holds these bytes is left alone, so a run that was stopped
     goes on where it ended; one of another order, seed or corpus is replaced. A
@@ -147,10 +148,16 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
     if beyond := [n for n in names if (m := SHARD_NAME.fullmatch(n)) and int(m[1]) >= shards]:
         raise FileExistsError(f"{folder} holds {len(beyond)} shards of a longer run, such as {min(beyond)}")
 
-    def write(shard: pd.DataFrame) -> pd.DataFrame:
-        number, data = int(shard.shard.iloc[0]), b"".join(shard.sort_values("slot").record)
-        write_shard(folder, number, data)
-        return pd.DataFrame({"shard": [number], "n_records": [len(shard)], "n_bytes": [len(data)]})
+    def write(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("slot")
+        write_shard(folder, shard["shard"][0].as_py(), b"".join(shard["record"].to_pylist()))
+        return shard
 
     # a shard has a fixed number of slots, so a group has a fixed size
-    return ordered.select("shard", "slot", "record").groupBy("shard").applyInPandas(write, "shard int, n_records long, n_bytes long")
+    return ordered.groupBy("shard").applyInArrow(write, ordered.schema)
+
+
+def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
+    """Write the shards as :func:`written_records` does. Returns shard, records, bytes."""
+    return (written_records(ordered, folder).groupBy("shard")
+            .agg(F.count("*").alias("n_records"), F.sum(F.octet_length("record")).alias("n_bytes")))

@@ -1,5 +1,6 @@
 """Operators on whole tables, against brute force over small made-up rows."""
 
+import glob
 import hashlib
 import os
 import random
@@ -8,8 +9,9 @@ from collections import Counter, defaultdict
 import pytest
 
 import corpus_pipeline
-from tempest.llm import byte_bpe, compression_classifier, order_minhash, quality_rules, recompression, suffix_repeats, training_order
+from tempest.llm import byte_bpe, compression_classifier, order_minhash, quality_rules, queries, recompression, suffix_repeats, training_order
 from tempest.llm.tables import read_corpus
+from tempest.session import work_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, least string"
 
@@ -134,6 +136,17 @@ def test_shards_of_another_order_are_replaced(docs, scratch):
         training_order.write_shards(fewer, f"file://{folder}")
 
 
+def test_training_sequences_are_written(spark, data_root):
+    def shards():
+        return set(glob.glob(f"{work_root(spark).removeprefix('file:')}/tempest/shards-*/shard-*.bin"))
+
+    before = shards()
+    records = queries.training_sequences(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert [r.slot for r in records] == list(range(len(records)))
+    written = b"".join(open(name, "rb").read() for name in sorted(shards() - before))
+    assert written == b"".join(r.record for r in records)
+
+
 def test_pipeline_keeps_columns_and_handles_no_rows(spark, docs, data_root):
     folder = os.path.join(data_root, "sf0.001")
     for rows in (docs, docs.limit(0)):
