@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.llm import byte_bpe, compression_classifier, decontamination, html_text, order_minhash, quality_rules, recompression, suffix_repeats, token_counts, training_order
+from tempest.llm import byte_bpe, compression_classifier, decontamination, html_text, lexical_search, order_minhash, quality_rules, recompression, suffix_repeats, token_counts, training_order, vector_search, whitening
 from tempest.llm.tables import read_corpus
 from tempest.session import new_work_dir
 
@@ -67,3 +67,27 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id of its class of near duplicates."""
     return order_minhash.near_duplicates(read_corpus(spark, folder, "documents"))
+
+
+def benchmark_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.best_documents(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"), k=10)
+
+
+def _embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_corpus(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most similar vectors for every vector whose id is divisible by 20."""
+    vectors = _embeddings(spark, folder)
+    found = vector_search.most_similar(vectors.where("id % 20 = 0"), vectors, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four strongest principal components, scaled to variance
+    one. A deviation beyond a long is null."""
+    found = whitening.whitened(_embeddings(spark, folder))
+    return found.select(F.col("id").alias("vec_id"), "component", "n", F.expr("try_cast(deviation AS BIGINT)").alias("deviation"),
+                        "whitened", "explained", "identity_error")

@@ -30,7 +30,12 @@ BENCHMARK = T.StructType([
     T.StructField("item_id", T.LongType()),
     T.StructField("text", T.StringType()),
 ])
-SCHEMAS = {"documents": DOCUMENTS, "labels": LABELS, "pages": PAGES, "benchmark": BENCHMARK}
+EMBEDDINGS = T.StructType([
+    T.StructField("vec_id", T.LongType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+    T.StructField("label", T.IntegerType()),
+])
+SCHEMAS = {"documents": DOCUMENTS, "labels": LABELS, "pages": PAGES, "benchmark": BENCHMARK, "embeddings": EMBEDDINGS}
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
