@@ -130,14 +130,19 @@ def encoder(vocabulary: bytes) -> ByteBpe:
 
 
 def encode_text(docs: DataFrame, vocabulary: bytes, text: str = "text") -> Column:
-    """The ids of ``text`` as an array; empty for null and empty texts."""
+    """``ids``, the ids of ``text``, and ``decoded``, the bytes that they stand for.
+    Both are empty for null and empty texts.
+
+    One step does both, so that a task keeps only one encoder in memory.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = encoder(shared.value)
         for texts in batches:
-            yield pd.Series(list(bpe.encode_all(list(texts))), dtype=object)
+            ids = list(bpe.encode_all(list(texts)))
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": [bpe.decode(x.tolist()) for x in ids]})
 
     return encode(F.col(text))
 
@@ -148,26 +153,27 @@ def decode_ids(docs: DataFrame, vocabulary: bytes, ids: str = "ids") -> Column:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = encoder(shared.value)
+        tokens = read_ranks(shared.value)
         for lists in batches:
-            yield pd.Series([bpe.decode([] if x is None else x.tolist()) for x in lists])
+            yield pd.Series([b"" if x is None else b"".join(map(tokens.__getitem__, x.tolist())) for x in lists])
 
     return decode(F.col(ids))
 
 
 def round_trip(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """Per document the number of ids, a digest of the ids and one of the decoded bytes."""
-    encoded = docs.select("doc_id", encode_text(docs, vocabulary).alias("ids"))
+    """Per document the number of ids, a digest of the ids and one of the decoded
+    bytes. Repeated rows give repeated results; columns other than ``doc_id`` are left out."""
+    encoded = docs.select("doc_id", encode_text(docs, vocabulary).alias("e")).select("doc_id", "e.*")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                          F.sha2(decode_ids(docs, vocabulary), 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def encoded(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``intact``: whether the ids decode to the text."""
-    ids = docs.select("doc_id", "text", encode_text(docs, vocabulary).alias("ids"))
-    return ids.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
-                      (decode_ids(docs, vocabulary) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("intact"))
+    both = docs.select("doc_id", "text", encode_text(docs, vocabulary).alias("e")).select("doc_id", "text", "e.*")
+    return both.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
+                       (F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("intact"))
 
 
 def multilingual_vocabulary(folder: str | None = None) -> bytes:

@@ -5,14 +5,16 @@ looks like: one for calling it content and one for calling it boilerplate.
 They are the capacities of its edges to the two terminals of a flow network.
 Blocks that follow each other are joined by edges that are stronger the closer
 they stand in the document tree, so that neighbours tend to get the same label.
-The maximum flow finds the labels with the lowest total cost.
+The maximum flow finds the labels with the lowest total cost. Since the blocks
+form a row, one walk along it carries the whole flow.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -55,17 +57,11 @@ class Node:
     hidden: bool = False
     #: The nearest element, this one included, that looks like boilerplate.
     mark: Node | None = None
+    #: How many elements around this one, itself included, look like boilerplate.
+    marks: int = 0
     #: The outermost article or main element around this one, or itself.
     article: Node | None = None
 
-    def marks(self) -> list[Node]:
-        """All elements around this one, itself included, that look like boilerplate."""
-        found, node = [], self.mark
-        while node is not None:
-            found.append(node)
-            node = node.parent.mark
-        return found
-
 
 @dataclass
 class Block:
@@ -83,13 +79,23 @@ class PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.node = Node("", None, 0)
+        self.open = Counter()
         self.links = 0
         self.blocks: list[Block] = []
         self.fresh = True
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![...>`` as a comment, whatever it holds."""
+        return self.parse_bogus_comment(i, report)
+
+    def leave(self) -> None:
+        """Ends the innermost open element."""
+        self.open[self.node.tag] -= 1
+        self.node = self.node.parent
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.node.tag == "head" and tag not in HEAD:
-            self.node = self.node.parent
+            self.leave()
         if tag in INLINE:
             if tag == "br":
                 self.handle_data(" ")
@@ -100,13 +106,14 @@ class PageReader(HTMLParser):
             return
         ends = SELF_ENDING.get(tag, set()) | ({"p"} if tag in SECTIONS else set())
         if self.node.tag in ends:
-            self.node = self.node.parent
+            self.leave()
         up = self.node
         names = {w for key, value in attrs if key in ("class", "id", "role") and value for w in NAME_WORD.findall(value.lower())}
         page_header = tag == "header" and up.article is None
-        self.node = node = Node(tag, up, up.depth + 1, up.hidden or tag in HIDDEN, up.mark, up.article)
+        self.node = node = Node(tag, up, up.depth + 1, up.hidden or tag in HIDDEN, up.mark, up.marks, up.article)
+        self.open[tag] += 1
         if tag in BOILERPLATE or page_header or names & BOILERPLATE_NAMES and tag not in ("html", "body", "article", "main"):
-            node.mark = node
+            node.mark, node.marks = node, up.marks + 1
         if tag in CONTENT and up.article is None:
             node.article = node
 
@@ -115,16 +122,15 @@ class PageReader(HTMLParser):
             self.links = max(0, self.links - (tag == "a"))
             return
         self.fresh = True
-        node = self.node
-        while node is not None and node.tag != tag:
-            node = node.parent
-        if node is not None and node.parent is not None:
-            self.node = node.parent
+        if self.open[tag]:
+            while self.node.tag != tag:
+                self.leave()
+            self.leave()
             self.links = 0
 
     def handle_data(self, data: str) -> None:
         if self.node.tag == "head" and not data.isspace():
-            self.node = self.node.parent
+            self.leave()
         if self.node.hidden:
             return
         if self.fresh:
@@ -137,6 +143,14 @@ class PageReader(HTMLParser):
             self.blocks[-1].linked += len(data) if self.links else 0
 
 
+def outward(node: Node) -> Iterator[Node]:
+    """The elements around ``node``, itself included, that look like boilerplate."""
+    mark = node.mark
+    while mark is not None:
+        yield mark
+        mark = mark.parent.mark
+
+
 def page_wrappers(found: list[tuple[Block, str]]) -> set[int]:
     """Identities of the elements that look like boilerplate but wrap the page's
     main text, such as a form around the whole page or a frame named after its sidebar.
@@ -151,47 +165,80 @@ def page_wrappers(found: list[tuple[Block, str]]) -> set[int]:
         if (top := block.node.article) is not None:
             articles[id(top)] = top, articles.get(id(top), (top, 0))[1] + len(text)
     if articles:
-        node, size = min(articles.values(), key=lambda a: (a[0].tag != "main", len(a[0].marks()), -a[1]))
-        outside = sum(max(0, len(text) - b.linked) for b, text in found if len(b.node.marks()) < len(node.marks()))
+        node, size = min(articles.values(), key=lambda a: (a[0].tag != "main", a[0].marks, -a[1]))
+        outside = sum(max(0, len(text) - b.linked) for b, text in found if b.node.marks < node.marks)
         if node.tag == "main" or size > outside:
-            return {id(m) for m in node.marks()}
+            return {id(m) for m in outward(node)}
+    # text by the innermost such element, then by all that hold it
+    own: dict[int | None, int] = Counter()
+    marks: dict[int, Node] = {}
+    for block, text in found:
+        own[id(block.node.mark) if block.node.mark else None] += max(0, len(text) - block.linked)
+        for mark in outward(block.node):
+            if id(mark) in marks:
+                break
+            marks[id(mark)] = mark
+    sizes, inner = Counter(own), {}
+    for mark in sorted(marks.values(), key=lambda m: -m.marks):
+        around = mark.parent.mark
+        inner.setdefault(id(around) if around else None, []).append(mark)
+        if around:
+            sizes[id(around)] += sizes[id(mark)]
     wrappers: set[int] = set()
-    while True:
-        plain, held = 0, {}
-        for block, text in found:
-            left = [m for m in block.node.marks() if id(m) not in wrappers]
-            own = max(0, len(text) - block.linked)
-            if left:
-                held[id(left[-1])] = left[-1], held.get(id(left[-1]), (None, 0))[1] + own
-            else:
-                plain += own
-        if plain or not held:
-            return wrappers
-        node, size = max(held.values(), key=lambda h: h[1])
+    outermost: list[tuple[int, int, Node]] = []
+    plain, opened = own[None], inner.get(None, [])
+    while not plain:
+        for mark in opened:
+            heappush(outermost, (-sizes[id(mark)], id(mark), mark))
+        if not outermost:
+            break
+        size, _, node = heappop(outermost)
         if not size or node.tag in BOILERPLATE - {"form"} or node.tag == "header":
-            return wrappers
+            break
         wrappers.add(id(node))
+        plain, opened = own[id(node)], inner.get(id(node), [])
+    return wrappers
 
 
-def costs(block: Block, text: str, wrappers: set[int]) -> tuple[float, float]:
+class Costs:
     """What it costs to call a block boilerplate, and to call it content."""
-    if any(id(m) not in wrappers for m in block.node.marks()):
-        return 0.0, CERTAIN
-    if block.node.article is not None:
-        return CERTAIN / 2, 0.0
-    words = text.count(" ") + 1
-    linked = min(1.0, block.linked / max(1, len(text)))
-    heading = block.node.tag in ("h1", "h2", "h3", "h4", "h5", "h6")
-    as_boilerplate = min(6.0, words / 8) * (1 - linked) + 2.0 * (block.node.tag == "p") + 1.5 * heading
-    as_content = 2.0 + 5.0 * linked + 1.0 * (block.node.tag in ("li", "td"))
-    return as_boilerplate, as_content
+
+    def __init__(self, wrappers: set[int]):
+        self.wrappers = wrappers
+        self.known: dict[int, bool] = {}
+
+    def in_boilerplate(self, node: Node) -> bool:
+        """Whether an element that is no wrapper marks ``node`` as boilerplate."""
+        passed, found = [], False
+        for mark in outward(node):
+            if id(mark) in self.known:
+                found = self.known[id(mark)]
+                break
+            passed.append(id(mark))
+            if id(mark) not in self.wrappers:
+                found = True
+                break
+        self.known.update(dict.fromkeys(passed, found))
+        return found
+
+    def of(self, block: Block, text: str) -> tuple[float, float]:
+        if self.in_boilerplate(block.node):
+            return 0.0, CERTAIN
+        if block.node.article is not None:
+            return CERTAIN / 2, 0.0
+        words = text.count(" ") + 1
+        linked = min(1.0, block.linked / max(1, len(text)))
+        heading = block.node.tag in ("h1", "h2", "h3", "h4", "h5", "h6")
+        as_boilerplate = min(6.0, words / 8) * (1 - linked) + 2.0 * (block.node.tag == "p") + 1.5 * heading
+        as_content = 2.0 + 5.0 * linked + 1.0 * (block.node.tag in ("li", "td"))
+        return as_boilerplate, as_content
 
 
 def closeness(a: Node, b: Node) -> float:
     """Strength of the edge between neighbouring blocks: halved for each step
-    between them in the tree."""
+    between them in the tree. Beyond 60 steps nothing is left of it."""
     steps = 0
-    while a is not b:
+    while a is not b and steps < 60:
         if a.depth >= b.depth:
             a = a.parent
         else:
@@ -200,47 +247,23 @@ def closeness(a: Node, b: Node) -> float:
     return 4.0 / 2 ** max(0, steps - 2)
 
 
-def source_side(size: int, source: list[float], sink: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
-    """Which nodes stay with the source in a minimum cut. Node capacities from
-    the source and to the sink, and undirected edges with their capacities."""
-    s, t = size, size + 1
-    heads: list[list[int]] = [[] for _ in range(size + 2)]
-    to: list[int] = []
-    room: list[float] = []
-
-    def link(a: int, b: int, forth: float, back: float) -> None:
-        for x, y, capacity in ((a, b, forth), (b, a, back)):
-            heads[x].append(len(to))
-            to.append(y)
-            room.append(capacity)
-
-    for i in range(size):
-        both = min(source[i], sink[i])  # flows straight through
-        if source[i] > both:
-            link(s, i, source[i] - both, 0.0)
-        elif sink[i] > both:
-            link(i, t, sink[i] - both, 0.0)
-    for a, b, capacity in edges:
-        link(a, b, capacity, capacity)
-    while True:
-        came = {s: -1}
-        queue = deque([s])
-        while queue and t not in came:
-            node = queue.popleft()
-            for e in heads[node]:
-                if room[e] > 1e-9 and to[e] not in came:
-                    came[to[e]] = e
-                    queue.append(to[e])
-        if t not in came:
-            return [i in came for i in range(size)]
-        path, node = [], t
-        while node != s:
-            path.append(came[node])
-            node = to[came[node] ^ 1]
-        flow = min(room[e] for e in path)
-        for e in path:
-            room[e] -= flow
-            room[e ^ 1] += flow
+def source_side(source: list[float], sink: list[float], edges: list[float]) -> list[bool]:
+    """Which nodes of a row stay with the source in a minimum cut. ``edges`` holds the
+    capacities between each node and the next.
+
+    The flow that a node gets from the source and cannot pass to the sink goes on to
+    the next node, as far as their edge allows; a node that can take more asks for it
+    in the same way. What is left at a node then tells its side, or else its neighbour does.
+    """
+    left, passed = [], 0.0
+    for given, taken, edge in zip(source, sink, [*edges, 0.0]):
+        left.append(given - taken + passed)
+        passed = max(-edge, min(edge, left[-1]))
+    sides, later = [], False
+    for rest, edge in zip(reversed(left), reversed([*edges, 0.0])):
+        later = rest > edge + 1e-9 or later and rest > 1e-9 - edge
+        sides.append(later)
+    return sides[::-1]
 
 
 def main_text(html: str | None) -> str:
@@ -253,10 +276,9 @@ def main_text(html: str | None) -> str:
     found = [(b, text) for b in reader.blocks if (text := b.text())]
     if not found:
         return ""
-    wrappers = page_wrappers(found)
-    capacities = [costs(b, text, wrappers) for b, text in found]
-    edges = [(i, i + 1, closeness(found[i][0].node, found[i + 1][0].node)) for i in range(len(found) - 1)]
-    kept = source_side(len(found), [c[0] for c in capacities], [c[1] for c in capacities], edges)
+    costs = Costs(page_wrappers(found))
+    source, sink = zip(*(costs.of(b, text) for b, text in found))
+    kept = source_side(source, sink, [closeness(a.node, b.node) for (a, _), (b, _) in zip(found, found[1:])])
     return "\n".join(text for (_, text), keep in zip(found, kept) if keep)
 
 

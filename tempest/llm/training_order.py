@@ -1,6 +1,6 @@
 """Token sequences written in the order in which training reads them.
 
-Tokenised documents are cut into sequences of fixed length. A keyed Feistel
+Tokenised documents follow each other in sequences of fixed length. A keyed Feistel
 network permutes the numbers of all sequences: walking its cycles keeps every
 number below the number of sequences, so each sequence gets one slot and each
 slot one sequence, without a sort key per row or a shuffle buffer. Rows are
@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempest.llm.byte_bpe import encoder
+from tempest.llm.byte_bpe import PATTERN, read_ranks
 from tempest.session import new_work_dir
 
 ROUNDS = 4
+RECORDS = "pieces array<struct<doc_id: long, skipped: long, at: int, n: int>>, n_tokens int, record binary"
 SHARD_NAME = re.compile(r"shard-(\d{8,})\.bin")
 #: Up to this many files, their starts (a name and a number each) go to every task.
 BROADCAST_FILES = 100_000
@@ -54,45 +55,78 @@ def slots(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+class Packer:
+    """Lays documents one after the other into records of ``length`` ids."""
+
+    def __init__(self, length: int, end: int):
+        self.length, self.end = length, end
+        self.start()
+
+    def start(self) -> None:
+        self.ids, self.pieces, self.used = np.full(self.length, self.end, np.uint16), [], 0
+
+    def record(self) -> tuple[list, int, bytes]:
+        out = self.pieces, self.used, self.ids.tobytes()
+        self.start()
+        return out
+
+    def add(self, doc_id: int | None, ids: np.ndarray) -> Iterator[tuple[list, int, bytes]]:
+        """Takes a document and gives the records that it fills."""
+        done = 0
+        while done < len(ids):
+            n = min(len(ids) - done, self.length - self.used)
+            self.ids[self.used: self.used + n] = ids[done: done + n]
+            self.pieces.append({"doc_id": doc_id, "skipped": done, "at": self.used, "n": n})
+            self.used, done = self.used + n, done + n
+            if self.used == self.length:
+                yield self.record()
+
+
 def sequences(docs: DataFrame, vocabulary: bytes, length: int) -> DataFrame:
-    """Each text as tokens and an end mark, cut into records of ``length`` 16-bit
-    ids. The end mark is the first free id; it also fills the last record."""
+    """All texts as tokens with an end mark after each, in records of ``length`` 16-bit
+    ids. The end mark is the first free id; it also fills the last record of a task."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = encoder(shared.value)
-        end = len(bpe.tokens)
-        for docs in batches:
-            rows = []
-            for doc_id, ids in zip(docs.doc_id, bpe.encode_all(list(docs.text))):
-                whole = np.full(-(-(len(ids) + 1) // length) * length, end, np.uint16)
-                whole[: len(ids)] = ids
-                rows += [(doc_id, i // length, min(length, len(ids) + 1 - i), whole[i: i + length].tobytes())
-                         for i in range(0, len(whole), length)]
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import tiktoken
+
+        tokens = read_ranks(shared.value)
+        encode = tiktoken.Encoding("records", pat_str=PATTERN, special_tokens={}, mergeable_ranks={t: i for i, t in enumerate(tokens)}).encode_to_numpy
+        packer, rows = Packer(length, len(tokens)), []
+
+        def table() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["pieces", "n_tokens", "record"])
+
+        kinds = (pa.list_(pa.struct([("doc_id", pa.int64()), ("skipped", pa.int64()), ("at", pa.int32()), ("n", pa.int32())])), pa.int32(), pa.binary())
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                rows += packer.add(doc_id, np.append(encode(text.as_py() or "", disallowed_special=()), len(tokens)))
                 if len(rows) > 5000:
-                    yield pd.DataFrame(rows, columns=["doc_id", "part", "n_tokens", "record"])
+                    yield table()
                     rows = []
-            yield pd.DataFrame(rows, columns=["doc_id", "part", "n_tokens", "record"])
+        if packer.used:
+            rows.append(packer.record())
+        if rows:
+            yield table()
 
-    # ids can be null, which pandas would turn into floats
-    named = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-    return (named.mapInPandas(cut, "doc_id string, part int, n_tokens int, record binary")
-            .withColumn("doc_id", F.col("doc_id").cast("long")))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, RECORDS)
 
 
 def training_order(docs: DataFrame, vocabulary: bytes, length: int = 512, shard_slots: int = 4096, seed: int = 1) -> DataFrame:
     """All sequences with their ``slot``, sorted by it and range-partitioned by shard.
 
     ``shard`` and ``position`` (in bytes) say where a record stands in the
-    shards. Null and empty texts give one record that holds only end marks. The
-    sequences are written once to the shared work folder, where their file and
-    row number them the same way however often a task is repeated.
+    shards. ``pieces`` tells which documents it holds: ``n`` tokens of ``doc_id`` from
+    place ``at`` on, after ``skipped`` tokens in earlier records. ``n_tokens`` counts
+    them all. Null and empty texts are an end mark alone; repeated rows are written
+    as often as they stand. The sequences are written once to the shared work folder,
+    where their file and row number them the same way however often a task is repeated.
     """
     if len(vocabulary.splitlines()) > 65_535:
         raise ValueError("records hold 16-bit ids; this vocabulary has more")
     spark = docs.sparkSession
     path = new_work_dir(spark, "sequences")
-    sequences(docs, vocabulary, length).write.parquet(path)
+    sequences(docs, vocabulary, length).write.option("compression", "zstd").parquet(path)
     stored = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     # one row per written file: a small table, however large the files are
     files = sorted((r.file, r.n) for r in stored.groupBy("file").agg(F.count("*").alias("n")).collect())
@@ -111,7 +145,7 @@ def training_order(docs: DataFrame, vocabulary: bytes, length: int = 512, shard_
     placed = stored.join(first, "file").withColumn("slot", slot(F.col("start") + F.col("row")))
     shards = max(1, -(-total // shard_slots))
     return (placed.select("slot", F.floor(F.col("slot") / shard_slots).cast("int").alias("shard", metadata={"shards": shards}),
-                          (F.col("slot") % shard_slots * 2 * length).alias("position"), "doc_id", "part", "n_tokens", "record")
+                          (F.col("slot") % shard_slots * 2 * length).alias("position"), "pieces", "n_tokens", "record")
             .repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot"))
 
 

@@ -118,7 +118,10 @@ def test_shards_hold_every_sequence_once(spark, docs, rows, scratch):
         with open(f"{scratch}/shards/shard-{r.shard:08d}.bin", "rb") as f:
             f.seek(r.position)
             record = memoryview(f.read(128)).cast("H").tolist()
-        texts[r.doc_id][r.part] = record[: r.n_tokens]
+        assert record[r.n_tokens:] == [len(bpe.tokens)] * (64 - r.n_tokens) and sum(p.n for p in r.pieces) == r.n_tokens
+        for p in r.pieces:
+            texts[p.doc_id][p.skipped] = record[p.at: p.at + p.n]
+    assert sum(r.n_tokens < 64 for r in placed) <= docs.rdd.getNumPartitions()
     for doc_id, text, *_ in rows:
         ids = [i for part in sorted(texts[doc_id]) for i in texts[doc_id][part]]
         assert ids[-1] == len(bpe.tokens) and bpe.decode(ids[:-1]) == (text or "").encode()

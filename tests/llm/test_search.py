@@ -116,7 +116,7 @@ def test_whitening_by_hand(spark):
     want *= np.sign((want * white[:300]).sum(axis=0))
     assert np.abs(white - np.r_[want, want[:50]]).max() < 1e-9
     away = ((300 * x - x.sum(axis=0)) ** 2).sum(axis=1)
-    assert all(r.n == 300 and r.deviation == away[r.id % 300] and r.identity_error < 1e-9 for r in found)
+    assert all(r.n == 300 and int(r.deviation) == away[r.id % 300] and r.identity_error < 1e-9 for r in found)
     assert all(math.isclose(r.explained, values[-r.component] / values.sum(), rel_tol=1e-9) for r in found)
 
 

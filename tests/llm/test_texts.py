@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -117,13 +118,13 @@ def test_minimum_cut_costs_least():
     for _ in range(100):
         n = rng.randrange(1, 8)
         source, sink = ([rng.randrange(6) for _ in range(n)] for _ in range(2))
-        links = [(i, i + 1, rng.randrange(4)) for i in range(n - 1)]
+        links = [rng.randrange(4) for _ in range(n - 1)]
 
         def cost(side):
-            return (sum(sink[i] if side[i] else source[i] for i in range(n)) + sum(c for a, b, c in links if side[a] != side[b]))
+            return (sum(sink[i] if side[i] else source[i] for i in range(n)) + sum(c for i, c in enumerate(links) if side[i] != side[i + 1]))
 
         best = min(cost([m >> i & 1 for i in range(n)]) for m in range(1 << n))
-        assert cost(source_side(n, source, sink, links)) == best
+        assert cost(source_side(source, sink, links)) == best
 
 
 def test_main_text_leaves_boilerplate_out():
@@ -156,3 +157,24 @@ def test_articles_in_boilerplate_stay_out():
     assert main_text(page) == text
     assert main_text("<footer><p>All rights are reserved by the owner of this page, whoever that may be in the end.</p></footer>") == ""
 
+
+
+def test_any_markup_is_read():
+    """Random pieces of broken markup, made up for the test."""
+    rng = random.Random(1)
+    pieces = ["<![foo[ x ]]>", "a <![ b", "<![CDATA[ x > y ]]>", "<!x>", "<!", "<", ">", "</", "</p", "<p", "<p>", "<div class=ad>", "</div>", "<form>",
+              "text", "<!--", "-->", "<?x", "&amp", "&#x;", "&#0;", "<script>", "</script>", "<a href='", '"', "<head>", "<article>", "</x>"]
+    for _ in range(3000):
+        main_text("".join(rng.choice(pieces) for _ in range(rng.randrange(30))))
+    assert main_text("<article><p>One</p><![foo[ x ]]><p>Two</p></article>") == "One\nTwo"
+
+
+@pytest.mark.parametrize("page", [
+    "<p>Some words here and there</p><nav><a>x</a></nav>" * 8000,
+    "<form>" * 2000 + "<p>Some words here and there</p>" * 8000,
+    "<div>" * 20000 + "<p>text</p></x>" * 5000,
+])
+def test_long_and_deep_pages_take_time_in_proportion(page):
+    began = time.process_time()
+    main_text(page)
+    assert time.process_time() - began < 5
