@@ -65,17 +65,13 @@ def work_root(spark: SparkSession) -> str:
     setting is required, because a machine-local folder would not survive the
     loss of an executor.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not _is_local(spark):
+    if context.getCheckpointDir() is None:
+        if not root and not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="tempest-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="tempest-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -9,8 +9,6 @@ from tempest.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", app_name="tempest-tests", shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tempest-tests-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

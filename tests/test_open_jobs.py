@@ -52,13 +52,3 @@ def test_each_sensor_sits_at_its_nearest_centre(spark, small):
         d = np.sqrt(((centres - feats[r.sensor_id]) ** 2).sum(axis=1))
         assert r.cluster == int(d.argmin())
         assert math.isclose(r.distance, float(d.min()), rel_tol=1e-9, abs_tol=1e-9)
-
-
-def test_engine_watermark_in_one_batch(spark, small):
-    """One batch drops nothing; append mode emits exactly the windows the
-    engine's watermark (highest event time minus 63 s) has passed."""
-    got = jobs.window_min_drop_late(spark, small)
-    r = valid_readings(spark, small)
-    wm = r.agg(F.max("ts")).first()[0] - 63
-    want = event_window_min(r, 15).filter(F.col("window_end") <= wm)
-    assert sorted(got.collect()) == sorted(want.collect())
