@@ -72,6 +72,17 @@ class Ranges:
         return (self.sums[size:] - self.sums[:-size]) * self.down[: len(self.sums) - size]
 
 
+_LETTERS = mix(np.arange(256, dtype=np.uint64), 77)
+_BLANK = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+
+
+def word_names(text: bytes) -> np.ndarray:
+    """A name for each word between ASCII white space, all in a few array operations."""
+    letters = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(_BLANK[letters].astype(np.int8), prepend=1, append=1))
+    return mix(Ranges(_LETTERS[letters])(edges[::2], edges[1::2]))
+
+
 def sliding(values: np.ndarray, size: int, combine=np.minimum) -> np.ndarray:
     """The least (or greatest) of every ``size`` consecutive values."""
     width = 1

@@ -21,13 +21,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempest.llm.hashing import Ranges, WordHashes, mix
+from tempest.llm.hashing import Ranges, mix, word_names
 from tempest.llm.tables import stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Shingles are counted in so many cells to tell rare ones from frequent ones.
-CELL_BITS = 20
 #: One odd factor per hash function: names are hashes, which a factor reorders.
 FUNCTIONS = mix(np.arange(14, dtype=np.uint64), 21) | np.uint64(1)
 
@@ -104,25 +102,24 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return common >= SIMILARITY * (len(x) + len(y) - common)
 
 
-def hashed(text: str, hashes: WordHashes) -> np.ndarray:
-    return hashes.of((text or "").encode("utf-8", "replace").split())
+def named(text: str | None) -> np.ndarray:
+    """The words of a text as names."""
+    return word_names((text or "").encode("utf-8", "replace"))
 
 
 def sketches(docs: DataFrame) -> DataFrame:
     """``doc_id``, the digest of its words and its sketches; texts without words are left out."""
     @F.pandas_udf("whole long, check long, n int, sketches array<long>")
-    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def read(texts: pd.Series) -> pd.DataFrame:
         import xxhash
 
-        hashes = WordHashes()
-        for texts in batches:
-            rows = []
-            for text in texts:
-                raw = (text or "").encode("utf-8", "replace").split()
-                digest = xxhash.xxh3_128_digest(b" ".join(raw))
-                whole = (int.from_bytes(digest[i: i + 8], "little", signed=True) for i in (0, 8))
-                rows.append((*whole, len(raw), sketch(hashes.of(raw)) if raw else FUNCTIONS[:0].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["whole", "check", "n", "sketches"])
+        rows = []
+        for text in texts:
+            words = named(text)
+            digest = xxhash.xxh3_128_digest(words.tobytes())
+            whole = (int.from_bytes(digest[i: i + 8], "little", signed=True) for i in (0, 8))
+            rows.append((*whole, len(words), sketch(words) if len(words) else FUNCTIONS[:0].view(np.int64)))
+        return pd.DataFrame(rows, columns=["whole", "check", "n", "sketches"])
 
     return docs.where("doc_id IS NOT NULL").select("doc_id", read("text").alias("s")).select("doc_id", "s.*").where("n > 0")
 
@@ -163,11 +160,11 @@ def candidates(heads: DataFrame) -> DataFrame:
 def undecided(heads: DataFrame, classes: DataFrame) -> DataFrame:
     """``doc_id`` and ``class`` of the documents that agree on a sketch with
     documents of other classes and were not compared with all of them."""
-    named = (heads.join(classes, heads.doc_id == classes.node, "left")
+    held = (heads.join(classes, heads.doc_id == classes.node, "left")
              .select("doc_id", F.coalesce("least", "doc_id").alias("class"), F.posexplode("sketches").alias("band", "name")))
-    mixed = (named.groupBy("band", "name").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
+    mixed = (held.groupBy("band", "name").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
              .where("size > 2 AND low < high").select("band", "name"))
-    return named.join(mixed, ["band", "name"]).select("doc_id", "class").distinct()
+    return held.join(mixed, ["band", "name"]).select("doc_id", "class").distinct()
 
 
 def rare_shingles(texts: DataFrame) -> DataFrame:
@@ -176,35 +173,23 @@ def rare_shingles(texts: DataFrame) -> DataFrame:
 
     Texts are similar only if the first shingle that they share, in an order that
     is the same for all, leaves enough others behind it. Any order gives all
-    pairs; rare shingles first gives few others.
+    pairs; rare shingles first gives few others. Shingles of one text alone come
+    first and pair it with none, so they are only counted.
     """
-    def distinct(text: str, hashes: WordHashes) -> np.ndarray:
-        return np.unique(shingles(hashed(text, hashes)))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, cells = WordHashes(), np.zeros(1 << CELL_BITS, np.int64)
-        for rows in batches:
-            for text in rows.text:
-                np.add.at(cells, distinct(text, hashes) >> np.uint64(64 - CELL_BITS), 1)
-        used = np.flatnonzero(cells)
-        yield pd.DataFrame({"cell": used, "n": cells[used]})
-
-    counted = texts.select("text").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << CELL_BITS, np.int64)
-    counts[counted.cell.to_numpy(np.int64)] = counted.n
-    shared = texts.sparkSession.sparkContext.broadcast(counts)
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for rows in batches:
-            for doc_id, label, text in zip(rows.doc_id, rows["class"], rows.text):
-                names = distinct(text, hashes)
-                n = len(names)
-                order = np.lexsort((names, shared.value[names >> np.uint64(64 - CELL_BITS)]))
-                first = names[order[: int(n * (1 - SIMILARITY) + 1e-6) + 1]]
-                yield pd.DataFrame({"token": first.view(np.int64), "doc_id": doc_id, "class": label, "n": n, "rest": n - np.arange(len(first))})
-
-    return texts.select("doc_id", "class", "text").mapInPandas(read, "token long, doc_id long, class long, n long, rest long")
+    @F.pandas_udf("array<long>")
+    def distinct(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(shingles(named(text))).view(np.int64) for text in texts], dtype=object)
+
+    held = stored(texts.select("doc_id", "class", distinct("text").alias("tokens")), "shingles")
+    rows = held.select("doc_id", "class", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    counts = rows.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1")
+    # one row per text again: as many entries as it has shingles
+    shared = (rows.join(counts, "token").groupBy("doc_id", "class", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("texts", "token"))).alias("tokens"))
+              .withColumn("alone", F.col("n") - F.size("tokens")))
+    first = F.floor(F.col("n") * (1 - SIMILARITY) + 1e-6).cast("int") + 1 - F.col("alone")
+    return (shared.where(first > 0).select("doc_id", "class", "n", "alone", F.posexplode(F.slice("tokens", F.lit(1), first)).alias("at", "t"))
+            .select("t.token", "doc_id", "class", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("rest")))
 
 
 def pairs_across(rare: DataFrame) -> DataFrame:
@@ -223,10 +208,8 @@ def pairs_across(rare: DataFrame) -> DataFrame:
 def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose texts are similar."""
     @F.pandas_udf("boolean")
-    def alike(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        hashes = WordHashes()
-        for one, other in batches:
-            yield pd.Series([similar(hashed(x, hashes), hashed(y, hashes)) for x, y in zip(one, other)], dtype=bool)
+    def alike(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([similar(named(x), named(y)) for x, y in zip(one, other)], dtype=bool)
 
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
     texts = ends.join(docs.select("doc_id", "text"), "doc_id")
