@@ -141,8 +141,10 @@ def encode_text(docs: DataFrame, vocabulary: bytes, text: str = "text") -> Colum
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = encoder(shared.value)
         for texts in batches:
-            ids = list(bpe.encode_all(list(texts)))
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": [bpe.decode(x.tolist()) for x in ids]})
+            # the results of a whole batch take several times its memory
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                ids = list(bpe.encode_all(list(texts[i: i + TEXTS_AT_ONCE])))
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": [bpe.decode(x.tolist()) for x in ids]})
 
     return encode(F.col(text))
 
