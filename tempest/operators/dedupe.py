@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_KEPT_BY_GROUPING = (T.IntegralType, T.StringType, T.BinaryType, T.BooleanType, T.DateType, T.TimestampType)
 
 
 def keep_first_copy(df: DataFrame, copy_keys: list[str], order: str) -> DataFrame:
@@ -17,10 +20,11 @@ def keep_first_copy(df: DataFrame, copy_keys: list[str], order: str) -> DataFram
     Nulls equal nulls and NaN equals NaN, as in Spark grouping. All columns of
     the kept row are returned unchanged.
     """
-    # grouping turns -0.0 into 0.0, so the keys are taken from the kept row as well
+    # grouping turns -0.0 into 0.0, so only whole numbers, texts and times are taken from the keys
+    exact = {c: f"_key{i}" for i, c in enumerate(copy_keys) if isinstance(df.schema[c].dataType, _KEPT_BY_GROUPING)}
     keys = [F.col(c).alias(f"_key{i}") for i, c in enumerate(copy_keys)]
-    first = [F.min(order).alias(order) if c == order else F.min_by(c, order).alias(c) for c in df.columns]
-    return df.groupBy(*keys).agg(*first).select(*df.columns)
+    first = [F.min(order).alias(order) if c == order else F.min_by(c, order).alias(c) for c in df.columns if c not in exact]
+    return df.groupBy(*keys).agg(*first).withColumnsRenamed({k: c for c, k in exact.items()}).select(*df.columns)
 
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:

@@ -16,11 +16,17 @@ splits each key into chunks of consecutive order values:
    once.
 
 With fewer rows than ``rows_per_chunk`` there is a single chunk and no join.
+
+Where each row's state follows from the one before, such as a timer that is held
+or cleared, :func:`fold_chunks` composes whole chunks instead: a chunk is scanned
+for every state that it may begin with, and a fold over the short list of a key's
+chunks tells which one it was. That takes one scan however the states are chained.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
@@ -263,6 +269,23 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Sca
     return j.withColumns(out_cols).drop(*drop).select(*out_order)
 
 
+def fold_chunks(ends: DataFrame, key: str, values: list[str], state: str,
+                step: Callable[[Column, Column], Column]) -> DataFrame:
+    """The state in which each chunk of a key begins.
+
+    ``ends`` has one row per key and chunk with ``values`` that sum the chunk up.
+    ``step(before, chunk)`` gives the state after a chunk, of the SQL type
+    ``state``; before a key's first chunk it is null. Returns the key, the chunk,
+    ``_before`` and ``_last``, whether the chunk is the key's last.
+    """
+    lists = ends.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(CHUNK, *values))).alias("_chunks"))
+    states = F.aggregate("_chunks", F.array(F.lit(None).cast(state)),
+                         lambda held, chunk: F.concat(held, F.array(step(F.element_at(held, -1), chunk).cast(state))))
+    return (lists.withColumn("_states", states).select(key, "_states", F.posexplode("_chunks").alias("_at", "_chunk_end"))
+            .select(key, F.col(f"_chunk_end.{CHUNK}").alias(CHUNK), F.get("_states", F.col("_at")).alias("_before"),
+                    (F.col("_at") == F.size("_states") - 2).alias("_last")))
+
+
 def row_numbers(df: DataFrame, keys: list[str], order: list[str], name: str = "n",
                 **kw) -> DataFrame:
     """1-based position of each row within its key, in ``order``."""

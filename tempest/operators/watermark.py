@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tempest.functions.time import utc_day, window_start
 from tempest.operators.keyed import Scan, chunk_width, keyed_scan, rows_per_chunk_for
+from tempest.session import written_once
 
 ON_TIME, UPDATE, LATE = "on_time", "update", "late"
 
@@ -129,6 +130,8 @@ def window_emissions(valid: DataFrame, size_s: int = 15, delay_s: int = 3,
     c = classify_lateness(valid, size_s, delay_s, lateness_s, order, ts, split=splits["order"])
     counted = c.filter(F.col("class") != LATE).select(key, "window_start", "window_end",
                                                       order, ts, temp, "class")
+    if splits["order"]:  # the next scan reads its rows twice
+        counted = written_once(counted, "counted-readings")
     s = keyed_scan(counted, [key, "window_start"], [order],
                    [Scan("_min", "min", temp), Scan("_next_class", "next", "class")],
                    split=splits["order"])

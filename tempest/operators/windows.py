@@ -9,11 +9,12 @@ fit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempest.functions.time import window_start
-from tempest.operators.keyed import Scan, chunk_width, keyed_scan, row_numbers
+from tempest.operators.keyed import CHUNK, chunk_width, fold_chunks, row_numbers, with_chunk
+from tempest.session import written_once
 
 
 def _min_last(temp: str, ts: str, order: str):
@@ -89,19 +90,33 @@ def session_window_min(df: DataFrame, gap_s: int = 15, key: str = "sensor_id",
                        ts: str = "ts", temp: str = "temp", order: str = "seq",
                        **kw) -> DataFrame:
     """Event-time sessions per key: neighbours (by ts) at most ``gap_s`` apart
-    share a session. Bounds are [lowest ts, highest ts + gap)."""
+    share a session. Bounds are [lowest ts, highest ts + gap).
+
+    Sessions are first formed within chunks of a key. Only the first and last of a
+    chunk can go on in another one; these few are put together afterwards.
+    """
     d = df.select(key, ts, temp, order)
     split = chunk_width(d, ts, **kw)
-    a = keyed_scan(d, [key], [ts, order], [Scan("_prev_ts", "last", ts, inclusive=False)],
-                   split=split)
-    starts = F.when(F.col("_prev_ts").isNull() | (F.col(ts) - F.col("_prev_ts") > gap_s), 1).otherwise(0)
-    b = keyed_scan(a.withColumn("_starts", starts), [key], [ts, order],
-                   [Scan("_session", "sum", "_starts")], split=split)
-    return (b.groupBy(key, "_session")
-             .agg(F.min(ts).alias("session_start"), (F.max(ts) + gap_s).alias("session_end"),
-                  F.min(temp).alias(temp), F.max_by(ts, order).alias(ts),
-                  F.count(F.lit(1)).alias("rows"))
-             .drop("_session"))
+
+    def joined(rows: DataFrame, by: list[str], low: str, high: str, *then: str) -> DataFrame:
+        """Number runs of rows that begin at most ``gap_s`` after the end of the row before."""
+        w = Window.partitionBy(*by).orderBy(low, *then)
+        apart = F.coalesce(F.col(low) - F.lag(high).over(w) > gap_s, F.lit(True))
+        return rows.withColumn("_apart", apart.cast("long")).withColumn(
+            "_session", F.sum("_apart").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    found = (joined(with_chunk(d, ts, split), [key, CHUNK], ts, ts, order).groupBy(key, CHUNK, "_session")
+             .agg(F.min(ts).alias("_low"), F.max(ts).alias("_high"), F.min(temp).alias("_temp"),
+                  F.max(F.struct(order, ts)).alias("_newest"), F.count(F.lit(1)).alias("_rows")))
+    if split:
+        last = F.max("_session").over(Window.partitionBy(key, CHUNK))
+        at_edge = (F.col("_session") == 1) | (F.col("_session") == F.col("_edge"))
+        found = found.withColumn("_edge", last).withColumn(CHUNK, F.when(at_edge, -1).otherwise(F.col(CHUNK)))
+        found = (joined(found.drop("_session"), [key, CHUNK], "_low", "_high").groupBy(key, CHUNK, "_session")
+                 .agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"), F.min("_temp").alias("_temp"),
+                      F.max("_newest").alias("_newest"), F.sum("_rows").alias("_rows")))
+    return found.select(key, F.col("_low").alias("session_start"), (F.col("_high") + gap_s).alias("session_end"),
+                        F.col("_temp").alias(temp), F.col(f"_newest.{ts}").alias(ts), F.col("_rows").alias("rows"))
 
 
 def count_window_min(df: DataFrame, size: int = 3, key: str = "sensor_id",
@@ -121,15 +136,34 @@ def sliding_count_window_min(df: DataFrame, size: int = 10, slide: int = 3,
                              temp: str = "temp", **kw) -> DataFrame:
     """At every ``slide``-th row of a key, the lowest temp among its last ``size`` rows.
 
-    Each row is copied to the (at most ``ceil(size / slide)``) emissions that
-    cover it and the copies are grouped per emission, so a group holds at most
-    ``size`` rows whatever the key.
+    No row is copied: a window frame of ``size`` rows gives the minimum where all of
+    them lie in one chunk, and the last ``size - 1`` temps before a chunk complete it
+    for the chunk's first rows.
     """
-    n = row_numbers(df.select(key, order, ts, temp), [key], [order], "n", **kw)
-    first = F.ceil(F.col("n") / slide) * slide
-    e = n.withColumn("_emit", F.explode(F.sequence(first, F.col("n") + (size - 1), F.lit(slide))))
-    return (e.groupBy(key, "_emit")
-             .agg(F.max("n").alias("n"), F.min(temp).alias(temp),
-                  F.max_by(order, "n").alias(order), F.max_by(ts, "n").alias(ts))
-             .filter(F.col("n") == F.col("_emit")).drop("_emit")
-             .select(key, "n", order, ts, temp))
+    rows = df.select(key, order, ts, temp)
+    split = chunk_width(rows, order, **kw)
+    w = Window.partitionBy(key, CHUNK).orderBy(order)
+    d = with_chunk(rows, order, split).withColumns({
+        "n": F.row_number().over(w).cast("long"), "_least": F.min(temp).over(w.rowsBetween(1 - size, Window.currentRow))})
+    if split and size > 1:
+        # a chunk's last rows have fewer than size - 1 rows after them
+        d = written_once(d.withColumn("_tail", F.lead(order, size - 1).over(w).isNull()), "window-minima")
+        held = (d.where("_tail").groupBy(key, CHUNK)
+                .agg(F.max("n").alias("_rows"), F.sort_array(F.collect_list(F.struct(order, temp)))[temp].alias("_temps")))
+        kind = d.schema[temp].dataType.simpleString()
+        begins = fold_chunks(held, key, ["_rows", "_temps"], f"struct<n:bigint,temps:array<{kind}>>", lambda before, chunk: F.struct(
+            (F.coalesce(before["n"], F.lit(0)) + chunk["_rows"]).alias("n"),
+            _last(F.concat(F.coalesce(before["temps"], F.array().cast(f"array<{kind}>")), chunk["_temps"]), size - 1).alias("temps")))
+        missing = F.lit(size) - F.col("n")
+        earlier = F.when(missing > 0, F.array_min(_last(F.col("_before.temps"), missing)))
+        d = d.join(begins, [key, CHUNK]).withColumn("_least", F.least("_least", earlier)).withColumn(
+            "n", F.col("n") + F.coalesce("_before.n", F.lit(0)))
+    elif split:
+        d = row_numbers(rows.withColumn("_least", F.col(temp)), [key], [order], "n", split=split)
+    return d.where(F.col("n") % slide == 0).select(key, "n", order, ts, F.col("_least").alias(temp))
+
+
+def _last(values: Column, n: int | Column) -> Column:
+    """The last ``n`` entries of an array, or all if there are fewer."""
+    n = F.least(F.lit(n) if isinstance(n, int) else n, F.size(values)).cast("int")
+    return F.slice(values, F.size(values) - n + 1, n)
