@@ -231,20 +231,38 @@ FROM (SELECT *, min({{'t': temp, 's': seq, 'ts': ts}}) OVER (PARTITION BY sensor
 """
 
 
-def transform_sensor_file(spark: SparkSession, folder: str, precision: str = "float") -> DataFrame:
-    """Reading lines in order of receipt, labelled high or low, each with its
-    sensor's coldest record so far. Temps have single precision unless
-    ``precision`` is ``double``."""
-    fields = load(spark, folder, "reading_lines").select(F.col("line_id").alias("seq"), split_fields(F.col("line")).alias("f"))
+def transform_lines(lines: DataFrame, precision: str = "float", strict: bool = False) -> DataFrame:
+    """Readings from lines (``seq``, ``line``) in order of ``seq``, labelled high or low,
+    each with its sensor's coldest record so far. Temps have single precision unless
+    ``precision`` is ``double``. Lines that hold no reading are left out; with
+    ``strict`` the first one fails the job."""
+    fields = lines.select("seq", "line", split_fields(F.col("line")).alias("f"))
     text = trim_control(F.get("f", 2))
-    rows = fields.select("seq", F.get("f", 0).alias("sensor_id"), parse_int64_text(F.get("f", 1)).alias("ts"),
+    rows = fields.select("seq", "line", F.get("f", 0).alias("sensor_id"), parse_int64_text(F.get("f", 1)).alias("ts"),
                          F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(precision)).cast("double").alias("temp"))
-    rows = keyed_scan(rows.where(F.col("ts").isNotNull() & finite()), ["sensor_id"], ["seq"],
-                      [Scan("coldest", "min", F.struct("temp", "seq", "ts"))])
+    whole = F.coalesce(F.col("ts").isNotNull() & finite(), F.lit(False))
+    if strict:
+        fault = F.concat(F.lit("line "), F.col("seq"), F.lit(" holds no reading: "), F.coalesce("line", F.lit("null")))
+        whole = F.when(whole, True).otherwise(F.raise_error(fault).cast("boolean"))
+    rows = keyed_scan(rows.where(whole).drop("line"), ["sensor_id"], ["seq"], [Scan("coldest", "min", F.struct("temp", "seq", "ts"))])
     return rows.select("seq", "sensor_id", "ts", "temp", F.when(F.col("temp") >= 30, "high").otherwise("low").alias("label"),
                        F.col("coldest.seq").alias("min_seq"), F.col("coldest.ts").alias("min_ts"), F.col("coldest.temp").alias("min_temp"))
 
 
+def high_and_low(labelled: DataFrame, out: str) -> DataFrame:
+    """Write high and low readings to the folders ``label=high`` and ``label=low`` in
+    ``out``, in one pass, and return what they hold."""
+    labelled.write.partitionBy("label").parquet(out)
+    return labelled.sparkSession.read.schema(labelled.schema).parquet(out).select(labelled.columns)
+
+
+def transform_sensor_file(spark: SparkSession, folder: str, precision: str = "float", strict: bool = False) -> DataFrame:
+    """Reading lines in order of receipt as :func:`transform_lines` gives them, high and
+    low ones delivered to separate outputs."""
+    lines = load(spark, folder, "reading_lines").select(F.col("line_id").alias("seq"), "line")
+    return high_and_low(transform_lines(lines, precision, strict), new_work_dir(spark, "high_and_low"))
+
+
 PROCESS_SIDE_OUTPUTS_SQL = """
 SELECT 'invalid' AS output, seq, sensor_id, ts, NULL::DOUBLE AS temp FROM readings WHERE temp IS NULL OR isnan(temp)
 UNION ALL

@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.operators.changelog import final_counts
+from tempest.operators.changelog import final_counts, upsert_count_log
 from tempest.plans.common import TEMP_OK_SQL, java_double_text_sql, load, temp_readings
 from tempest.sinks.keyvalue import latest_hash_fields, write_hash
-from tempest.sinks.relational import is_mysql, jdbc_upsert, key_width, merge_upsert, table_ddl
+from tempest.sinks.relational import exact_text, is_mysql, jdbc_upsert, key_width, merge_upsert, table_ddl
 from tempest.sinks.search import bulk_index, reading_documents
 
 LATEST_TEMP_HASH_SQL = f"""
@@ -67,7 +67,7 @@ def count_table_ddl(spark: SparkSession, folder: str, table: str = "sensor_count
     """DDL of the count table: ``id`` wide enough for every sensor id (never
     truncated), ``cnt`` a 64-bit count, ``id`` the primary key."""
     width = key_width(load(spark, folder, "readings"), "sensor_id")
-    return table_ddl(table, {"id": f"VARCHAR({width}) NOT NULL", "cnt": "BIGINT"}, ["id"], mysql)
+    return table_ddl(table, {"id": f"{exact_text(width, mysql)} NOT NULL", "cnt": "BIGINT"}, ["id"], mysql)
 
 
 def write_counts_jdbc(spark: SparkSession, folder: str, url: str, properties: dict,
@@ -102,6 +102,14 @@ def index_readings(spark: SparkSession, folder: str, client_factory, index: str
 
 
 def upsert_count_documents(spark: SparkSession, folder: str, client_factory, index: str = "sensor_counts") -> None:
-    """Upsert the final ``{id, cnt}`` document per sensor, keyed by id."""
-    docs = count_upsert_index(spark, folder).withColumn("doc_id", F.col("id"))
-    bulk_index(docs, index, client_factory, doc_id="doc_id")
+    """One update of a sensor's ``{id, cnt}`` document for every reading, versioned by
+    the reading's ``seq``: a replay or another order ends at the same counts."""
+    updates = upsert_count_log(load(spark, folder, "readings")).withColumn("doc_id", F.col("id"))
+    bulk_index(updates, index, client_factory, doc_id="doc_id", version="seq")
+
+
+def write_latest_temps_jdbc(spark: SparkSession, folder: str, url: str, properties: dict, table: str = "temp_store") -> DataFrame:
+    """Bring a table of latest temps up to date over JDBC and return what changed:
+    ``sensor_id``, ``change`` (insert or update), ``old_temp`` and ``new_temp``."""
+    changes = jdbc_upsert(spark, latest_temps(spark, folder), url, table, ["sensor_id"], properties, report="temp")
+    return changes.select("sensor_id", "change", F.col("old").alias("old_temp"), F.col("new").alias("new_temp"))

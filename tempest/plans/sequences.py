@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.operators import alerts, changelog, running
+from tempest.operators import alerts, changelog, histories, running
 from tempest.operators.keyed import Scan, keyed_scan
 from tempest.operators.stats import reduce_per_key
 from tempest.plans.common import EVENT_OK_SQL, TEMP_OK_SQL, event_readings, readings, temp_readings
@@ -190,3 +190,9 @@ SELECT seq, false AS is_add, id, cnt - 1 AS cnt FROM ({COUNT_UPSERT_LOG_SQL}) WH
 def count_retract_log(spark: SparkSession, folder: str) -> DataFrame:
     """The running count per sensor as a retract log: withdraw the old count, add the new one."""
     return changelog.retract_count_log(readings(spark, folder))
+
+
+def temp_step_history(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
+    """Each sensor's history thinned to the readings that moved more than
+    ``threshold`` from the last one kept, each with how long it stood."""
+    return histories.temp_steps(readings(spark, folder).where(F.abs("temp") < F.lit(float("inf"))), threshold)

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tempest.session import written_once
+
 
 def merge_upsert(existing: DataFrame, changes: DataFrame, key: str,
                  written_at: F.Column | None = None, stamp_col: str = "updated_at") -> DataFrame:
@@ -58,6 +60,27 @@ def key_width(df: DataFrame, key: str, minimum: int = 30) -> int:
     return max(minimum, int(longest))
 
 
+def exact_text(width: int, mysql: bool = False) -> str:
+    """The type of a text key of up to ``width`` characters that compares exactly.
+    MySQL's usual text types take ``A`` for ``a`` and leave trailing spaces out of
+    account; its binary type compares the UTF-8 bytes."""
+    return f"VARBINARY({4 * width})" if mysql else f"VARCHAR({width})"
+
+
+def changes_query(table: str, staging: str, key: list[str], value: str, mysql: bool = False) -> str:
+    """What upserting the staged rows will insert or change, with the old and new
+    value of one column. Keys are compared as the upsert compares them."""
+    def q(name: str) -> str:
+        return quoted(name, mysql)
+
+    same = f"t.{q(value)} <=> s.{q(value)}" if mysql else f"t.{q(value)} IS NOT DISTINCT FROM s.{q(value)}"
+    # a text key from a staging table takes part as bytes where the target's key is binary
+    on = " AND ".join(f"t.{q(c)} = " + (f"CAST(s.{q(c)} AS BINARY)" if mysql else f"s.{q(c)}") for c in key)
+    return (f"SELECT {', '.join(f's.{q(c)}' for c in key)}, CASE WHEN t.{q(key[0])} IS NULL THEN 'insert' ELSE 'update' END AS {q('change')}, "
+            f"t.{q(value)} AS {q('old')}, s.{q(value)} AS {q('new')} FROM {q(staging)} s LEFT JOIN {q(table)} t ON {on} "
+            f"WHERE t.{q(key[0])} IS NULL OR NOT ({same})")
+
+
 def merge_statement(table: str, staging: str, key: list[str], values: list[str]) -> str:
     """Standard SQL ``MERGE`` from a staging table into the target, by key.
     All names are quoted, as they are when Spark makes the staging table."""
@@ -78,19 +101,26 @@ def mysql_upsert_statement(table: str, staging: str, key: list[str], values: lis
 
 
 def jdbc_upsert(spark: SparkSession, rows: DataFrame, url: str, table: str, key: list[str],
-                properties: dict, staging: str | None = None) -> None:
+                properties: dict, staging: str | None = None, report: str | None = None) -> DataFrame | None:
     """Upsert ``rows`` (one per key) into a JDBC table.
 
     The rows go to a staging table of this run in bulk from the executors; one
     statement then applies them atomically, and the staging table that this run
     made is dropped. Replaying the same rows changes nothing. A staging table
     named by the caller must not exist yet.
+
+    With ``report``, a column's name, returns what changed in that column, as
+    :func:`changes_query` tells it from the same staged rows just before they are applied.
     """
     mysql = is_mysql(url)
     staging = staging or f"{table}_{uuid.uuid4().hex[:12]}"
     rows.write.mode("errorifexists").jdbc(url, quoted(staging, mysql), properties=properties)
     values = [c for c in rows.columns if c not in key]
     statement = (mysql_upsert_statement if mysql else merge_statement)(table, staging, key, values)
+    changes = None
+    if report:
+        found = spark.read.format("jdbc").options(**properties, url=url, query=changes_query(table, staging, key, report, mysql))
+        changes = written_once(found.load(), "changes")
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -103,3 +133,4 @@ def jdbc_upsert(spark: SparkSession, rows: DataFrame, url: str, table: str, key:
         st.close()
     finally:
         conn.close()
+    return changes

@@ -24,24 +24,31 @@ def reading_documents(df: DataFrame, with_doc_id: str | None = "seq") -> DataFra
 
 
 def bulk_index(docs: DataFrame, index: str, client_factory: Callable,
-               doc_id: str | Column | None = "doc_id", batch_size: int = 500) -> None:
+               doc_id: str | Column | None = "doc_id", batch_size: int = 500, version: str | None = None) -> None:
     """Index every row as a JSON document, in bulk requests per task.
 
     ``client_factory()`` runs once per task and returns an object with
     ``bulk(index, actions)`` and ``close()``; each action is
     ``(doc_id or None, json_text)``.
+
+    ``version`` names a column of whole numbers that rises with every update of a
+    document. Actions then are ``(doc_id, json_text, version)``, and the index must
+    leave out those that are not newer than what it holds (external versioning). So
+    every row is one update, in any order and however often it is sent, and the
+    newest one stays.
     """
-    body = [c for c in docs.columns if c != doc_id]
+    body = [c for c in docs.columns if c not in (doc_id, version)]
     idc = F.col(doc_id) if isinstance(doc_id, str) else (doc_id if doc_id is not None else F.lit(None))
     rows = docs.select(idc.cast("string").alias("_id"),
-                       F.to_json(F.struct(*[F.col(c) for c in body])).alias("_doc"))
+                       F.to_json(F.struct(*[F.col(c) for c in body])).alias("_doc"),
+                       *([F.col(version).alias("_version")] if version else []))
 
     def send(it):
         client = client_factory()
         try:
             actions = []
             for r in it:
-                actions.append((r["_id"], r["_doc"]))
+                actions.append(tuple(r))
                 if len(actions) >= batch_size:
                     client.bulk(index, actions)
                     actions = []

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempest.functions.parsing import is_utf8, parse_fields, split_fields, trim_control, utf8_text
+from tempest.session import written_once
 
 #: Columns of a parsed reading.
 READING_COLUMNS = ("sensor_id", "ts", "temp")
@@ -50,28 +51,43 @@ def parse_topic(messages: DataFrame) -> DataFrame:
     return p.drop("_utf8", "_text")
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files as a bounded table with a stable arrival order.
+def _placed_lines(text: DataFrame) -> DataFrame:
+    """Lines with their file and the start of the part of it that a task reads."""
+    return text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"),
+                       F.col("_metadata.file_block_start").alias("block_start"))
+
+
+def number_lines(lines: DataFrame, start: int = 0) -> DataFrame:
+    """``seq``, ``file_name``, ``line_no`` (from 1) and ``line``: lines numbered from
+    ``start`` + 1 without gaps, by file name and then as they stand in the file.
 
-    ``(file_name, block_start, pos_in_block)`` orders the lines as they appear
-    in the files: the split's byte offset, then the position within the split.
-    ``monotonically_increasing_id`` alone would not follow file order across
-    splits.
+    Tasks read parts of files. The lines are written once; then one row per part
+    tells how many lines it has, and the sums of these counts place every part.
     """
-    return spark.read.text(path).select(
-        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("pos_in_block"))
+    lines = written_once(lines.withColumn("pos", F.monotonically_increasing_id()), "text-lines")
+    parts = lines.groupBy("file_name", "block_start").agg(F.min("pos").alias("first"), F.count("*").alias("n"))
+    so_far, in_file = Window.orderBy("file_name", "block_start"), Window.partitionBy("file_name").orderBy("block_start")
+    parts = parts.select("file_name", "block_start", "first", (F.sum("n").over(so_far) - F.col("n")).alias("before"),
+                         (F.sum("n").over(in_file) - F.col("n")).alias("before_in_file"))
+    nth = F.col("pos") - F.col("first") + 1
+    return lines.join(parts, ["file_name", "block_start"]).select(
+        (F.col("before") + nth + start).alias("seq"), "file_name", (F.col("before_in_file") + nth).alias("line_no"), "line")
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as a bounded table, numbered in order of arrival: files by
+    name, lines as they stand, also where a large file is read in parts."""
+    return number_lines(_placed_lines(spark.read.text(path)))
 
 
 def stream_text_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of text files landing in ``folder``, as a stream; bounded input
-    is read to its end with the ``availableNow`` trigger."""
+    is read to its end with the ``availableNow`` trigger. ``number_lines`` orders the
+    lines of a micro-batch."""
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder).select(F.col("value").alias("line"),
-                                      F.col("_metadata.file_path").alias("file_name"))
+    return _placed_lines(reader.load(folder))
 
 
 def register_csv_table(spark: SparkSession, name: str, path: str, schema,

@@ -40,7 +40,7 @@ def test_csv_table_and_sql(spark, scratch):
     register_csv_table(spark, "sensor_csv_fixture", path, schema)
     hot = spark.sql("SELECT id, temp FROM sensor_csv_fixture WHERE temp > 30").collect()
     assert sorted((r.id, r.temp) for r in hot) == [("sensor_1", 35.8), ("sensor_10", 38.1)]
-    lines = read_text_files(spark, path).orderBy("file_name", "block_start", "pos_in_block").collect()
+    lines = read_text_files(spark, path).orderBy("seq").collect()
     assert [r.line.split(",")[0] for r in lines] == ["sensor_1", "sensor_6", "sensor_10"]
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tempest.plans import analytics, ingest, lateness, monitoring, outputs, readings, sequences, windows, words
+from tempest.plans import analytics, deliveries, ingest, lateness, monitoring, outputs, readings, sequences, windows, words
 from tests.compare import assert_same, duck
 
 JOBS = [
@@ -77,6 +77,7 @@ JOBS = [
     (monitoring.restated_daily_stats, monitoring.RESTATED_DAILY_STATS_SQL),
     (monitoring.temp_store_changes, monitoring.TEMP_STORE_CHANGES_SQL),
     (monitoring.transform_sensor_file, monitoring.TRANSFORM_SENSOR_FILE_SQL),
+    (deliveries.file_delivery_ledger, deliveries.FILE_DELIVERY_LEDGER_SQL),
     (monitoring.process_side_outputs, monitoring.PROCESS_SIDE_OUTPUTS_SQL),
 ]
 

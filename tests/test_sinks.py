@@ -4,8 +4,10 @@ and replays leave them unchanged."""
 import functools
 import json
 import os
+import random
 import uuid
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tempest.operators.changelog import UpdatingResultError
 from tempest.plans import ingest, outputs
 from tempest.sinks.files import CsvTable
 from tempest.sinks.keyvalue import latest_hash_fields, write_hash
-from tempest.sinks.relational import merge_statement, merge_upsert, table_ddl
+from tempest.sinks.relational import changes_query, exact_text, merge_statement, merge_upsert, table_ddl
 from tempest.sinks.search import bulk_index, reading_documents
 from tempest.sources.tables import read_table
 from tempest.plans.readings import ID_TEMP
@@ -92,8 +94,8 @@ class FakeIndex:
 
     def bulk(self, index, actions):
         with open(self.path, "a") as f:
-            for doc_id, doc in actions:
-                f.write(json.dumps([index, doc_id, doc]) + "\n")
+            for action in actions:
+                f.write(json.dumps([index, *action]) + "\n")
 
     def close(self):
         pass
@@ -146,6 +148,22 @@ def test_sql_text():
     assert m.startswith('MERGE INTO "counts" t USING "counts_staging" s ON t."id" = s."id"')
 
 
+def test_mysql_keys_compare_exactly():
+    ddl = table_ddl("t", {"id": f"{exact_text(30, mysql=True)} NOT NULL"}, ["id"], mysql=True)
+    assert ddl == "CREATE TABLE IF NOT EXISTS `t` (`id` VARBINARY(120) NOT NULL, PRIMARY KEY (`id`))"
+    assert changes_query("t", "s", ["id"], "temp", mysql=True) == (
+        "SELECT s.`id`, CASE WHEN t.`id` IS NULL THEN 'insert' ELSE 'update' END AS `change`, t.`temp` AS `old`, s.`temp` AS `new` "
+        "FROM `s` s LEFT JOIN `t` t ON t.`id` = CAST(s.`id` AS BINARY) WHERE t.`id` IS NULL OR NOT (t.`temp` <=> s.`temp`)")
+
+
+def test_changes_query_runs():
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t AS SELECT * FROM (VALUES ('A', 1.0), ('b', 2.0), ('n', NULL), ('m', NULL)) v(id, temp)")
+    con.execute("CREATE TABLE s AS SELECT * FROM (VALUES ('A', 1.0), ('a', 1.0), ('a ', 1.0), ('b', 3.0), ('n', NULL), ('m', 4.0)) v(id, temp)")
+    assert sorted(con.execute(changes_query("t", "s", ["id"], "temp")).fetchall(), key=str) == [
+        ("a ", "insert", None, 1), ("a", "insert", None, 1), ("b", "update", 2, 3), ("m", "update", None, 4)]
+
+
 def test_csv_table_leaves_existing_files_alone(spark, scratch):
     path = os.path.join(scratch, "existing")
     os.makedirs(path)
@@ -171,11 +189,14 @@ def test_store_jobs_write_what_the_jobs_return(spark, small, scratch):
     outputs.write_latest_temp_hash(spark, small, functools.partial(FakeHash, h))
     assert replay_hash(h)["temp"] == {r.field: r.value for r in outputs.latest_temp_hash(spark, small).collect()}
     outputs.upsert_count_documents(spark, small, functools.partial(FakeIndex, c))
-    docs = {}
-    for fn in os.listdir(c):
-        for line in open(os.path.join(c, fn)):
-            _, doc_id, doc = json.loads(line)
-            docs[doc_id] = json.loads(doc)
+    outputs.upsert_count_documents(spark, small, functools.partial(FakeIndex, c))
+    updates = [json.loads(line) for fn in os.listdir(c) for line in open(os.path.join(c, fn))]
+    assert len(updates) == 2 * read_table(spark, small, "readings").count()
+    random.Random(1).shuffle(updates)
+    docs, versions = {}, {}
+    for _, doc_id, doc, version in updates:  # as an index with external versions takes them
+        if version > versions.get(doc_id, -1):
+            docs[doc_id], versions[doc_id] = json.loads(doc), version
     assert docs == {r.id: {"id": r.id, "cnt": r.cnt} for r in outputs.count_upsert_index(spark, small).collect()}
     outputs.index_readings(spark, small, functools.partial(FakeIndex, i))
     n = sum(1 for fn in os.listdir(i) for _ in open(os.path.join(i, fn)))
