@@ -25,7 +25,7 @@ def resolve(name: str):
     return job
 
 
-PLAN_MODULES = ("analytics", "ingest", "lateness", "outputs", "readings", "sequences", "windows", "words")
+PLAN_MODULES = ("analytics", "deliveries", "ingest", "lateness", "monitoring", "outputs", "readings", "sequences", "windows", "words")
 
 
 def jobs() -> list[str]:
