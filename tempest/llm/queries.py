@@ -40,9 +40,9 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as fixed-size token records in training order, written as shards."""
-    ordered = training_order.training_order(read_corpus(spark, folder, "documents"), byte_bpe.multilingual_vocabulary())
-    return training_order.written_records(ordered, new_work_dir(spark, "shards"))
+    """All documents in fixed-size token records in training order, written as shards."""
+    arranged = training_order.arranged(read_corpus(spark, folder, "documents"), byte_bpe.multilingual_vocabulary())
+    return training_order.written_records(arranged, new_work_dir(spark, "shards"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempest.llm.byte_bpe import PATTERN, read_ranks
+from tempest.llm.byte_bpe import PATTERN, TEXTS_AT_ONCE, read_ranks
 from tempest.session import new_work_dir
 
 ROUNDS = 4
@@ -60,27 +60,40 @@ class Packer:
 
     def __init__(self, length: int, end: int):
         self.length, self.end = length, end
-        self.start()
-
-    def start(self) -> None:
-        self.ids, self.pieces, self.used = np.full(self.length, self.end, np.uint16), [], 0
-
-    def record(self) -> tuple[list, int, bytes]:
-        out = self.pieces, self.used, self.ids.tobytes()
-        self.start()
+        self.ids, self.docs = np.zeros(0, np.uint16), pa.array([], pa.int64())
+        self.skipped = self.sizes = np.zeros(0, np.int64)
+
+    def add(self, docs: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
+        """Takes documents and gives the records that they fill. What is left waits."""
+        self.docs = pa.concat_arrays([self.docs, docs])
+        self.skipped = np.r_[self.skipped, np.zeros(len(ids), np.int64)]
+        self.sizes = np.r_[self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))]
+        self.ids = np.concatenate([self.ids, *ids])
+        return self.records(len(self.ids) // self.length)
+
+    def rest(self) -> pa.RecordBatch:
+        """What is left, filled up with end marks."""
+        n = -(-len(self.ids) // self.length)
+        self.ids = np.pad(self.ids, (0, n * self.length - len(self.ids)), constant_values=self.end)
+        return self.records(n)
+
+    def records(self, n: int) -> pa.RecordBatch:
+        starts, used = np.cumsum(self.sizes) - self.sizes, int(self.sizes.sum())
+        edges = np.arange(n + 1) * self.length
+        at = np.union1d(starts, edges[edges < used])
+        doc = np.searchsorted(starts, at, side="right") - 1
+        skipped, sizes = self.skipped[doc] + at - starts[doc], np.diff(at, append=used)
+        cuts = np.searchsorted(at, edges)
+        docs, done = self.docs.take(pa.array(doc)), cuts[-1]
+        pieces = pa.StructArray.from_arrays([docs[:done], *map(pa.array, (skipped[:done], (at % self.length)[:done].astype(np.int32), sizes[:done].astype(np.int32)))],
+                                            ["doc_id", "skipped", "at", "n"])
+        filled = self.ids[: n * self.length].tobytes()
+        records = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((edges * 2).astype(np.int32)), pa.py_buffer(filled)])
+        out = pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pieces),
+                                          pa.array(np.diff(np.minimum(edges, used)).astype(np.int32)), records], ["pieces", "n_tokens", "record"])
+        self.ids, self.docs, self.skipped, self.sizes = self.ids[n * self.length:], docs[done:], skipped[done:], sizes[done:]
         return out
 
-    def add(self, doc_id: int | None, ids: np.ndarray) -> Iterator[tuple[list, int, bytes]]:
-        """Takes a document and gives the records that it fills."""
-        done = 0
-        while done < len(ids):
-            n = min(len(ids) - done, self.length - self.used)
-            self.ids[self.used: self.used + n] = ids[done: done + n]
-            self.pieces.append({"doc_id": doc_id, "skipped": done, "at": self.used, "n": n})
-            self.used, done = self.used + n, done + n
-            if self.used == self.length:
-                yield self.record()
-
 
 def sequences(docs: DataFrame, vocabulary: bytes, length: int) -> DataFrame:
     """All texts as tokens with an end mark after each, in records of ``length`` 16-bit
@@ -91,42 +104,30 @@ def sequences(docs: DataFrame, vocabulary: bytes, length: int) -> DataFrame:
         import tiktoken
 
         tokens = read_ranks(shared.value)
-        encode = tiktoken.Encoding("records", pat_str=PATTERN, special_tokens={}, mergeable_ranks={t: i for i, t in enumerate(tokens)}).encode_to_numpy
-        packer, rows = Packer(length, len(tokens)), []
-
-        def table() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["pieces", "n_tokens", "record"])
-
-        kinds = (pa.list_(pa.struct([("doc_id", pa.int64()), ("skipped", pa.int64()), ("at", pa.int32()), ("n", pa.int32())])), pa.int32(), pa.binary())
+        encode = tiktoken.Encoding("records", pat_str=PATTERN, special_tokens={}, mergeable_ranks={t: i for i, t in enumerate(tokens)}).encode_ordinary
+        packer = Packer(length, len(tokens))
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                rows += packer.add(doc_id, np.append(encode(text.as_py() or "", disallowed_special=()), len(tokens)))
-                if len(rows) > 5000:
-                    yield table()
-                    rows = []
-        if packer.used:
-            rows.append(packer.record())
-        if rows:
-            yield table()
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                yield packer.add(part.column("doc_id"), [np.array([*encode(text or ""), len(tokens)], np.uint16) for text in part.column("text").to_pylist()])
+        yield packer.rest()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, RECORDS)
 
 
-def training_order(docs: DataFrame, vocabulary: bytes, length: int = 512, shard_slots: int = 4096, seed: int = 1) -> DataFrame:
-    """All sequences with their ``slot``, sorted by it and range-partitioned by shard.
+def arranged(docs: DataFrame, vocabulary: bytes, length: int = 512, shard_slots: int = 4096, seed: int = 1) -> DataFrame:
+    """All sequences dealt to their shards, one partition for each range of slots that is a ``shard``.
 
-    ``shard`` and ``position`` (in bytes) say where a record stands in the
-    shards. ``pieces`` tells which documents it holds: ``n`` tokens of ``doc_id`` from
-    place ``at`` on, after ``skipped`` tokens in earlier records. ``n_tokens`` counts
-    them all. Null and empty texts are an end mark alone; repeated rows are written
-    as often as they stand. The sequences are written once to the shared work folder,
-    where their file and row number them the same way however often a task is repeated.
+    The records that a task has for a shard travel as one compressed block, which
+    :func:`training_order` and :func:`written_records` open. The sequences are written
+    once to the shared work folder, where their file and row number them the same way
+    however often a task is repeated.
     """
     if len(vocabulary.splitlines()) > 65_535:
         raise ValueError("records hold 16-bit ids; this vocabulary has more")
     spark = docs.sparkSession
     path = new_work_dir(spark, "sequences")
-    sequences(docs, vocabulary, length).write.option("compression", "zstd").parquet(path)
+    sequences(docs, vocabulary, length).write.options(**{"compression": "zstd", "parquet.enable.dictionary": "false"}).parquet(path)
     stored = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     # one row per written file: a small table, however large the files are
     files = sorted((r.file, r.n) for r in stored.groupBy("file").agg(F.count("*").alias("n")).collect())
@@ -138,15 +139,49 @@ def training_order(docs: DataFrame, vocabulary: bytes, length: int = 512, shard_
     if len(starts) <= BROADCAST_FILES:  # else an ordinary join shuffles the sequences once more
         first = F.broadcast(first)
 
-    @F.pandas_udf("long")
-    def slot(numbers: pd.Series) -> pd.Series:
-        return pd.Series(slots(numbers.to_numpy(), total, seed))
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            slot = slots(rows["number"].to_numpy(), total, seed)
+            rows = rows.drop(["number"]).append_column("slot", pa.array(slot)).append_column("position", pa.array(slot % shard_slots * 2 * length))
+            shard = slot // shard_slots
+            order = np.argsort(shard, kind="stable")
+            rows, shard = rows.take(order), shard[order]
+            cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
+            yield pa.RecordBatch.from_pydict({"shard": shard[cuts[:-1]].astype(np.int32), "block": [packed(rows[i:j]) for i, j in zip(cuts, cuts[1:])]})
 
-    placed = stored.join(first, "file").withColumn("slot", slot(F.col("start") + F.col("row")))
     shards = max(1, -(-total // shard_slots))
-    return (placed.select("slot", F.floor(F.col("slot") / shard_slots).cast("int").alias("shard", metadata={"shards": shards}),
-                          (F.col("slot") % shard_slots * 2 * length).alias("position"), "pieces", "n_tokens", "record")
-            .repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot"))
+    numbered = stored.join(first, "file").select((F.col("start") + F.col("row")).alias("number"), "pieces", "n_tokens", "record")
+    return (numbered.mapInArrow(deal, "shard int, block binary").repartitionById(shards, F.col("shard"))
+            .withMetadata("shard", {"shards": shards}))
+
+
+def packed(rows: pa.Table) -> bytes:
+    """Rows as one compressed block."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
+        stream.write_table(rows)
+    return out.getvalue().to_pybytes()
+
+
+def opened(shard: pa.Table) -> pa.Table:
+    """All records of a shard's blocks, by slot."""
+    rows = pa.concat_tables(pa.ipc.open_stream(block.as_buffer()).read_all() for block in shard["block"]).sort_by("slot")
+    rows = rows.append_column("shard", pa.array(np.full(len(rows), shard["shard"][0].as_py(), np.int32)))
+    return rows.select(["slot", "shard", "position", "pieces", "n_tokens", "record"])
+
+
+def training_order(sequences: DataFrame) -> DataFrame:
+    """The records of :func:`arranged` with their ``slot``, sorted by it.
+
+    ``shard`` and ``position`` (in bytes) say where a record stands in the
+    shards. ``pieces`` tells which documents it holds: ``n`` tokens of ``doc_id`` from
+    place ``at`` on, after ``skipped`` tokens in earlier records. ``n_tokens`` counts
+    them all. Null and empty texts are an end mark alone; repeated rows are written
+    as often as they stand.
+    """
+    # a shard has a fixed number of slots, so a group has a fixed size
+    return sequences.groupBy("shard").applyInArrow(opened, f"slot long, shard int, position long, {RECORDS}")
 
 
 def write_shard(folder: str, number: int, data: bytes) -> None:
@@ -165,33 +200,32 @@ def write_shard(folder: str, number: int, data: bytes) -> None:
     store.move(partial, name)
 
 
-def written_records(ordered: DataFrame, folder: str) -> DataFrame:
-    """The records of :func:`training_order`, each written to ``shard-<number>.bin``
+def written_records(sequences: DataFrame, folder: str) -> DataFrame:
+    """The same as :func:`training_order`, with each record written to ``shard-<number>.bin``
     in ``folder``, a URI that all executors reach, when the result is computed.
 
     A shard that already holds these bytes is left alone, so a run that was stopped
     goes on where it ended; one of another order, seed or corpus is replaced. A
     shard is written under another name and renamed. Nothing is removed, so a folder
-    with shards beyond the last one of ``ordered`` is refused.
+    with shards beyond the last one of these is refused.
     """
     from pyarrow import fs
 
     store, path = fs.FileSystem.from_uri(folder)
-    shards = ordered.schema["shard"].metadata["shards"]
+    shards = sequences.schema["shard"].metadata["shards"]
     names = (f.base_name for f in store.get_file_info(fs.FileSelector(path, allow_not_found=True)))
     if beyond := [n for n in names if (m := SHARD_NAME.fullmatch(n)) and int(m[1]) >= shards]:
         raise FileExistsError(f"{folder} holds {len(beyond)} shards of a longer run, such as {min(beyond)}")
 
     def write(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("slot")
-        write_shard(folder, shard["shard"][0].as_py(), b"".join(shard["record"].to_pylist()))
-        return shard
+        rows = opened(shard)
+        write_shard(folder, rows["shard"][0].as_py(), b"".join(rows["record"].to_pylist()))
+        return rows
 
-    # a shard has a fixed number of slots, so a group has a fixed size
-    return ordered.groupBy("shard").applyInArrow(write, ordered.schema)
+    return sequences.groupBy("shard").applyInArrow(write, training_order(sequences).schema)
 
 
-def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
+def write_shards(sequences: DataFrame, folder: str) -> DataFrame:
     """Write the shards as :func:`written_records` does. Returns shard, records, bytes."""
-    return (written_records(ordered, folder).groupBy("shard")
+    return (written_records(sequences, folder).groupBy("shard")
             .agg(F.count("*").alias("n_records"), F.sum(F.octet_length("record")).alias("n_bytes")))

@@ -108,8 +108,8 @@ def test_held_out_quality(spark, data_root):
 
 def test_shards_hold_every_sequence_once(spark, docs, rows, scratch):
     vocabulary = byte_bpe.multilingual_vocabulary()
-    ordered = training_order.training_order(docs, vocabulary, length=64, shard_slots=16).cache()
-    placed = ordered.collect()
+    ordered = training_order.arranged(docs, vocabulary, length=64, shard_slots=16).cache()
+    placed = training_order.training_order(ordered).collect()
     assert sorted(r.slot for r in placed) == list(range(len(placed)))
     written = training_order.write_shards(ordered, f"file://{scratch}/shards").collect()
     assert sum(r.n_records for r in written) == len(placed)
@@ -130,11 +130,11 @@ def test_shards_hold_every_sequence_once(spark, docs, rows, scratch):
 def test_shards_of_another_order_are_replaced(docs, scratch):
     vocabulary, folder = byte_bpe.multilingual_vocabulary(), f"{scratch}/shards"
     for seed in (1, 2):
-        ordered = training_order.training_order(docs, vocabulary, length=64, shard_slots=16, seed=seed).cache()
+        ordered = training_order.arranged(docs, vocabulary, length=64, shard_slots=16, seed=seed).cache()
         training_order.write_shards(ordered, f"file://{folder}").collect()
     written = b"".join(open(f"{folder}/{name}", "rb").read() for name in sorted(os.listdir(folder)))
-    assert written == b"".join(r.record for r in ordered.orderBy("slot").collect())
-    fewer = training_order.training_order(docs.limit(9), vocabulary, length=64, shard_slots=16)
+    assert written == b"".join(r.record for r in training_order.training_order(ordered).orderBy("slot").collect())
+    fewer = training_order.arranged(docs.limit(9), vocabulary, length=64, shard_slots=16)
     with pytest.raises(FileExistsError):
         training_order.write_shards(fewer, f"file://{folder}")
 
