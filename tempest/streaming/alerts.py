@@ -7,6 +7,7 @@ in :mod:`tempest.operators.alerts` when batches arrive in ``seq`` order.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,3 +125,64 @@ def rising_alert_stream(readings: DataFrame, interval_s: float = 10.0,
     return rows.groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=RisingAlertState(interval_s, clock), outputStructType=RISING_SCHEMA,
         outputMode="Append", timeMode="EventTime")
+
+
+OUTAGE_SCHEMA = "sensor_id string, last_heard timestamp, alarm_at timestamp, back_at timestamp"
+
+
+class OutageState(StatefulProcessor):
+    """Raises an alarm once a sensor has sent nothing for more than ``seconds``.
+
+    State: when the sensor was last heard and whether the alarm is out. The timer runs
+    on the watermark of all sensors' arrivals, so a silent sensor needs no row of its
+    own. When it is heard again, its outage is returned once more with ``back_at``.
+    """
+
+    def __init__(self, seconds: int = 3600):
+        self.limit_us = seconds * 1_000_000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("heard", T.StructType([
+            T.StructField("at_us", T.LongType()), T.StructField("alarmed", T.BooleanType())]))
+
+    def _timer_ms(self, heard_us: int) -> int:
+        """Silence of exactly the limit is no outage, so the timer is due just after it."""
+        return (heard_us + self.limit_us) // 1000 + 1
+
+    def _outages(self, sensor: str, heard: np.ndarray, back: np.ndarray | None) -> pd.DataFrame:
+        def time(us: np.ndarray) -> pd.Series:
+            return pd.Series(pd.to_datetime(us, unit="us", utc=True))
+
+        return pd.DataFrame({"sensor_id": sensor, "last_heard": time(heard), "alarm_at": time(heard + self.limit_us),
+                             "back_at": pd.Series(pd.NaT, range(len(heard)), "datetime64[us, UTC]") if back is None else time(back)})
+
+    def handleInputRows(self, key, rows, timerValues):
+        # only the times are held, however many columns and pieces there are
+        times = [pd.to_datetime(piece["arrived_at"], utc=True).astype("datetime64[us, UTC]").astype("int64").to_numpy() for piece in rows]
+        before, alarmed = self.state.get() or (None, False)
+        times = np.sort(np.concatenate([[before] if before is not None else [], *times]).astype(np.int64))
+        silent = np.flatnonzero(np.diff(times) > self.limit_us)
+        if before is not None and not alarmed:
+            self.handle.deleteTimer(self._timer_ms(before))
+        self.handle.registerTimer(self._timer_ms(int(times[-1])))
+        self.state.update((int(times[-1]), False))
+        yield self._outages(key[0], times[silent], times[silent + 1])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        heard, alarmed = self.state.get()
+        if not alarmed:
+            self.state.update((heard, True))
+            yield self._outages(key[0], np.array([heard]), None)
+
+    def close(self) -> None:
+        pass
+
+
+def outage_stream(readings: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Outages on a live stream: each when its alarm falls due, and again with
+    ``back_at`` when the sensor returns. The last row of an outage holds."""
+    rows = readings.select("sensor_id", "arrived_at").where("arrived_at IS NOT NULL").withWatermark("arrived_at", "0 seconds")
+    use_rocksdb_state(rows.sparkSession)
+    return rows.groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=OutageState(seconds), outputStructType=OUTAGE_SCHEMA, outputMode="Append", timeMode="EventTime")

@@ -90,8 +90,9 @@ def test_drop_late_windows_never_exceed_all_rows(spark, small):
 
 
 from tempest.operators.alerts import jump_alerts, rising_alerts
-from tempest.streaming.alerts import (JUMP_SCHEMA, RISING_SCHEMA, jump_alert_stream,
-                                      rising_alert_stream)
+from tempest.plans.monitoring import sensor_outages
+from tempest.streaming.alerts import (JUMP_SCHEMA, OUTAGE_SCHEMA, RISING_SCHEMA, jump_alert_stream,
+                                      outage_stream, rising_alert_stream)
 
 
 def run_in_steps(spark, small, scratch, name, build, schema, steps=3):
@@ -128,6 +129,16 @@ def test_rising_alert_stream_equals_replay_except_pending(spark, small, scratch)
     assert len(g) > 0.9 * len(w)
 
 
+def test_outage_stream_keeps_pending_alarms_across_restarts(spark, small, scratch):
+    rows = run_in_steps(spark, small, scratch, "readings", outage_stream, OUTAGE_SCHEMA).collect()
+    outages = {(r.sensor_id, r.last_heard): r.back_at for r in rows if r.back_at is None}
+    assert outages  # alarms that did not wait for the sensor's next row
+    outages |= {(r.sensor_id, r.last_heard): r.back_at for r in rows if r.back_at is not None}
+    want = sensor_outages(spark, small).collect()
+    assert outages == {(r.sensor_id, r.last_heard): r.back_at for r in want}
+    assert {(r.last_heard, r.alarm_at) for r in rows} == {(r.last_heard, r.alarm_at) for r in want}
+
+
 from tempest.plans import ingest as ingest_jobs
 from tempest.streaming.exports import ingest_lines_stream, read_bucketed_text, rolling_text_stream
 
