@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -23,6 +24,8 @@ from pyspark.sql import types as T
 from tempest.operators.keyed import CHUNK, chunk_width, with_chunk
 from tempest.session import written_once
 
+#: Results of the caller's function that are sent on together.
+GIVEN_AT_ONCE = 200
 #: Takes the state before a piece of rows (None at a key's start) and the piece; gives
 #: the state after it and the rows to return. States are JSON values.
 Step = Callable[[object, pd.DataFrame], tuple[object, pd.DataFrame]]
@@ -41,15 +44,16 @@ def fold_rows(df: DataFrame, key: str, order: str, step: Step, schema: str,
     split = chunk_width(df, order, rows_per_chunk)
     rows = with_chunk(df.where(F.col(key).isNotNull()), order, split)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Pieces of rows, sorted by key, chunk and order, with ``_before`` and ``_last`` of their chunk."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | tuple]:
+        """Takes rows sorted by key, chunk and order, with ``_before`` and ``_last`` of
+        their chunk. Gives the rows to return and, after each chunk, its key, number and state."""
         now, state, last = None, None, False
 
-        def end() -> Iterator[pd.DataFrame]:
+        def end() -> Iterator[pd.DataFrame | tuple]:
             if now is not None:
                 if last and finish:
                     yield finish(state)
-                yield pd.DataFrame({"_of": [now[0]], "_in": [now[1]], "_state": [json.dumps(state)]})
+                yield *now, json.dumps(state)
 
         for batch in batches:
             new = (batch[key] != batch[key].shift()) | (batch[CHUNK] != batch[CHUNK].shift())
@@ -69,8 +73,12 @@ def fold_rows(df: DataFrame, key: str, order: str, step: Step, schema: str,
         spread = rows.repartition(key, CHUNK).sortWithinPartitions(key, CHUNK, order)
 
         def complete(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for out in run(batches):
-                yield out.assign(**{c: None for c in given.names if c not in out})[given.names]
+            found = run(batches)
+            while held := list(islice(found, GIVEN_AT_ONCE)):  # most keys give a few rows, which go on together
+                rows = [x for x in held if isinstance(x, pd.DataFrame) and len(x)]
+                ends = pd.DataFrame([x for x in held if isinstance(x, tuple)], columns=["_of", "_in", "_state"])
+                for out in ([pd.concat(rows)] if rows else []) + [ends]:
+                    yield out.assign(**{c: None for c in given.names if c not in out})[given.names]
 
         return spread.mapInPandas(complete, given)
 
