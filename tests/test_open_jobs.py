@@ -3,15 +3,11 @@
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
-from tempest.operators.clustering import daily_profiles, profile_clusters
-from tempest.operators.windows import event_window_min
+from tempest.operators.clustering import daily_profiles
 from tempest.plans import analytics
 from tempest.sources.tables import read_table
-from tempest.streaming import jobs
 
 
 def valid_readings(spark, folder):
