@@ -60,3 +60,16 @@ def distinct_words_per_file(df: DataFrame, line: str = "line",
     """Estimated number of distinct tokens per file, from mergeable sketches."""
     t = df.select(file_name, F.explode_outer(tokens(F.col(line))).alias("_tok"))
     return t.groupBy(file_name).agg(approx_distinct("_tok").alias("est_distinct"))
+
+
+def postings(df: DataFrame) -> DataFrame:
+    """Per word and file, the number of occurrences and the numbers of the lines that
+    hold the word, ascending. Empty tokens are no words.
+
+    Each task merges its own lines first, so a frequent word costs one record per
+    task and file.
+    """
+    words = F.filter(F.split("line", " ", -1), lambda w: w != "")
+    return (df.select("file_name", "line_no", F.explode(words).alias("word"))
+              .groupBy("word", "file_name")
+              .agg(F.count(F.lit(1)).alias("cnt"), F.array_sort(F.collect_set("line_no")).alias("line_nos")))

@@ -31,6 +31,11 @@ def measured(spark: SparkSession, folder: str) -> DataFrame:
     return readings(spark, folder).where(F.col("ts").between(0, LAST_SECOND) & finite())
 
 
+def unified_id(column: str = "sensor_id") -> Column:
+    """A sensor id without outer blanks and in lower case, so that its spellings agree."""
+    return F.translate(F.btrim(column, F.lit(" \t\u00a0")), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def utc_day(ts: str = "ts") -> Column:
     return F.date_from_unix_date(F.floor(F.col(ts) / 86400).cast("int"))
 
@@ -215,8 +220,7 @@ def daily_feed_report(spark: SparkSession, folder: str, out: str | None = None)
 
     records = feed_records(spark, folder)
     written(rejected(records).select("source", "line_id", "topic", "kafka_partition", "offset", "reason", "value"), "quarantine")
-    name = F.translate(F.btrim("sensor_id", F.lit(" \t\u00a0")), string.ascii_uppercase, string.ascii_lowercase)
-    distinct = written(accepted(records).groupBy(name.alias("id"), "ts", "temp").agg(F.count("*").alias("n")), "readings")
+    distinct = written(accepted(records).groupBy(unified_id().alias("id"), "ts", "temp").agg(F.count("*").alias("n")), "readings")
     return written(distinct.groupBy("id", utc_day().alias("day")).agg(
         F.count("*").alias("readings"), (F.sum("n") - F.count("*")).alias("repeats"), F.min("temp").alias("min_temp"),
         F.max("temp").alias("max_temp"), F.avg("temp").alias("mean_temp"), F.count_if(F.col("temp") > 30.0).alias("hot")), "report")

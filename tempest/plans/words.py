@@ -1,5 +1,5 @@
-"""Word jobs over text lines: tokens, exact and running counts, top words and
-distinct words per file."""
+"""Word jobs over text lines: tokens, exact and running counts, top words,
+distinct words per file and a full-text index."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tempest.operators import words as Wd
 from tempest.plans.common import load
+from tempest.session import apply_runtime_conf, new_work_dir
+from tempest.sources.lines import read_text_files
 
 #: Tokens of each line with the trailing-empty rule, as a SQL list.
 _TOKENS_SQL = """(CASE WHEN line = '' THEN ['']
@@ -61,3 +63,28 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct words per source file."""
     return Wd.distinct_words_per_file(load(spark, folder, "text_lines"))
+
+
+WORD_POSTINGS_SQL = """
+SELECT word, file_name, count(*) AS cnt, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM (SELECT file_name, line_no, unnest(string_split(line, ' ')) AS word FROM text_lines) WHERE word <> '' GROUP BY 1, 2
+"""
+
+
+def _written_index(lines: DataFrame, out: str) -> DataFrame:
+    index = Wd.postings(lines)
+    index.write.parquet(out)
+    return lines.sparkSession.read.schema(index.schema).parquet(out)
+
+
+def word_postings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """For each word and file, how often and on which lines the word occurs, written
+    to ``out`` as the table of a full-text index."""
+    return _written_index(load(spark, folder, "text_lines"), out or new_work_dir(spark, "word-index"))
+
+
+def index_text_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """The same index over text files on disk. Their lines are numbered exactly, also
+    where a large file is read in parts."""
+    apply_runtime_conf(spark)
+    return _written_index(read_text_files(spark, path), out)

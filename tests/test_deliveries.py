@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
-from tempest.plans import deliveries, monitoring
+from tempest.plans import deliveries, monitoring, words
 from tempest.sources.lines import read_text_files
 from tempest.sources.tables import read_table
 from tempest.streaming.commits import CommittedTables
@@ -48,6 +48,20 @@ def test_a_file_read_in_parts_keeps_its_order(spark, scratch, small_parts):
     assert [r.label for r in rows] == ["high" if i in (1, 4, 14) else "low" for i in range(1, 15)]
 
 
+def test_an_index_of_split_files_names_exact_lines(spark, scratch, small_parts):
+    os.makedirs(f"{scratch}/in")
+    texts = {"a.txt": "the cat  the\n\n   \ncat\tnap é\n" * 20, "b.txt": "The cat\n" + "x " * 200 + "\ncat"}
+    want = {}
+    for name, text in texts.items():
+        with open(f"{scratch}/in/{name}", "w") as f:
+            f.write(text)
+        for number, line in enumerate(text.split("\n"), 1):
+            for word in filter(None, line.split(" ")):
+                want.setdefault((word, name), []).append(number)
+    found = words.index_text_files(spark, f"{scratch}/in", f"{scratch}/index").collect()
+    assert {(r.word, os.path.basename(r.file_name)): (r.cnt, r.line_nos) for r in found} == {k: (len(v), sorted(set(v))) for k, v in want.items()}
+
+
 def test_strict_parsing_fails_the_job(spark):
     lines = spark.createDataFrame([(1, "a,1,2.5"), (2, "a,x,2.5")], "seq long, line string")
     assert [r.seq for r in monitoring.transform_lines(lines).collect()] == [1]

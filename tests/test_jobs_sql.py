@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tempest.plans import analytics, deliveries, ingest, lateness, monitoring, outputs, readings, sequences, windows, words
+from tempest.plans import analytics, deliveries, ingest, lateness, monitoring, outputs, readings, sequences, timelines, windows, words
 from tests.compare import assert_same, duck
 
 JOBS = [
@@ -79,6 +79,10 @@ JOBS = [
     (monitoring.transform_sensor_file, monitoring.TRANSFORM_SENSOR_FILE_SQL),
     (deliveries.file_delivery_ledger, deliveries.FILE_DELIVERY_LEDGER_SQL),
     (monitoring.process_side_outputs, monitoring.PROCESS_SIDE_OUTPUTS_SQL),
+    (timelines.repaired_readings, timelines.REPAIRED_READINGS_SQL),
+    (timelines.daily_heat_exposure, timelines.DAILY_HEAT_EXPOSURE_SQL),
+    (timelines.hourly_hottest_sensors, timelines.HOURLY_HOTTEST_SENSORS_SQL),
+    (words.word_postings, words.WORD_POSTINGS_SQL),
 ]
 
 
@@ -89,7 +93,7 @@ def test_job_matches_sql(spark, data_root, folder_name, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
-CHUNKED_JOBS = [(j, q) for j, q in JOBS if j.__module__.split(".")[-1] in ("sequences", "lateness", "windows", "words", "monitoring")]
+CHUNKED_JOBS = [(j, q) for j, q in JOBS if j.__module__.split(".")[-1] in ("sequences", "lateness", "windows", "words", "monitoring", "timelines")]
 
 
 @pytest.fixture
