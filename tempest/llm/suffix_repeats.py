@@ -6,10 +6,10 @@ gram by hash, the same wherever the string stands. The strings that one byte
 marks start next to each other and form a segment. Only segments with the same
 gram can hold the same strings, so only these are sorted together.
 
-Within such a group, suffixes are sorted by ranks of ever longer prefixes. Suffixes that agree
-on the wanted length are neighbours in that order. A position has a longest
-previous factor of that length if a smaller position stands before or after it
-among these neighbours, and a next factor if a greater one does.
+Within such a group, suffixes are sorted by ranks of ever longer prefixes. The
+longest match that starts earlier than a position, its previous factor, is with one
+of two suffixes: the nearest before and the nearest after it in that order whose
+positions are smaller. A string is repeated if its factor has the wanted length.
 """
 
 from __future__ import annotations
@@ -71,34 +71,96 @@ def ahead(values: np.ndarray, by: int) -> np.ndarray:
     return out
 
 
-def prefix_ranks(raw: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Ranks of the suffixes at ``starts`` by their first ``length`` bytes.
+def prefix_levels(raw: np.ndarray, length: int) -> list[tuple[int, np.ndarray]]:
+    """Widths below ``length`` and, for each, numbers that order all positions by that
+    many bytes. The first are the bytes themselves, up to eight read as one number.
 
-    Up to eight bytes are compared as one number. Ranks of longer prefixes are
-    made from two or three ranks of shorter ones, as many as fit in 63 bits. Two
-    overlapping ones cover ``length``.
+    Ranks of longer prefixes are made from two or three ranks of shorter ones, as many
+    as fit in 63 bits. Two overlapping ones of the last width cover ``length``.
     """
     keys, width = raw.astype(np.uint64), 1
     while width < 8 and 2 * width <= length:
         keys = keys << np.uint64(8 * width) | ahead(keys, width)
         width *= 2
-    rank = ranked(keys)
+    levels, rank = [(width, keys)], ranked(keys)
     while 2 * width < length:
         times = 3 if 3 * width <= length and len(raw) < 1 << 21 else 2
         rank = ranked(*[ahead(rank, i * width) for i in range(times)])
         width *= times
+        levels.append((width, rank))
+    return levels
+
+
+def prefix_ranks(levels: list[tuple[int, np.ndarray]], starts: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of the suffixes at ``starts`` by their first ``length`` bytes."""
+    width, rank = levels[-1]
+    if len(levels) == 1:
+        rank = ranked(rank)
     return ranked(rank[starts], rank[starts + length - width])
 
 
-def factors(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether a smaller position, and whether a greater one, stands among the
-    neighbours in suffix order that agree with each position."""
-    order = np.argsort(ranks, kind="stable")  # positions rise among equals
-    same = ranks[order][1:] == ranks[order][:-1]
-    previous, following = np.zeros(len(ranks), bool), np.zeros(len(ranks), bool)
-    previous[order[1:]] = same
-    following[order[:-1]] = same
-    return previous, following
+def shared_bytes(levels: list[tuple[int, np.ndarray]], one: np.ndarray, other: np.ndarray, length: int) -> np.ndarray:
+    """How many bytes the suffixes at ``one`` and ``other`` have in common, up to ``length``."""
+    same, end, agree = np.zeros(len(one), np.int64), len(levels[0][1]) - 1, [np.arange(len(one))]
+
+    def at(values: np.ndarray, who: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return values[np.minimum(one[who] + same[who], end)], values[np.minimum(other[who] + same[who], end)]
+
+    for _, values in levels:  # few pairs agree on more than the first bytes
+        agree.append(agree[-1][np.equal(*at(values, agree[-1]))])
+    above = length
+    for (width, values), who in zip(reversed(levels), reversed(agree)):
+        for _ in range(-(-above // width) - 1):
+            same[who] += width * np.equal(*at(values, who))
+        above = width
+    left = np.bitwise_xor(*at(levels[0][1], agree[0]))
+    for n in range(1, above):
+        same += left < np.uint64(1 << 8 * n)
+    return np.minimum(same + (left == 0), length)
+
+
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """Where the nearest smaller value before each one stands, or -1.
+
+    A tree of minima is climbed until a part to the left holds a smaller value, and
+    descended to the last such value. All values take each step together.
+    """
+    levels = [values]
+    while len(levels[-1]) > 1:
+        levels.append(np.minimum.reduceat(levels[-1], np.arange(0, len(levels[-1]), 2)))
+    who = node = np.arange(len(values), dtype=np.int32)
+    met = []
+    for level in levels:
+        hit = (node & 1 == 1) & (level[node - 1] < values[who])
+        met.append((who[hit], node[hit] - 1))
+        who, node = who[~hit], node[~hit] >> 1
+    who = node = np.zeros(0, np.int32)
+    for level, (new, place) in zip(reversed(levels), reversed(met)):
+        right = np.minimum(2 * node + 1, len(level) - 1)
+        node = np.where(level[right] < values[who], right, 2 * node)
+        who, node = np.r_[who, new], np.r_[node, place]
+    near = np.full(len(values), -1)
+    near[who] = node
+    return near
+
+
+def previous_factors(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each start the length, up to ``length``, of the longest match with a start
+    before it in ``starts``, and which one that is (-1 if there is none). Of equal
+    strings, each one's match is the last before it."""
+    levels = prefix_levels(raw, length)
+    ranks = prefix_ranks(levels, starts, length)
+    order = np.argsort(ranks, kind="stable").astype(np.int32)  # starts rise among equals
+    longest, match = np.zeros(len(starts), np.int64), np.full(len(starts), -1)
+    for near in (previous_smaller(order), len(order) - 1 - previous_smaller(order[::-1])[::-1]):
+        found = np.flatnonzero((near >= 0) & (near < len(order)) & (longest[order] < length))
+        start, earlier = order[found], order[near[found]]
+        shared = np.full(len(found), length)
+        differ = np.flatnonzero(ranks[start] != ranks[earlier])
+        shared[differ] = shared_bytes(levels, starts[start[differ]], starts[earlier[differ]], length)
+        better = shared > longest[start]
+        longest[start[better]], match[start[better]] = shared[better], earlier[better]
+    return longest, match
 
 
 def runs(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,16 +171,20 @@ def runs(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def compare_segments(group: pd.DataFrame, length: int, keep_first: bool) -> Iterator[tuple]:
     """Runs of repeated strings in each segment of a group, as offsets from its
-    first string. Segments are ordered by where they first stand in the corpus."""
-    group = group.sort_values(["gram", "doc_id", "first"], kind="stable")
+    first string. Segments are ordered by where they first stand in the corpus; one
+    that comes twice is of a document read twice."""
+    group = group.drop_duplicates(["gram", "digest"]).sort_values(["gram", "doc_id", "first"], kind="stable")
     sizes = group.piece.str.len().to_numpy()
     raw = np.frombuffer(b"".join(group.piece), np.uint8)
     begin = np.cumsum(np.r_[0, sizes[:-1]])
     strings = sizes - length + 1
     owner = np.repeat(np.arange(len(group)), strings)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
-    previous, following = factors(prefix_ranks(raw, begin[owner] + offset, length))
-    hit = np.flatnonzero(previous if keep_first else previous | following)
+    longest, match = previous_factors(raw, begin[owner] + offset, length)
+    repeated = longest == length
+    if not keep_first:
+        repeated[match[repeated]] = True
+    hit = np.flatnonzero(repeated)
     gram, digest = group.gram.to_numpy(), group.digest.to_numpy()
     for part in np.split(hit, np.flatnonzero(np.diff(owner[hit])) + 1) if len(hit) else ():
         low, high = runs(offset[part])
@@ -151,9 +217,11 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, keep_first: bool = T
                     .mapInPandas(mark, "doc_id long, gram long, digest long, first int, last int"), "marks")
     shared = stored(marked.groupBy("gram").agg(F.count("*").alias("n"), (F.min("digest") != F.max("digest")).alias("mixed"))
                     .where("n > 1").select("gram", "mixed"), "shared-grams")
-    # equal segments are counted before the shuffle, so a frequent one is a few rows
+    # equal segments meet before the shuffle, so a frequent one is a few rows; one that
+    # stands in a single place, in a document read twice, is not repeated
+    place = F.struct("doc_id", "first", "last")
     kinds = stored(marked.groupBy("gram", "digest")
-                   .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one"))
+                   .agg(F.min(place).alias("one"), (F.min(place) != F.max(place)).alias("again"))
                    .join(shared, "gram"), "segments")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -191,12 +259,12 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, keep_first: bool = T
                .mapInPandas(compare, "gram long, digest long, low int, high int")
                .groupBy("gram", "digest").agg(F.collect_list(F.struct("low", "high")).alias("runs")))
     # in a segment that stands in several places, every string is repeated
-    repeated = stored(kinds.join(partial, ["gram", "digest"], "left").where("n > 1 OR runs IS NOT NULL")
-                      .select("gram", "digest", "n", "one", "runs"), "repeated-segments")
+    repeated = stored(kinds.join(partial, ["gram", "digest"], "left").where("again OR runs IS NOT NULL")
+                      .select("gram", "digest", "again", "one", "runs"), "repeated-segments")
     found = marked.join(repeated, ["gram", "digest"])
-    every = F.col("n") > 1
+    every = F.col("again")
     if keep_first:
-        every &= F.struct("doc_id", "first", "last") != F.col("one")
+        every &= place != F.col("one")
     spans = F.when(every, F.array(F.struct("first", "last"))).otherwise(
         F.transform("runs", lambda r: F.struct((F.col("first") + r.low).alias("first"), (F.col("first") + r.high).alias("last"))))
     return (found.select("doc_id", spans.alias("spans")).where("spans IS NOT NULL")

@@ -1,5 +1,6 @@
 """Operators on single texts, against the tokenizer libraries and plain versions."""
 
+import os
 import random
 import re
 import time
@@ -103,7 +104,21 @@ def test_prefix_ranks_sort_suffixes():
         starts = np.arange(600 - length)
         prefixes = [raw[s: s + length].tobytes() for s in starts]
         order = {p: i for i, p in enumerate(sorted(set(prefixes)))}
-        assert suffix_repeats.prefix_ranks(raw, starts, length).tolist() == [order[p] for p in prefixes]
+        assert suffix_repeats.prefix_ranks(suffix_repeats.prefix_levels(raw, length), starts, length).tolist() == [order[p] for p in prefixes]
+
+
+def test_previous_factors_are_the_longest_earlier_matches():
+    rng = np.random.default_rng(5)
+    for length in (3, 8, 13, 20, 64, 400):
+        for size in (length, length + 1, length + 150):
+            text = rng.integers(97, 99, 40).astype(np.uint8).tobytes() * 20 if size % 2 else rng.integers(97, 99, 800).astype(np.uint8).tobytes()
+            raw = np.frombuffer(text[:size], np.uint8)
+            starts = np.arange(size - length + 1)
+            longest, match = suffix_repeats.previous_factors(raw, starts, length)
+            for i in starts:
+                shared = [len(os.path.commonprefix([text[i: i + length], text[j: j + length]])) for j in range(i)]
+                assert longest[i] == max(shared, default=0)
+                assert match[i] == -1 if not longest[i] else shared[match[i]] == longest[i]
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 100, 1025])
