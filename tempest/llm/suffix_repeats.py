@@ -29,7 +29,7 @@ GRAM = 64
 #: Long texts are marked in parts of this many strings, so that memory stays bounded.
 PART = 1 << 22
 #: Bytes of segments that a group of marks should hold.
-GROUP_BYTES = 1_500_000
+GROUP_BYTES = 500_000
 
 BYTE_HASHES = mix(np.arange(256, dtype=np.uint64), 11)
 
