@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempest.llm import byte_bpe, compression_classifier, decontamination, html_text, lexical_search, order_minhash, quality_rules, recompression, suffix_repeats, token_counts, training_order, vector_search, whitening
-from tempest.llm.tables import read_corpus
+from tempest.llm.tables import read_corpus, stored
 from tempest.session import new_work_dir
 
 
@@ -24,6 +24,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judged(read_corpus(spark, folder, "documents"))
 
 
+def quality_rule_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """For each quality rule, the documents it fails, those that only it fails, and those
+    kept without it. The ledger of failed rules is written once and read for this."""
+    ledger = stored(quality_rules.rule_ledger(read_corpus(spark, folder, "documents")), "rule-ledger")
+    return quality_rules.ablation(ledger)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of good quality for every document, learnt from two thirds of the labels."""
     return compression_classifier.score_documents(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "labels"))

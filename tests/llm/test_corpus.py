@@ -104,6 +104,15 @@ def test_policies_need_only_the_ledger(docs):
         assert row.n_kept_without == ledger.where(quality_rules.passes(others)).count() == kept + row.n_only
 
 
+def test_ablation_agrees_with_verdicts(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    failed = [r.failed for r in queries.quality_verdicts(spark, folder).collect()]
+    want = {rule: (sum(f >> i & 1 for f in failed), failed.count(1 << i), failed.count(0) + failed.count(1 << i))
+            for i, rule in enumerate(quality_rules.RULES)}
+    got = queries.quality_rule_ablation(spark, folder).collect()
+    assert {r.rule: (r.n_failed, r.n_only, r.n_kept_without) for r in got} == want
+
+
 def test_held_out_quality(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     scores = compression_classifier.score_documents(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "labels"))
