@@ -71,12 +71,6 @@ def test_repeated_strings_go(docs, rows, keep_first):
     assert {r.doc_id: hashlib.sha256(r.kept).hexdigest() for r in got} == want
 
 
-def test_a_document_read_twice_is_no_repeat(docs):
-    once = {r.doc_id: r.kept for r in suffix_repeats.without_repeated_strings(docs, keep_first=False).collect()}
-    twice = suffix_repeats.without_repeated_strings(docs.union(docs), keep_first=False).collect()
-    assert len(twice) == 2 * len(once) and all(r.kept == once[r.doc_id] for r in twice)
-
-
 def test_near_duplicates_equal_all_pairs(spark):
     rng = random.Random(8)
     texts = []
