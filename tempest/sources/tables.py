@@ -66,13 +66,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table's Parquet files in ``folder`` as a stream.
+    """Read a table in ``folder`` as a stream.
 
-    Only files named like the table are picked up, so one folder can hold
-    several tables. New files are picked up as they land.
+    The table may be one file, a folder of files, or several files or folders whose
+    names begin with the table's name; other tables may lie beside it. New files are
+    picked up as they land.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

@@ -52,6 +52,13 @@ def test_group_count_survives_restart(spark, small, scratch):
     assert again == want
 
 
+def test_stream_reads_a_table_kept_as_a_folder_of_files(spark, small, scratch):
+    read_table(spark, small, "readings").repartition(3).write.parquet(os.path.join(scratch, "readings.parquet"))
+    read_table(spark, small, "text_lines").write.parquet(os.path.join(scratch, "text_lines.parquet"))
+    want = {r.id: r.cnt for r in final_counts(read_table(spark, small, "readings")).collect()}
+    assert {r.id: r.cnt for r in jobs.stream_group_count(spark, scratch).collect()} == want
+
+
 def test_running_word_count_processor_matches_replay(spark, small, scratch):
     parts = split_table(spark, small, "text_lines", os.path.join(scratch, "parts"), 2, "line_id")
     inbox = os.path.join(scratch, "inbox")
