@@ -57,3 +57,14 @@ def test_pieces_are_bounded_and_in_order(spark, chunk):
 def test_no_rows_give_no_history(spark):
     frame = spark.createDataFrame([], "seq long, sensor_id string, temp double, arrived_at timestamp")
     assert temp_steps(frame).collect() == []
+
+
+def test_only_busy_keys_are_cut(spark):
+    """A key with few rows comes whole, however many rows the table has."""
+    def step(state, rows):
+        assert rows.k.iloc[0] == 0 or (state is None and len(rows) == 10)
+        return (state or 0) + len(rows), []
+
+    frame = spark.range(1000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 100).alias("k"), F.col("id").alias("seq"))
+    found = fold_rows(frame.withColumn("k", F.col("k").cast("int")), "k", "seq", step, "n long", lambda n: [(n,)], 50).collect()
+    assert sorted(r.n for r in found) == [10] * 50 + [500]
