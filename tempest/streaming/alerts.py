@@ -1,6 +1,6 @@
 """Per-sensor alerts on a live stream, with keyed state and timers.
 
-Both processors sort a key's rows of one micro-batch by ``seq`` and continue
+The processors sort a key's rows of one micro-batch by ``seq`` and continue
 from the state left by earlier batches, so the alerts equal the table replay
 in :mod:`tempest.operators.alerts` when batches arrive in ``seq`` order.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -22,27 +22,43 @@ JUMP_SCHEMA = "seq long, sensor_id string, temp double, prev_temp double"
 RISING_SCHEMA = "set_seq long, sensor_id string, alert_time timestamp"
 
 
+#: Sensors share this many states. A call of the processor and a read of its state cost
+#: far more than a row, so it handles many sensors at once. A checkpoint keeps its number.
+SENSOR_GROUPS = 1024
+
+
+def sensor_group(sensor: str = "sensor_id") -> Column:
+    return F.pmod(F.xxhash64(sensor), F.lit(SENSOR_GROUPS))
+
+
 class JumpAlertState(StatefulProcessor):
-    """Last temp per sensor; a row more than ``threshold`` away alerts.
+    """Last temp of each sensor of a group; a row more than ``threshold`` away alerts.
     ``initial`` (if set) stands in for the state before a sensor's first row."""
 
     def __init__(self, threshold: float = 10.0, initial: float | None = None):
         self.threshold, self.initial = threshold, initial
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", T.StructType([T.StructField("temp", T.DoubleType())]))
+        self.last = handle.getValueState("last", T.StructType([
+            T.StructField("sensors", T.ArrayType(T.StringType())), T.StructField("temps", T.ArrayType(T.DoubleType()))]))
 
     def handleInputRows(self, key, rows, timerValues):
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq")
+        pdf = pd.concat(list(rows), ignore_index=True)
+        codes, names = pd.factorize(pdf["sensor_id"], use_na_sentinel=False)
+        names = [None if pd.isna(name) else name for name in names]
+        order = np.lexsort((pdf["seq"], codes))
+        pdf, codes = pdf.iloc[order].reset_index(drop=True), codes[order]
+        temps = pdf["temp"].to_numpy("float64")
+        first = np.r_[True, codes[1:] != codes[:-1]]
         stored = self.last.get()
-        prev = stored[0] if stored is not None else self.initial
-        temps = pdf["temp"].astype("float64").reset_index(drop=True)
-        before = temps.shift(1)
-        before.iloc[0] = prev if prev is not None else float("nan")
-        jump = (temps - before).abs() > self.threshold
-        self.last.update((float(temps.iloc[-1]),))
-        yield pd.DataFrame({"seq": pdf["seq"].reset_index(drop=True)[jump].astype("int64"),
-                            "sensor_id": key[0], "temp": temps[jump], "prev_temp": before[jump]})
+        held = dict(zip(*stored)) if stored is not None else {}
+        before = np.r_[np.nan, temps[:-1]]
+        before[first] = [held.get(name, np.nan if self.initial is None else self.initial) for name in names]
+        held.update(zip(names, temps[np.r_[first[1:], True]].tolist()))
+        self.last.update((list(held), list(held.values())))
+        with np.errstate(invalid="ignore"):
+            jump = np.abs(temps - before) > self.threshold
+        yield pdf.loc[jump, ["seq", "sensor_id", "temp"]].assign(prev_temp=before[jump])
 
     def close(self) -> None:
         pass
@@ -50,9 +66,9 @@ class JumpAlertState(StatefulProcessor):
 
 def jump_alert_stream(readings: DataFrame, threshold: float = 10.0,
                       initial: float | None = None) -> DataFrame:
-    rows = usable_temps(readings).select("seq", "sensor_id", "temp")
+    rows = usable_temps(readings).select("seq", "sensor_id", "temp", sensor_group().alias("sensor_group"))
     use_rocksdb_state(rows.sparkSession)
-    return rows.groupBy("sensor_id").transformWithStateInPandas(
+    return rows.groupBy("sensor_group").transformWithStateInPandas(
         statefulProcessor=JumpAlertState(threshold, initial), outputStructType=JUMP_SCHEMA,
         outputMode="Append", timeMode="None")
 

@@ -20,7 +20,7 @@ from tempest.operators.quality import usable_events, usable_temps
 from tempest.plans import words as word_jobs
 from tempest.session import apply_runtime_conf, new_work_dir, use_rocksdb_state
 from tempest.sources.tables import read_table, stream_table
-from tempest.streaming.alerts import JUMP_SCHEMA, jump_alert_stream
+from tempest.streaming.alerts import JUMP_SCHEMA, jump_alert_stream, sensor_group
 from tempest.streaming.runner import read_upserted, run_available, versioned_upsert_writer
 
 
@@ -111,12 +111,14 @@ def window_min_drop_late(spark: SparkSession, folder: str, batches: int = 8) ->
 def stream_jump_alert(spark: SparkSession, folder: str, least_batches: int = 4) -> DataFrame:
     """Jump alerts on the readings stream, stopped and restarted between micro-batches.
 
-    A worker sorts one sensor's rows of a micro-batch, so larger tables arrive in
-    more parts: none holds more than about ``spark.tempest.rowsPerChunk`` rows.
+    A worker sorts the rows that one group of sensors has in a micro-batch. Where the
+    largest group has many, the table arrives in more parts, so that this is about
+    ``spark.tempest.rowsPerChunk`` rows at most.
     """
     apply_runtime_conf(spark)
     rows = read_table(spark, folder, "readings")
-    parts = arrival_parts(rows, max(least_batches, -(-rows.count() // rows_per_chunk_for(rows))))
+    largest = rows.groupBy(sensor_group()).count().agg(F.max("count")).first()[0] or 0
+    parts = arrival_parts(rows, max(least_batches, -(-largest // rows_per_chunk_for(rows))))
     if not parts:
         return spark.createDataFrame([], JUMP_SCHEMA)
     return replay(parts, new_work_dir(spark, "stream_jump_alert"), jump_alert_stream)

@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -98,7 +99,7 @@ def test_drop_late_windows_never_exceed_all_rows(spark, small):
 
 from tempest.operators.alerts import jump_alerts, rising_alerts
 from tempest.plans.monitoring import sensor_outages
-from tempest.streaming.alerts import (JUMP_SCHEMA, OUTAGE_SCHEMA, RISING_SCHEMA, jump_alert_stream,
+from tempest.streaming.alerts import (JUMP_SCHEMA, JumpAlertState, OUTAGE_SCHEMA, RISING_SCHEMA, jump_alert_stream,
                                       outage_stream, rising_alert_stream)
 
 
@@ -114,6 +115,27 @@ def run_in_steps(spark, small, scratch, name, build, schema, steps=3):
     return spark.read.schema(schema).parquet(os.path.join(out, "table"))
 
 
+def test_one_state_holds_the_last_temps_of_many_sensors():
+    class Held:
+        value = None
+
+        def getValueState(self, name, schema):
+            return self
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    state = JumpAlertState()
+    state.init(Held())
+    rows = pd.DataFrame({"seq": [4, 1, 3, 2], "sensor_id": ["b", "a", "a", "b"], "temp": [25.0, 1.0, 5.0, 9.0]})
+    later = pd.DataFrame({"seq": [5, 6], "sensor_id": ["a", "b"], "temp": [20.0, 35.0]})
+    found = [tuple(row) for piece in (rows, later) for out in state.handleInputRows((7,), iter([piece]), None) for row in out.itertuples(index=False)]
+    assert found == [(4, "b", 25.0, 9.0), (5, "a", 20.0, 5.0)]
+
+
 def test_jump_alert_stream_equals_replay_across_restarts(spark, small, scratch):
     got = run_in_steps(spark, small, scratch, "readings", jump_alert_stream, JUMP_SCHEMA)
     r = read_table(spark, small, "readings").filter("temp IS NOT NULL AND NOT isnan(temp)")
