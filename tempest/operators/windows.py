@@ -16,6 +16,9 @@ from tempest.functions.time import window_start
 from tempest.operators.keyed import CHUNK, chunk_width, fold_chunks, row_numbers, with_chunk
 from tempest.session import written_once
 
+#: A block of slots is this many sliding windows long.
+SPANS_PER_BLOCK = 100
+
 
 def _min_last(temp: str, ts: str, order: str):
     return [F.min(temp).alias(temp), F.max_by(ts, order).alias(ts)]
@@ -45,22 +48,31 @@ def clock_window_min(df: DataFrame, size: str = "15 seconds", slide: str | None
     processing time: lowest temp and the ts of the last arrival.
 
     When the size is a whole number of slides, rows are first reduced per key
-    and slide-sized slot (partial aggregation, no copies), and only the slot
-    summaries are fanned out to the ``size / slide`` windows covering them.
+    and slide-sized slot (partial aggregation, no copies). Each window is then made
+    where the first of its slots that holds rows is, from that slot and the few after it.
     """
     if slide and _interval_us(size) % _interval_us(slide) == 0:
         size_us, slide_us = _interval_us(size), _interval_us(slide)
-        slot = F.floor(F.unix_micros(F.col(clock)) / slide_us)
-        per_slot = (df.groupBy(key, slot.alias("_slot"))
+        span = size_us // slide_us
+        per_slot = (df.groupBy(key, F.floor(F.unix_micros(F.col(clock)) / slide_us).alias("_slot"))
                       .agg(F.min(temp).alias("_t"), F.max(order).alias("_o"),
                            F.max_by(ts, order).alias("_s")))
-        fan = (per_slot.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(size_us // slide_us - 1))))
-                       .withColumn("_start_us", (F.col("_slot") - F.col("_k")) * slide_us))
-        return (fan.groupBy(key, "_start_us")
-                   .agg(F.min("_t").alias(temp), F.max_by("_s", "_o").alias(ts))
-                   .select(key, F.timestamp_micros("_start_us").alias("window_start"),
-                           F.timestamp_micros(F.col("_start_us") + size_us).alias("window_end"),
-                           temp, ts))
+        # a busy key is cut into blocks of slots; the first slots of a block also end
+        # windows that start in the block before it
+        width = SPANS_PER_BLOCK * span
+        block = F.floor(F.col("_slot") / width)
+        slots = per_slot.withColumn("_block", F.explode(F.sequence(F.floor((F.col("_slot") - (span - 1)) / width), block)))
+        w = Window.partitionBy(key, "_block").orderBy("_slot")
+        first = F.greatest(F.lag("_slot").over(w) + 1, F.col("_slot") - (span - 1), F.col("_block") * width)
+        last = F.least(F.col("_slot"), F.col("_block") * width + width - 1)
+        ahead = F.collect_list(F.struct("_slot", "_t", "_o", "_s")).over(w.rangeBetween(0, span - 1))
+        found = (slots.select(key, first.alias("_first"), last.alias("_last"), ahead.alias("_ahead")).where("_first <= _last")
+                      .select(key, "_ahead", F.explode(F.sequence("_first", "_last")).alias("_start"))
+                      .withColumn("_in", F.filter("_ahead", lambda slot: slot["_slot"] < F.col("_start") + span)))
+        return found.select(key, F.timestamp_micros(F.col("_start") * slide_us).alias("window_start"),
+                            F.timestamp_micros(F.col("_start") * slide_us + size_us).alias("window_end"),
+                            F.array_min("_in._t").alias(temp),
+                            F.array_max(F.transform("_in", lambda slot: F.struct(slot["_o"], slot["_s"])))["_s"].alias(ts))
     w = F.window(clock, size, slide) if slide else F.window(clock, size)
     return (df.groupBy(key, w.alias("w")).agg(*_min_last(temp, ts, order))
               .select(key, F.col("w.start").alias("window_start"),
