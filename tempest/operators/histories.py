@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tempest.operators.keyed import CHUNK, chunk_width, rows_per_chunk_for, with_chunk
+from tempest.operators.keyed import CHUNK, busy_keys, chunk_width, with_chunk
 from tempest.session import written_once
 
 #: Results of the caller's function that are sent on together.
@@ -46,9 +46,7 @@ def fold_rows(df: DataFrame, key: str, order: str, step: Step, schema: str,
     names = columns.names
     kind = df.schema[key].dataType.simpleString()
     df = df.where(F.col(key).isNotNull())
-    rows_per_chunk = rows_per_chunk_for(df, rows_per_chunk)
-    # at most one key for each chunk's worth of rows
-    busy = [row[0] for row in df.groupBy(key).count().where(F.col("count") > rows_per_chunk).select(key).collect()]
+    busy = busy_keys(df, [key], rows_per_chunk)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[Given | tuple]:
         """Takes rows sorted by key, chunk and order, with ``_before`` and ``_last`` of
@@ -95,11 +93,11 @@ def fold_rows(df: DataFrame, key: str, order: str, step: Step, schema: str,
     def states(rows: DataFrame) -> DataFrame:
         return result(rows).where("_state IS NOT NULL").select(F.col("_of").alias(key), F.col("_in").alias(CHUNK), "_state")
 
-    single = with_chunk(df.where(~F.col(key).isin(busy)) if busy else df, order, None)
+    single = with_chunk(df if busy is None else df.where(~busy), order, None)
     whole = result(single.withColumns({"_before": F.lit(None).cast("string"), "_last": F.lit(True)})).where("_state IS NULL").select(names)
-    if not busy:
+    if busy is None:
         return whole
-    rows = df.where(F.col(key).isin(busy))
+    rows = df.where(busy)
     rows = with_chunk(rows, order, chunk_width(rows, order, rows_per_chunk))
     rows = written_once(rows, "chunked-rows")
     ends = states(rows.withColumns({"_before": F.lit(None).cast("string"), "_last": F.lit(False)})).withColumn("_from", F.lit(None).cast("string"))

@@ -151,3 +151,11 @@ def test_burst_of_arrivals_is_spread_over_chunks(spark):
     sizes = [r["count"] for r in with_chunk(df, "seq", split).groupBy(CHUNK).count().collect()]
     assert max(sizes) <= 2 * 100
     assert sum(sizes) == 3000
+
+
+def test_only_keys_with_many_rows_are_cut(spark):
+    """Chunks cost a join; keys that fit in one have no part in it."""
+    df = spark.range(1000).select((F.col("id") % 100).alias("key"), F.col("id").alias("seq"))
+    out = keyed_scan(df, ["key"], ["seq"], [Scan("n", "count")], rows_per_chunk=50)
+    assert "Join" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {(r.seq, r.n) for r in out.collect()} == {(i, i // 100 + 1) for i in range(1000)}
