@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tempest.llm import byte_bpe, decontamination, order_minhash, quality_rules, recompression, suffix_repeats, token_counts, training_order
+from tempest.llm.hashing import texts_together
 from tempest.llm.html_text import main_text, source_side
 
 #: Made up for the tests: blanks, controls, marks, other scripts, special strings.
@@ -96,6 +97,23 @@ def test_equal_passages_share_a_mark():
             assert marks[0] & marks[1]
 
 
+def test_many_texts_are_marked_like_each_alone():
+    texts = [None, "", " a  ", *random_texts(60, most=200), "x " * 120, *random_texts(60, most=60, seed=2), "b"]
+    got, groups = [], 0
+    for part, words, begin in texts_together(texts, at_once=2000):
+        groups += 1
+        name, first, last = recompression.marks(words)
+        for i, text in enumerate(texts[part]):
+            alone = order_minhash.named(text)
+            assert words[begin[i]: begin[i + 1]].tolist() == [*alone.tolist(), 0]
+            inside = (first >= begin[i]) & (first < begin[i + 1])
+            if len(alone) >= recompression.WINDOW:
+                want = recompression.marks(alone)
+                assert [x.tolist() for x in want] == [name[inside].tolist(), (first[inside] - begin[i]).tolist(), (last[inside] - begin[i]).tolist()]
+            got.append(text)
+    assert got == texts and groups > 5
+
+
 def test_prefix_ranks_sort_suffixes():
     rng = np.random.default_rng(3)
     for length in (8, 13, 20, 64):
