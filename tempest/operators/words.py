@@ -8,12 +8,15 @@ line gives one empty token and a line of only spaces gives none.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tempest.operators.keyed import Scan, keyed_scan
+from tempest.operators.keyed import CHUNK, Scan, chunk_width, keyed_scan, rows_per_chunk_for, with_chunk
 from tempest.operators.stats import approx_distinct
 
+#: Tokens that one task counts at a time.
+TOKENS_PER_CHUNK = 500_000
+
 
 def tokens(line: Column) -> Column:
     """The array of tokens of a line."""
@@ -36,13 +39,36 @@ def word_counts(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def running_word_counts(df: DataFrame, line: str = "line", line_id: str = "line_id",
-                        **kw) -> DataFrame:
+                        rows_per_chunk: int | None = None) -> DataFrame:
     """For each token, in (line, position) order, how often its word has
-    occurred so far, itself included. Frequent words are spread over chunks
-    of lines."""
+    occurred so far, itself included.
+
+    Lines are cut into chunks of consecutive ids. Whole lines are shuffled, which are
+    much smaller than one row per token, along with how often each word of a chunk
+    occurred before it. Each chunk then counts on from there, so the tokens that a task
+    sorts are bounded however large the table or frequent a word is.
+    """
     t = tokenize(df, line, (line_id,)).withColumnRenamed("token", "word")
-    out = keyed_scan(t, ["word"], [line_id, "pos"], [Scan("cnt", "count")], **kw)
-    return out.select(line_id, "pos", "word", "cnt")
+    size = min(rows_per_chunk_for(df, rows_per_chunk), TOKENS_PER_CHUNK)
+    chunks = chunk_width(t, line_id, size)
+    if chunks is None:
+        return keyed_scan(t, ["word"], [line_id, "pos"], [Scan("cnt", "count")], split=None).select(line_id, "pos", "word", "cnt")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        # lines without an id come first, as in any ascending order
+        return with_chunk(rows, line_id, chunks).withColumn(CHUNK, F.coalesce(CHUNK, F.lit(0)))
+
+    earlier = Window.partitionBy("word").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    before = (placed(t).groupBy("word", CHUNK).agg(F.count(F.lit(1)).alias("n"))
+              .select(CHUNK, F.array("word").alias("words"), F.sum("n").over(earlier).alias("before")).where("before IS NOT NULL"))
+    lines = placed(df.select(line_id, F.col(line).alias("line")))
+    # more parts than chunks, so that few chunks meet in one
+    both = lines.unionByName(before, allowMissingColumns=True).repartition(4 * len(chunks.splits), CHUNK)
+    words = both.select(CHUNK, line_id, "before", F.posexplode(F.coalesce("words", tokens(F.col("line")))).alias("pos", "word"))
+    so_far = (Window.partitionBy(CHUNK, "word").orderBy(F.col("before").isNull(), line_id, "pos")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (words.withColumn("cnt", F.sum(F.coalesce("before", F.lit(1))).over(so_far))
+            .where("before IS NULL").select(line_id, "pos", "word", "cnt"))
 
 
 def top_words(df: DataFrame, k: int = 100, line: str = "line") -> DataFrame:

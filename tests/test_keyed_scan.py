@@ -7,6 +7,7 @@ a third of the rows.
 
 import os
 import random
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -159,3 +160,16 @@ def test_only_keys_with_many_rows_are_cut(spark):
     out = keyed_scan(df, ["key"], ["seq"], [Scan("n", "count")], rows_per_chunk=50)
     assert "Join" not in out._jdf.queryExecution().executedPlan().toString()
     assert {(r.seq, r.n) for r in out.collect()} == {(i, i // 100 + 1) for i in range(1000)}
+
+
+def test_running_word_counts_move_whole_lines(spark):
+    lines = [(i, " ".join(["a", "", "b" * (i % 7), "a"][: 1 + i % 4])) for i in range(300)]
+    out = running_word_counts(spark.createDataFrame(lines, "line_id long, line string").repartition(5), rows_per_chunk=100)
+    got = out.withColumn("part", F.spark_partition_id()).collect()
+    seen, want = Counter(), {}
+    for i, line in lines:
+        for pos, word in enumerate(line.rstrip(" ").split(" ")):
+            seen[word] += 1
+            want[i, pos] = (word, seen[word])
+    assert {(r.line_id, r.pos): (r.word, r.cnt) for r in got} == want and len(got) == len(want)
+    assert len({(r.line_id, r.part) for r in got}) == len(lines)
