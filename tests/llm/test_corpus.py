@@ -201,3 +201,20 @@ def test_less_similar_pairs_are_found_within_a_crowd(spark):
     assert 0.8 < len(one & other) / len(one | other) < 0.85
     got = order_minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
+@pytest.mark.parametrize("step", [order_minhash.sketches, recompression.cut_repeats])
+def test_each_text_is_read_once(docs, step, capsys):
+    step(docs).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_workers_forget_words_after_a_task(spark, docs):
+    byte_bpe.round_trip(docs, byte_bpe.multilingual_vocabulary()).collect()
+
+    def remembered(batches):
+        for batch in batches:
+            yield batch.assign(id=sum(map(len, byte_bpe._encoders.values())))
+
+    assert {r.id for r in spark.range(0, 64, 1, 16).mapInPandas(remembered, "id long").collect()} == {0}
