Window results with lateness: read the readings fewer times

Symptom: event_window_with_lateness read 4,000,000 readings nine times over and shuffled them three times.
Evidence: 35,598,110 rows read and 518 MB shuffled; the plan had separate scans for bounds, window ends and first arrivals, and a stored copy that was read twice to cut every window into chunks.
Fix: One small table of first arrivals per window now serves the bounds, window ends and triggers; only windows with more rows than a chunk are cut, and one shuffle serves both the minima and the trigger lookup.
Effect: at 1 GB of input CPU 951 -> 440 s, shuffle 3.97 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 1.72 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 611 -> 611 MB; at 6 GB of input CPU 4399 -> 1596 s, shuffle 24.27 -> 11.89 GB, spill 0.16 -> 0.00 GB, read 21.54 -> 10.27 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 906 -> 611 MB; with hot keys, at 1 GB of input CPU 821 -> 420 s, shuffle 3.62 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.71 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 611 -> 611 MB.

@@ -94,20 +94,18 @@ class Chunking:
 
 
 def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int | None = None,
-                n: int | None = None) -> Chunking | None:
+                bounds: tuple[int, int | None, int | None] | None = None) -> Chunking | None:
     """Chunks of about ``rows_per_chunk`` rows along integral ``order_col``,
     or None when one chunk holds everything.
 
     Rows are counted per range of equal width, which sums in every task before
     the shuffle. Ranges that hold too many rows, as in a burst, are counted again
     in narrower ones. Only these counts, a few per chunk, reach the driver.
-    ``n``, the row count, spares a small table the first pass.
+    ``bounds``, the row count with the lowest and highest order value, spares the first pass.
     """
     rows_per_chunk = rows_per_chunk_for(df, rows_per_chunk)
-    if n is not None and n <= rows_per_chunk:
-        return None
     at = F.col(order_col)
-    n, low, high = df.agg(F.count(at), F.min(at), F.max(at)).first()
+    n, low, high = bounds or df.agg(F.count(at), F.min(at), F.max(at)).first()
     if n <= rows_per_chunk:
         return None
     pieces = 4 * math.ceil(n / rows_per_chunk)
@@ -158,17 +156,16 @@ def busy_keys(df: DataFrame, keys: list[str], rows_per_chunk: int | None = None)
 
 def keyed_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
                rows_per_chunk: int | None = None,
-               split: tuple[int, int] | None | str = "auto") -> DataFrame:
+               split: tuple[int, int] | None | str = "auto", busy: Column | None = None) -> DataFrame:
     """Add one column per :class:`Scan`, computed per key in ``order``.
 
     ``order`` must be unique within a key and its first column integral.
     Key columns must not be null. ``split`` may be given to skip the summary
     pass; by default it is computed from the data, and only keys with more rows than
-    a chunk may hold are cut.
+    a chunk may hold are cut. With a given ``split``, ``busy`` tells which keys to cut.
     """
     keys, order = list(keys), list(order)
     out_order = list(df.columns) + [s.name for s in scans if s.name not in df.columns]
-    busy = None
     if split == "auto":
         busy = busy_keys(df, keys, rows_per_chunk) if keys else None
         split = None if keys and busy is None else chunk_width(df if busy is None else df.where(busy), order[0], rows_per_chunk)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempest.functions.time import utc_day, window_start
-from tempest.operators.keyed import Scan, chunk_width, keyed_scan, rows_per_chunk_for
+from tempest.operators.keyed import Scan, busy_keys, chunk_width, keyed_scan, rows_per_chunk_for
 from tempest.session import written_once
 
 ON_TIME, UPDATE, LATE = "on_time", "update", "late"
@@ -62,23 +62,42 @@ def lateness_report(classified: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("class") == LATE, 1)).alias("late")))
 
 
-def plan_splits(valid: DataFrame, size_s: int, order: str = "seq", ts: str = "ts",
-                rows_per_chunk: int | None = None) -> dict:
-    """Chunk splits for every scan of the lateness jobs, from one summary pass.
+def first_arrivals(valid: DataFrame, size_s: int, delay_s: int, order: str = "seq", ts: str = "ts") -> DataFrame:
+    """Per window, its rows that raise the watermark to the same window end, as one row
+    with the first ``order`` among them. That makes at most two rows per window."""
+    slot = F.floor((F.col(ts) - delay_s) / size_s)
+    return (valid.groupBy((window_start(F.col(ts), size_s) + size_s).alias("window_end"), slot.alias("_slot"))
+            .agg(F.max(ts).alias(ts), F.min(order).alias(order), F.max(order).alias("_last"), F.count(order).alias("_rows")))
+
+
+def plan_splits(valid: DataFrame, arrivals: DataFrame, size_s: int, key: str = "sensor_id", order: str = "seq",
+                ts: str = "ts", rows_per_chunk: int | None = None) -> dict:
+    """Chunk splits for every scan of the lateness jobs, from their :func:`first_arrivals`.
 
     ``order`` splits the arrival-order scans. ``slots`` splits the scan over
     window-sized slots of event time, whose count is bounded by the event-time
-    span rather than the row count.
+    span rather than the row count. ``crowded`` tells whether a window holds more rows
+    than a chunk may over all keys, and ``busy`` is the condition for the keys that do
+    so alone, or None.
     """
     rows_per_chunk = rows_per_chunk_for(valid, rows_per_chunk)
-    s = valid.agg(F.count(F.lit(1)).alias("n"), F.min(ts).alias("tlo"), F.max(ts).alias("thi")).first()
-    out = {"order": chunk_width(valid, order, rows_per_chunk, n=s["n"]), "slots": None}
-    if s["n"]:
+    s = arrivals.agg(F.sum("_rows").alias("n"), F.min(order).alias("first"), F.max("_last").alias("last"),
+                     F.min(ts).alias("tlo"), F.max(ts).alias("thi")).first()
+    n = s["n"] or 0
+    out = {"order": chunk_width(valid, order, rows_per_chunk, bounds=(n, s["first"], s["last"])), "slots": None, "crowded": False, "busy": None}
+    if n:
         slots = (int(s["thi"]) - int(s["tlo"])) // size_s + 2
         if 2 * slots > rows_per_chunk:
             chunks = -(-2 * slots // rows_per_chunk)
             lo = -(int(s["thi"]) // size_s + 1)
             out["slots"] = (lo, max(1, -(-slots // chunks)))
+    if n > rows_per_chunk:
+        counts = arrivals.groupBy("window_end").agg(F.sum("_rows").alias("_rows"))
+        crowded = [r["window_end"] for r in counts.where(F.col("_rows") > rows_per_chunk).collect()]
+        if crowded:
+            out["crowded"] = True
+            rows = valid.select(key, (window_start(F.col(ts), size_s) + size_s).alias("window_end"))
+            out["busy"] = busy_keys(rows.where(F.col("window_end").isin(crowded)), ["window_end", key], rows_per_chunk)
     return out
 
 
@@ -126,20 +145,23 @@ def window_emissions(valid: DataFrame, size_s: int = 15, delay_s: int = 3,
     minimum at the window's last on-time row, an update the running minimum at
     the update row.
     """
-    splits = plan_splits(valid, size_s, order, ts, **kw)
+    arrivals = written_once(first_arrivals(valid, size_s, delay_s, order, ts), "first-arrivals")
+    splits = plan_splits(valid, arrivals, size_s, key, order, ts, **kw)
     c = classify_lateness(valid, size_s, delay_s, lateness_s, order, ts, split=splits["order"])
     counted = c.filter(F.col("class") != LATE).select(key, "window_start", "window_end",
                                                       order, ts, temp, "class")
-    if splits["order"]:  # the next scan reads its rows twice
+    busy = splits["busy"]
+    if busy is not None:  # the next scan reads its rows twice
         counted = written_once(counted, "counted-readings")
-    s = keyed_scan(counted, [key, "window_start"], [order],
+    if not splits["crowded"]:  # then a task can take whole windows, and look up their triggers too
+        counted = counted.repartition("window_end")
+    s = keyed_scan(counted, ["window_end", key], [order],
                    [Scan("_min", "min", temp), Scan("_next_class", "next", "class")],
-                   split=splits["order"])
+                   split=None if busy is None else splits["order"], busy=busy)
     is_update = F.col("class") == UPDATE
     last_on_time = (F.col("class") == ON_TIME) & (
         F.col("_next_class").isNull() | (F.col("_next_class") != ON_TIME))
-    ends = valid.select((window_start(F.col(ts), size_s) + size_s).alias("window_end")).distinct()
-    trig = first_reaching(valid, ends, delay_s, size_s, order, ts, split=splits["slots"])
+    trig = first_reaching(arrivals, arrivals, delay_s, size_s, order, ts, split=splits["slots"])
     e = s.filter(is_update | last_on_time).join(trig, "window_end", "left")
     trigger = F.when(is_update, F.col(order)).otherwise(F.col(f"trigger_{order}"))
     return e.select(key, "window_start", "window_end", trigger.alias(f"trigger_{order}"),
