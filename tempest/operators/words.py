@@ -65,7 +65,8 @@ def running_word_counts(df: DataFrame, line: str = "line", line_id: str = "line_
     # more parts than chunks, so that few chunks meet in one
     both = lines.unionByName(before, allowMissingColumns=True).repartition(4 * len(chunks.splits), CHUNK)
     words = both.select(CHUNK, line_id, "before", F.posexplode(F.coalesce("words", tokens(F.col("line")))).alias("pos", "word"))
-    so_far = (Window.partitionBy(CHUNK, "word").orderBy(F.col("before").isNull(), line_id, "pos")
+    # sorted by word first: the rows of a part nearly all share their chunk, which settles no comparison
+    so_far = (Window.partitionBy("word", CHUNK).orderBy(F.col("before").isNull(), line_id, "pos")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (words.withColumn("cnt", F.sum(F.coalesce("before", F.lit(1))).over(so_far))
             .where("before IS NULL").select(line_id, "pos", "word", "cnt"))

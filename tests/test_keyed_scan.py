@@ -173,3 +173,13 @@ def test_running_word_counts_move_whole_lines(spark):
             want[i, pos] = (word, seen[word])
     assert {(r.line_id, r.pos): (r.word, r.cnt) for r in got} == want and len(got) == len(want)
     assert len({(r.line_id, r.part) for r in got}) == len(lines)
+
+
+def test_running_word_counts_sort_by_word_first(spark):
+    """Comparing words settles most of a sort; rows of one part nearly all share their chunk."""
+    lines = [(0, None), (1, ""), (2, "   ")] + [(i, f"a w{i % 9}  b") for i in range(3, 200)]
+    frame = spark.createDataFrame(lines, "line_id long, line string")
+    cut = running_word_counts(frame, rows_per_chunk=100)
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [word#" in plan and "Sort [_chunk#" not in plan
+    assert Counter(cut.collect()) == Counter(running_word_counts(frame).collect())
