Sliding windows: shuffle sparse readings once

Symptom: sliding_window_min shuffled 286 MB for 4,000,000 readings that take 61 MB on disk.
Evidence: Readings were shuffled once to reduce them per slot of 3 seconds and again to build windows, though nearly every slot held a single reading, so the first shuffle saved nothing.
Fix: One shuffle by sensor and block of time now serves both steps. Readings are reduced before it only where slots hold more than two on average or one sensor sends a burst too large for a task, which one counting pass finds out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 608 -> 656 s, shuffle 2.82 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.94 GB, longest task 19 -> 35 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 3054 -> 2882 s, shuffle 16.43 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 5.65 GB, longest task 16 -> 31 s, peak JVM execution memory of a task 537 -> 268 MB; with hot keys, at 1 GB of input CPU 565 -> 563 s, shuffle 2.46 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.93 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tempest.functions.time import window_start
-from tempest.operators.keyed import CHUNK, chunk_width, fold_chunks, row_numbers, with_chunk
+from tempest.operators.keyed import CHUNK, chunk_width, fold_chunks, row_numbers, rows_per_chunk_for, with_chunk
 from tempest.session import written_once
 
 #: A block of slots is this many sliding windows long.
 SPANS_PER_BLOCK = 100
+#: Blocks are counted in this many groups, so that the counts stay few.
+BLOCK_GROUPS = 200
 
 
 def _min_last(temp: str, ts: str, order: str):
@@ -41,38 +43,50 @@ def _interval_us(text: str) -> int:
     return int(float(n) * scale)
 
 
+def _slots_are_full(rows: DataFrame, key: str, block: Column) -> bool:
+    """Whether slots hold so many rows that reducing them is worth a shuffle of its own: over
+    two on average, or more in one block of a key than a task should sort."""
+    group = F.pmod(F.xxhash64(key, block), F.lit(BLOCK_GROUPS))
+    counts = rows.groupBy(group).agg(F.count("_slot").alias("n"), F.approx_count_distinct(F.struct(key, "_slot")).alias("slots"))
+    n, slots, most = counts.agg(F.sum("n"), F.sum("slots"), F.max("n")).first()
+    return bool(n) and (n > 2 * slots or most > n / BLOCK_GROUPS + rows_per_chunk_for(rows))
+
+
 def clock_window_min(df: DataFrame, size: str = "15 seconds", slide: str | None = None,
                      key: str = "sensor_id", clock: str = "arrived_at", ts: str = "ts",
                      temp: str = "temp", order: str = "seq") -> DataFrame:
     """Per key and tumbling (or sliding) window of a clock column, such as the
     processing time: lowest temp and the ts of the last arrival.
 
-    When the size is a whole number of slides, rows are first reduced per key
-    and slide-sized slot (partial aggregation, no copies). Each window is then made
-    where the first of its slots that holds rows is, from that slot and the few after it.
+    When the size is a whole number of slides, rows are shuffled once, reduced per key
+    and slide-sized slot, and each window is then made where the first of its slots that
+    holds rows is, from that slot and the few after it. Where slots hold many rows, they
+    are reduced before that shuffle.
     """
     if slide and _interval_us(size) % _interval_us(slide) == 0:
         size_us, slide_us = _interval_us(size), _interval_us(slide)
         span = size_us // slide_us
-        per_slot = (df.groupBy(key, F.floor(F.unix_micros(F.col(clock)) / slide_us).alias("_slot"))
-                      .agg(F.min(temp).alias("_t"), F.max(order).alias("_o"),
-                           F.max_by(ts, order).alias("_s")))
+        rows = df.select(key, F.floor(F.unix_micros(F.col(clock)) / slide_us).alias("_slot"), temp, order, ts)
         # a busy key is cut into blocks of slots; the first slots of a block also end
         # windows that start in the block before it
         width = SPANS_PER_BLOCK * span
         block = F.floor(F.col("_slot") / width)
-        slots = per_slot.withColumn("_block", F.explode(F.sequence(F.floor((F.col("_slot") - (span - 1)) / width), block)))
+        if _slots_are_full(rows, key, block):
+            rows = rows.groupBy(key, "_slot").agg(F.min(temp).alias(temp), F.max(order).alias(order), F.max_by(ts, order).alias(ts))
+        slots = (rows.withColumn("_block", F.explode(F.sequence(F.floor((F.col("_slot") - (span - 1)) / width), block)))
+                 .repartition(key, "_block").groupBy(key, "_block", "_slot")
+                 .agg(F.min(temp).alias("_t"), F.max_by(F.struct(F.col(order).alias("_o"), F.col(ts).alias("_s")), order).alias("_last")))
         w = Window.partitionBy(key, "_block").orderBy("_slot")
         first = F.greatest(F.lag("_slot").over(w) + 1, F.col("_slot") - (span - 1), F.col("_block") * width)
         last = F.least(F.col("_slot"), F.col("_block") * width + width - 1)
-        ahead = F.collect_list(F.struct("_slot", "_t", "_o", "_s")).over(w.rangeBetween(0, span - 1))
+        ahead = F.collect_list(F.struct("_slot", "_t", "_last")).over(w.rangeBetween(0, span - 1))
         found = (slots.select(key, first.alias("_first"), last.alias("_last"), ahead.alias("_ahead")).where("_first <= _last")
                       .select(key, "_ahead", F.explode(F.sequence("_first", "_last")).alias("_start"))
                       .withColumn("_in", F.filter("_ahead", lambda slot: slot["_slot"] < F.col("_start") + span)))
         return found.select(key, F.timestamp_micros(F.col("_start") * slide_us).alias("window_start"),
                             F.timestamp_micros(F.col("_start") * slide_us + size_us).alias("window_end"),
                             F.array_min("_in._t").alias(temp),
-                            F.array_max(F.transform("_in", lambda slot: F.struct(slot["_o"], slot["_s"])))["_s"].alias(ts))
+                            F.array_max("_in._last")["_s"].alias(ts))
     w = F.window(clock, size, slide) if slide else F.window(clock, size)
     return (df.groupBy(key, w.alias("w")).agg(*_min_last(temp, ts, order))
               .select(key, F.col("w.start").alias("window_start"),
